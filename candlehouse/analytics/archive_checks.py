@@ -36,12 +36,16 @@ def bar_quality(archive: DataFrame) -> DataFrame:
 
 def restated_bars(archive: DataFrame) -> DataFrame:
     """The bars that were delivered with different values, which a first-write-wins load never corrects."""
+    bars = archive.dropna(subset=BAR_KEY)
+    # Restatements are rare, so one cheap aggregate finds them before any copies are put in order.
+    varies = " OR ".join(f"min({name}) < max({name}) OR count({name}) NOT IN (0, count(*))" for name in BAR_VALUES)
+    restated = bars.groupBy(*BAR_KEY).agg(F.expr(varies).alias("varies")).where("varies")
+    copies = bars.join(restated, list(BAR_KEY), "left_semi").distinct()
     delivery = F.struct(*DELIVERY_ORDER)
-    copies = archive.dropna(subset=BAR_KEY).distinct()
     versions = copies.groupBy(*BAR_KEY, *BAR_VALUES).agg(
         F.count("*").alias("copies"), F.min(delivery).alias("first_delivery"), F.max(delivery).alias("last_delivery")
     )
-    bars = versions.groupBy(*BAR_KEY).agg(
+    summaries = versions.groupBy(*BAR_KEY).agg(
         F.sum("copies").alias("copies"),
         F.count("*").alias("versions"),
         F.min_by("close_price", "first_delivery").alias("first_close"),
@@ -50,7 +54,7 @@ def restated_bars(archive: DataFrame) -> DataFrame:
     )
     place = "row_number() OVER (PARTITION BY symbol, trade_date ORDER BY first_delivery)"
     in_order = versions.selectExpr(*BAR_KEY, "first_delivery.ingestion_timestamp AS restated_at", f"{place} AS place")
-    return bars.join(in_order.where("place = 2").drop("place"), list(BAR_KEY))
+    return summaries.join(in_order.where("place = 2").drop("place"), list(BAR_KEY))
 
 
 def monthly_coverage(archive: DataFrame) -> DataFrame:

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlehouse.functions.checks import first_broken
 from candlehouse.functions.dates import key_date
 from candlehouse.functions.json_text import is_json
 from candlehouse.functions.text import read_date
-from candlehouse.layouts import BAR_VALUES, FACT_KEY
+from candlehouse.layouts import BAR_VALUES, COMPANY_ATTRIBUTES, FACT_KEY
 from candlehouse.operators.histories import stock_history
 from candlehouse.plans.series import outline_series
 
@@ -45,6 +46,24 @@ def reconcile(landing: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
+def dimension_drift(staged: DataFrame, published: DataFrame) -> DataFrame:
+    """The symbols on which the staging dimension and its copy in the warehouse disagree, and in what way."""
+
+    def side(companies: DataFrame, name: str) -> DataFrame:
+        return companies.select("symbol", F.col("stock_id").alias(f"{name}_id"), F.struct(*COMPANY_ATTRIBUTES).alias(name))
+
+    drift = first_broken(
+        {
+            "staging_only": F.isnull("warehouse_id"),
+            "warehouse_only": F.isnull("staging_id"),
+            "other_key": F.expr("staging_id != warehouse_id"),
+            "other_attributes": F.expr("staging != warehouse"),
+        }
+    )
+    both = side(staged, "staging").join(side(published, "warehouse"), "symbol", "full")
+    return both.select("symbol", "staging_id", "warehouse_id", drift.alias("drift")).where("drift IS NOT NULL")
+
+
 def missing_trading_days(facts: DataFrame) -> DataFrame:
     """Each stock's runs of missed trading days, where a trading day is one on which any stock has a fact."""
     all_days = facts.agg(F.sort_array(F.collect_set("date_id")).alias("days"))

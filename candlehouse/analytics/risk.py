@@ -1,9 +1,9 @@
 """Volatility and risk: how widely each stock swings, how far it has fallen and how bad its worst days are."""
 
-import math
+from itertools import combinations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlehouse.analytics.star import with_company
@@ -37,19 +37,30 @@ def volatility_insights(facts: DataFrame, companies: DataFrame) -> DataFrame:
     )
 
 
-def rolling_volatility(facts: DataFrame, spans: tuple[int, ...] = (20, 60)) -> DataFrame:
-    """Annualised volatility, in percent, over each stock's latest returns; null until it has that many."""
+def rolling_volatility(facts: DataFrame) -> DataFrame:
+    """Annualised volatility, in percent, over each stock's last 20 and 60 returns; null until it has that many.
+
+    Spark recomputes a sliding frame for every row. So only the short frame is computed, and the long one is pooled
+    from three short ones: their own sums of squares plus the spread between their means.
+    """
     history = stock_history()
     returns = positive_closes(facts).withColumns(
         {"return_pct": measures.daily_return(history), "returns_seen": F.row_number().over(history) - 1}
     )
-
-    def over_last(span: int) -> Column:
-        daily = F.stddev_samp("return_pct").over(history.rowsBetween(1 - span, 0))
-        annual = daily * math.sqrt(TRADING_DAYS_PER_YEAR)
-        return F.when(F.col("returns_seen") >= span, annual).alias(f"volatility_{span}")
-
-    return returns.select(*FACT_KEY, *map(over_last, spans))
+    short = history.rowsBetween(-19, 0)
+    months = returns.withColumns(
+        {
+            "mean": F.avg("return_pct").over(short),
+            "squares": F.when(F.col("returns_seen") >= 20, 20 * F.var_pop("return_pct").over(short)),
+        }
+    )
+    means, squares = ([F.lag(name, rows).over(history) for rows in (0, 20, 40)] for name in ("mean", "squares"))
+    pooled = sum(squares) + 20 / 3 * sum((one - other) ** 2 for one, other in combinations(means, 2))
+    return months.select(
+        *FACT_KEY,
+        F.sqrt(F.col("squares") / 19 * TRADING_DAYS_PER_YEAR).alias("volatility_20"),
+        F.sqrt(pooled / 59 * TRADING_DAYS_PER_YEAR).alias("volatility_60"),
+    )
 
 
 def max_drawdown(facts: DataFrame) -> DataFrame:

@@ -12,6 +12,12 @@ def star_view(facts: DataFrame, companies: DataFrame, calendar: DataFrame) -> Da
     return joined.select(*FACT_KEY, "symbol", *COMPANY_ATTRIBUTES, *day_attributes, *BAR_VALUES, *MEASURES)
 
 
+def trading_calendar(facts: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The date dimension with the number of stocks traded on each day, which reveals holidays and missed loads."""
+    counted = calendar.join(facts.groupBy("date_id").count(), "date_id", "left")
+    return counted.selectExpr(*CALENDAR.columns, "coalesce(count, 0) AS stocks_traded")
+
+
 def with_company(rows: DataFrame, companies: DataFrame, *attributes: str) -> DataFrame:
     """Add the named company columns to rows that have a `stock_id`."""
     return rows.join(companies.select("stock_id", *attributes), "stock_id")

@@ -1,7 +1,7 @@
 """Price trends of single stocks: resampled, smoothed, gap-filled and split-adjusted."""
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlehouse.analytics.star import with_company
@@ -94,11 +94,7 @@ def moving_average_crossovers(facts: DataFrame, fast_rows: int = 7, slow_rows: i
 
 def yearly_highs_and_lows(facts: DataFrame) -> DataFrame:
     """Each close with the highest and lowest of the last 52 weeks, and whether it beats all the earlier ones."""
-    lookback = Window.partitionBy("stock_id").orderBy("day").rangeBetween(-52 * 7, -1)
-    closes = positive_closes(facts).withColumn("day", day_number())
-    records = closes.withColumns(
-        {"high_before": F.max("close_price").over(lookback), "low_before": F.min("close_price").over(lookback)}
-    )
+    records = _with_earlier_extremes(positive_closes(facts), days=52 * 7)
     return records.selectExpr(
         *FACT_KEY,
         "close_price",
@@ -153,6 +149,31 @@ def split_adjusted_closes(facts: DataFrame) -> DataFrame:
     return split_factors(facts).withColumn("adjusted_close", F.try_divide("close_price", later_splits))
 
 
+def _with_earlier_extremes(closes: DataFrame, days: int) -> DataFrame:
+    """Add `high_before` and `low_before`: the extremes of the stock's closes from 1 to `days` calendar days earlier.
+
+    Spark would rescan a sliding frame for every row. With time cut into blocks of `days`, a lookback is instead
+    the head of the row's own block plus a tail of the one before, and both are cheap running extremes.
+    """
+    in_block = Window.partitionBy("stock_id", "block")
+    head = in_block.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    tail = in_block.orderBy(F.desc("day"))
+    back_to_start = Window.partitionBy("stock_id").orderBy(F.desc("day")).rangeBetween(Window.unboundedPreceding, days)
+
+    def extremes(frame: WindowSpec) -> Column:
+        high, low = F.max("close_price").over(frame), F.min("close_price").over(frame)
+        return F.struct("block", high.alias("high"), low.alias("low"))
+
+    age = F.col("day") - F.min("day").over(Window.partitionBy("stock_id"))
+    blocks = closes.withColumn("day", day_number()).withColumn("block", F.floor(age / days))
+    running = blocks.withColumns({"head": extremes(head), "tail": extremes(tail)})
+    return running.withColumn("oldest", F.last("tail").over(back_to_start)).selectExpr(
+        *closes.columns,
+        "greatest(head.high, if(oldest.block < block, oldest.high, NULL)) AS high_before",
+        "least(head.low, if(oldest.block < block, oldest.low, NULL)) AS low_before",
+    )
+
+
 def _whole_ratio(ratio: Column) -> Column:
     """The split ratio that `ratio` lies near, or null."""
     whole = F.rint(ratio)

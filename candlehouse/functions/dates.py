@@ -10,11 +10,6 @@ LAST_DAY = date(2030, 12, 31)
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-def date_key(day: str) -> Column:
-    """The `date_id` of the date column `day`, or null outside the calendar."""
-    return F.when(in_calendar(day), F.expr(_key_of(day)))
-
-
 def key_date() -> Column:
     """The day that a valid `date_id` names."""
     return F.expr("make_date(int(date_id div 10000), int(date_id div 100 % 100), date_id % 100)")
@@ -44,7 +39,7 @@ def build_calendar(spark: SparkSession, first_day: date = FIRST_DAY, last_day: d
     """Generate the date dimension, both ends included. Names are padded to nine characters, as dashboards expect."""
     days = spark.range((last_day - first_day).days + 1, numPartitions=1)
     return days.selectExpr(f"date_add(DATE '{first_day}', int(id)) AS date").selectExpr(
-        f"{_key_of('date')} AS date_id",
+        "year(date) * 10000 + month(date) * 100 + day(date) AS date_id",
         "date",
         "weekday(date) + 1 AS day_of_week",
         "rpad(date_format(date, 'EEEE'), 9, ' ') AS day_name",
@@ -55,7 +50,3 @@ def build_calendar(spark: SparkSession, first_day: date = FIRST_DAY, last_day: d
         "year(date) AS year",
         "weekday(date) >= 5 AS is_weekend",
     )
-
-
-def _key_of(day: str) -> str:
-    return f"year({day}) * 10000 + month({day}) * 100 + day({day})"

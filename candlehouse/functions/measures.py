@@ -74,9 +74,9 @@ def with_measures(bars: DataFrame, history: WindowSpec) -> DataFrame:
 
 
 def trailing_measures(closes: Column) -> dict[str, Column]:
-    """`moving_avg` and `daily_return` from an array of a bar's close and those before it in its window, newest first."""
+    """`moving_avg` and `daily_return` from an array of the closes in a bar's window, its own first."""
     known = F.array_compact(closes)
     return {
-        "moving_avg": F.try_divide(F.aggregate(F.reverse(known), F.lit(0.0), lambda a, b: a + b), F.size(known)),
+        "moving_avg": F.try_divide(F.aggregate(known, F.lit(0.0), lambda total, close: total + close), F.size(known)),
         "daily_return": percent_change(F.get(closes, 0), F.get(closes, 1)),
     }

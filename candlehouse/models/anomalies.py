@@ -7,6 +7,7 @@ from candlehouse.functions.checks import first_broken, value_findings
 from candlehouse.layouts import BAR_KEY, BAR_VALUES, Layout
 from candlehouse.operators.lookup import lookup
 from candlehouse.operators.ordering import number_rows
+from candlehouse.plans.archive import DELIVERY_ORDER
 from candlehouse.runtime import checkpoint
 from candlehouse.sources.table import Table
 
@@ -31,25 +32,26 @@ NORMAL_BARS = Layout(
 
 
 def anomalous_bars(archive: DataFrame, companies: DataFrame, folder: str, min_score: float = 6.0) -> DataFrame:
-    """The review queue: each version of a known company's bar that is impossible or scores at least `min_score`.
+    """The review queue: the known companies' bars that are impossible or score at least `min_score`.
 
-    `score` is the largest distance of any trait from the stock's normal, in robust standard deviations. `reason`
-    names the broken rule, or else that trait. Impossible bars rank first, then higher scores. What was learned is
-    written to the table `normal_bars` in `folder`.
+    Of each bar, the copies that a load can pick are judged: the first, and the latest if it differs. `score` is the
+    largest distance of any trait from the stock's normal, in robust standard deviations. `reason` names the broken
+    rule, or else that trait. Impossible bars rank first, then higher scores. What was learned is written to the
+    table `normal_bars` in `folder`.
     """
-    versions = checkpoint(_described_versions(archive, companies))
-    normal = Table(archive.sparkSession, folder, NORMAL_BARS).replace(_learn_normal(versions.where("is_usual")))
+    bars = checkpoint(_described_bars(archive, companies))
+    normal = Table(archive.sparkSession, folder, NORMAL_BARS).replace(_learn_normal(bars))
     distances = (
-        F.expr(f"struct(abs({trait} - {trait}_centre) / {trait}_spread AS score, '{trait}' AS trait)") for trait in _TRAITS
+        F.expr(f"struct(abs({trait} - {trait}_centre) / {trait}_spread AS score, '{trait}' AS trait)")
+        for trait in _TRAITS
     )
-    scored = lookup(versions, normal, "stock_id", "bar_id").withColumns(
+    scored = bars.join(normal, "stock_id").withColumns(
         {"worst": F.greatest(*distances), "broken_rule": first_broken(value_findings())}
     )
     suspects = scored.where(f"broken_rule IS NOT NULL OR worst.score >= {min_score}").selectExpr(
         "stock_id",
         *BAR_KEY,
         "bar_id",
-        "copies",
         *BAR_VALUES,
         "worst.score AS score",
         "coalesce(broken_rule, worst.trait) AS reason",
@@ -59,23 +61,22 @@ def anomalous_bars(archive: DataFrame, companies: DataFrame, folder: str, min_sc
     return ranked.select("review_rank", *suspects.columns)
 
 
-def _described_versions(archive: DataFrame, companies: DataFrame) -> DataFrame:
-    """One row per distinct version of a bar, with its traits. `is_usual` marks each day's most delivered version."""
-    copies = archive.dropna(subset=BAR_KEY).groupBy(*BAR_KEY, *BAR_VALUES)
-    versions = copies.agg(F.min("bar_id").alias("bar_id"), F.count_distinct("bar_id").alias("copies"))
-    most_delivered = F.expr("max_by(struct(bar_id, close_price), struct(copies, -bar_id)) AS usual")
-    days = versions.groupBy(*BAR_KEY).agg(most_delivered)
-
-    neighbour = "(if(usual.close_price > 0, usual.close_price, NULL)) IGNORE NULLS"
+def _described_bars(archive: DataFrame, companies: DataFrame) -> DataFrame:
+    """The one or two loadable copies of each bar, with their traits."""
+    copy = F.struct(*DELIVERY_ORDER, F.struct(*BAR_VALUES).alias("bar"))
+    days = archive.dropna(subset=BAR_KEY).groupBy(*BAR_KEY).agg(F.min(copy).alias("first"), F.max(copy).alias("latest"))
+    neighbour = "(if(latest.bar.close_price > 0, latest.bar.close_price, NULL)) IGNORE NULLS"
     history = "OVER (PARTITION BY symbol ORDER BY trade_date)"
-    context = days.join(companies.select("symbol", "stock_id", "sector"), "symbol").selectExpr(
+    in_context = days.join(companies.select("symbol", "stock_id", "sector"), "symbol").selectExpr(
         "*", f"lag{neighbour} {history} AS close_before", f"lead{neighbour} {history} AS close_after"
     )
-    return versions.join(context, list(BAR_KEY)).selectExpr(
-        *versions.columns,
+    copies = in_context.selectExpr("*", "inline(if(first.bar = latest.bar, array(first), array(first, latest)))")
+    return copies.select("*", "bar.*").selectExpr(
         "stock_id",
         "coalesce(upper(trim(sector)), '') AS sector",
-        "bar_id = usual.bar_id AS is_usual",
+        *BAR_KEY,
+        "bar_id",
+        *BAR_VALUES,
         *(f"{expression} AS {trait}" for trait, (expression, _) in _TRAITS.items()),
     )
 
@@ -94,7 +95,7 @@ def _learn_normal(days: DataFrame) -> DataFrame:
         blend = f"(days * {trait}_own + {_SECTOR_WEIGHT_DAYS} * {trait}_typical) / (days + {_SECTOR_WEIGHT_DAYS})"
         return F.expr(f"greatest({blend}, {least_spread}) AS {trait}_spread")
 
-    return stocks.join(sectors, "sector").select(
+    return lookup(stocks, sectors, "sector", "stock_id").select(
         "stock_id",
         *(F.expr(f"{trait}[1] AS {trait}_centre") for trait in _TRAITS),
         *(spread(trait, least_spread) for trait, (_, least_spread) in _TRAITS.items()),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from candlehouse.functions.measures import range_pct
 from candlehouse.layouts import FACT_KEY
 from candlehouse.models.artifacts import record_metrics, save_and_reload
-from candlehouse.operators.histories import stock_history
+from candlehouse.operators.histories import mean_of_previous, stock_history
 from candlehouse.runtime import checkpoint
 
 # About a day, a week, a month and a quarter of trading.
@@ -45,6 +45,6 @@ def _examples(facts: DataFrame) -> DataFrame:
     history = stock_history()
     sound = facts.where("open_price > 0 AND low_price > 0 AND high_price >= low_price")
     days = sound.select(*FACT_KEY, range_pct().alias("range_pct")).withColumn("label", F.log1p("range_pct"))
-    features = F.array(*(F.avg("label").over(history.rowsBetween(-rows, -1)) for rows in _LOOKBACK_ROWS))
+    features = F.array(*(mean_of_previous(F.col("label"), rows) for rows in _LOOKBACK_ROWS))
     described = days.withColumns({"previous_range_pct": F.lag("range_pct").over(history), "features": features})
     return described.where("previous_range_pct IS NOT NULL")

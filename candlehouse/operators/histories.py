@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from candlehouse.functions.measures import percent_change, prev_close
 
+FRAME_ROWS = 200_000
+
 
 def stock_history() -> WindowSpec:
     """Each stock's facts in date order."""
@@ -25,6 +27,16 @@ def latest_known(value: str) -> Column:
     return F.expr(f"max_by({value}, date_id) FILTER (WHERE {value} IS NOT NULL)")
 
 
+def mean_of_previous(value: Column, rows: int) -> Column:
+    """The mean of `value`, which must be tame and never null, over up to `rows` preceding facts of the stock.
+
+    It is a difference of running sums, which costs the same for any `rows`; a sliding frame would not.
+    """
+    history = stock_history()
+    newer, older = (F.sum(value).over(history.rowsBetween(Window.unboundedPreceding, -back)) for back in (1, rows + 1))
+    return F.try_divide(newer - F.coalesce(older, F.lit(0.0)), F.least(F.row_number().over(history) - 1, F.lit(rows)))
+
+
 def positive_closes(facts: DataFrame) -> DataFrame:
     """The key and close of the facts whose close can serve as the base of a return."""
     return facts.where("close_price > 0").select("stock_id", "date_id", "close_price")
@@ -39,32 +51,27 @@ def close_to_close_returns(facts: DataFrame) -> DataFrame:
 def map_histories(rows: DataFrame, transform: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
     """Apply `transform` to pandas frames of whole histories, sorted by stock and date.
 
-    This is for recurrences, which windows cannot express. A frame holds about one Arrow batch of rows, so many
-    short histories share the cost of one call.
+    This is for recurrences, which windows cannot express. A frame holds about `FRAME_ROWS` rows, so many short
+    histories share the cost of one call.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return map(transform, whole_histories(batches))
 
-    return sort_histories(rows).mapInPandas(run, schema)
-
-
-def sort_histories(rows: DataFrame) -> DataFrame:
-    """Bring each stock's rows together in one partition, in date order."""
-    return rows.repartition("stock_id").sortWithinPartitions("stock_id", "date_id")
+    return rows.repartition("stock_id").sortWithinPartitions("stock_id", "date_id").mapInPandas(run, schema)
 
 
-def whole_histories(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Recut batches that are sorted by stock so that no stock is split between two of them."""
-    unfinished = None
+def whole_histories(batches: Iterator[pd.DataFrame], frame_rows: int = FRAME_ROWS) -> Iterator[pd.DataFrame]:
+    """Recut batches that are sorted by stock into frames that split no stock."""
+    pending = None
     for batch in batches:
-        frame = pd.concat([unfinished, batch], ignore_index=True)
-        last_start = frame["stock_id"].searchsorted(frame["stock_id"].iloc[-1])
-        if last_start:
-            yield frame.iloc[:last_start]
-        unfinished = frame.iloc[last_start:].reset_index(drop=True)
-    if unfinished is not None:
-        yield unfinished
+        pending = pd.concat([pending, batch], ignore_index=True)
+        last_start = pending["stock_id"].searchsorted(pending["stock_id"].iloc[-1])
+        if last_start >= frame_rows:
+            yield pending.iloc[:last_start]
+            pending = pending.iloc[last_start:]
+    if pending is not None:
+        yield pending
 
 
 def exponential_mean(values: pd.Series, stocks: pd.Series, weight: float) -> pd.Series:

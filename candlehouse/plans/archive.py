@@ -10,7 +10,7 @@ from candlehouse.operators.changes import ids_above, merge_rows
 from candlehouse.operators.dedupe import first_per_key, last_per_key
 from candlehouse.operators.histories import stock_history
 from candlehouse.operators.ordering import number_rows
-from candlehouse.plans.landing import with_warehouse_keys
+from candlehouse.plans.landing import unloadable_reason, with_warehouse_keys
 from candlehouse.plans.profiles import with_stock_ids
 from candlehouse.runtime import checkpoint, together
 from candlehouse.sources.stores import Warehouse
@@ -54,12 +54,11 @@ def backfill(archive: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     def insert() -> DataFrame:
         keyed = with_warehouse_keys(first_copies(archive), companies, calendar, "bar_id").dropna(subset=FACT_KEY)
-        first_id = facts.highest("stock_price_id") + 1
+        first_id = facts.last_issued("stock_price_id") + 1
         return facts.append(number_rows(facts.missing(keyed), ["bar_id"], "stock_price_id", start=first_id))
 
     def quarantine() -> None:
-        reason = first_broken({"no_company": F.isnull("stock_id"), "no_calendar_day": F.isnull("date_id")})
-        judged = with_warehouse_keys(archive, companies, calendar, "bar_id").withColumn("reason", reason)
+        judged = with_warehouse_keys(archive, companies, calendar, "bar_id").withColumn("reason", unloadable_reason())
         warehouse.rejected_archive_bars.insert_missing(judged.where("reason IS NOT NULL"))
 
     added, _ = together(warehouse.spark, insert, quarantine)
@@ -78,7 +77,7 @@ def merge_restatements(archive: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     window = stock_history().rowsBetween(1 - MOVING_AVERAGE_ROWS, 0)
     flagged = with_measures(merged, stock_history()).withColumn("stale", F.expr("any(action != 'kept')").over(window))
-    settled_id = F.coalesce("stock_price_id", ids_above(warehouse.facts.highest("stock_price_id")))
+    settled_id = F.coalesce("stock_price_id", ids_above(warehouse.facts.last_issued("stock_price_id")))
     renewed = checkpoint(flagged.where("stale").withColumn("stock_price_id", settled_id))
     warehouse.facts.upsert(renewed)
     return renewed.where("action != 'kept'").select(*FACT_KEY, "action")
@@ -92,17 +91,14 @@ def replay_loads(archive: DataFrame) -> DataFrame:
     """
     entry = F.struct("trade_date", F.to_date("ingestion_timestamp").alias("load_date"), "close_price")
     firsts = first_copies(archive.select(*BAR_KEY, *DELIVERY_ORDER, "close_price"))
-    histories = firsts.groupBy("symbol").agg(F.sort_array(F.collect_list(entry), asc=False).alias("history"))
-    with_windows = f"""
-        transform(history, (bar, i) -> struct(
-            bar,
-            if(
-                forall(slice(history, i + 1, {MOVING_AVERAGE_ROWS}), other -> other.load_date <= bar.load_date),
-                slice(history, i + 1, {MOVING_AVERAGE_ROWS}),
-                slice(
-                    filter(history, (other, j) -> j >= i AND other.load_date <= bar.load_date), 1, {MOVING_AVERAGE_ROWS}
-                )
-            ).close_price AS closes
-        ))"""
-    bars = histories.select("symbol", F.inline(F.expr(with_windows))).select("symbol", "bar.*", "closes")
-    return bars.withColumns(trailing_measures(F.col("closes"))).drop("closes")
+    newest_first = firsts.groupBy("symbol").agg(F.sort_array(F.collect_list(entry), asc=False).alias("history"))
+    histories = newest_first.selectExpr("*", "history.load_date AS loads", "history.close_price AS closes")
+    rows = MOVING_AVERAGE_ROWS
+    windows = f"""
+        transform(loads, (load, i) -> CASE
+            WHEN array_max(slice(loads, i + 1, {rows})) = load THEN slice(closes, i + 1, {rows})
+            ELSE slice(filter(closes, (close, j) -> j >= i AND loads[j] <= load), 1, {rows})
+        END)"""
+    bars = histories.selectExpr("symbol", f"inline(arrays_zip(history, {windows})) AS (bar, window)")
+    measured = bars.select("symbol", "bar.*", "window").withColumns(trailing_measures(F.col("window")))
+    return measured.drop("window")

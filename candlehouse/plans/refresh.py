@@ -6,7 +6,7 @@ is to run the refresh again; it needs nothing but what is on storage.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlehouse.plans.landing import replace_landing
+from candlehouse.plans.landing import land_staged_payloads
 from candlehouse.plans.payloads import stage_payloads
 from candlehouse.plans.profiles import stage_profiles
 from candlehouse.plans.publish import Steps, publish_steps
@@ -33,7 +33,7 @@ def refresh_steps(feeds: Feeds, staging: Staging, warehouse: Warehouse) -> Steps
     )
     yield "profiles", profiles
     yield "payloads", payloads
-    replace_landing(staging.payloads.read(), staging.companies.read(), staging.calendar.read(), staging)
+    land_staged_payloads(staging)
     landing = staging.landing.read()
     yield "landing", landing
     yield from publish_steps(landing, staging.companies.read(), warehouse)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from candlehouse.analytics import comovement, market, performance, risk, star, trends
 from candlehouse.functions.dates import build_calendar
 from candlehouse.layouts import COMPANIES, FACTS, MEASURES
+from candlehouse.runtime import spread
 from candlehouse.sources.table import read_table
 
 
@@ -15,9 +16,14 @@ def star_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table("star_view").drop(*MEASURES)
 
 
+def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day of the date dimension with the number of stocks that traded on it."""
+    return star.trading_calendar(_facts(spark, data_dir), build_calendar(spark))
+
+
 def price_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's prices and volume by month, quarter and year, for the trend dashboard."""
-    return trends.price_trends(_facts(spark, data_dir), _companies(spark, data_dir))
+    return trends.price_trends(_histories(spark, data_dir), _companies(spark, data_dir))
 
 
 def weekly_candles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,47 +33,47 @@ def weekly_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filled_daily_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A close for every stock and calendar day, carried over weekends and gaps."""
-    return trends.filled_daily_closes(_facts(spark, data_dir))
+    return trends.filled_daily_closes(_histories(spark, data_dir))
 
 
 def moving_average_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes of trend at which the 7-row moving average crosses the 30-row one."""
-    return trends.moving_average_crossovers(_facts(spark, data_dir))
+    return trends.moving_average_crossovers(_histories(spark, data_dir))
 
 
 def yearly_highs_and_lows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's 52-week high and low, and the days that set new ones."""
-    return trends.yearly_highs_and_lows(_facts(spark, data_dir))
+    return trends.yearly_highs_and_lows(_histories(spark, data_dir))
 
 
 def bullish_bearish_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's unbroken runs of bullish or bearish days."""
-    return trends.streaks(_facts(spark, data_dir))
+    return trends.streaks(_histories(spark, data_dir))
 
 
 def exponential_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exponential moving averages and their convergence-divergence signal over each stock's whole history."""
-    return trends.exponential_trend(_facts(spark, data_dir))
+    return trends.exponential_trend(_histories(spark, data_dir))
 
 
 def split_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely share splits, and the closes restated for them."""
-    return trends.split_adjusted_closes(_facts(spark, data_dir))
+    return trends.split_adjusted_closes(_histories(spark, data_dir))
 
 
 def stock_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's overall return, day counts and rank in its sector, for the performance dashboard."""
-    return performance.stock_performance(_facts(spark, data_dir), _companies(spark, data_dir))
+    return performance.stock_performance(_histories(spark, data_dir), _companies(spark, data_dir))
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten biggest gainers and ten biggest losers."""
-    return performance.top_movers(_facts(spark, data_dir), _companies(spark, data_dir))
+    return performance.top_movers(_histories(spark, data_dir), _companies(spark, data_dir))
 
 
 def trailing_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's return over the past week, month, quarter and year, as of every trading day."""
-    return performance.trailing_returns(_facts(spark, data_dir))
+    return performance.trailing_returns(_histories(spark, data_dir))
 
 
 def monthly_return_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,12 +93,12 @@ def ipo_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rising and falling stocks per exchange and day, with the running advance-decline line."""
-    return market.market_breadth(_facts(spark, data_dir), _companies(spark, data_dir))
+    return market.market_breadth(_histories(spark, data_dir), _companies(spark, data_dir))
 
 
 def sector_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """An equal-weighted daily price index for each sector."""
-    return market.sector_index(_facts(spark, data_dir), _companies(spark, data_dir))
+    return market.sector_index(_histories(spark, data_dir), _companies(spark, data_dir))
 
 
 def turnover_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,57 +113,62 @@ def calendar_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each stock follows the whole market."""
-    return market.market_beta(_facts(spark, data_dir))
+    return market.market_beta(_histories(spark, data_dir))
 
 
 def correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each stock, the five companies of its industry whose returns move most like its own."""
-    return comovement.correlated_peers(_facts(spark, data_dir), _companies(spark, data_dir))
+    return comovement.correlated_peers(_histories(spark, data_dir), _companies(spark, data_dir))
 
 
 def comovement_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of stocks that move together, directly or through others, which reveal concentrated risk."""
-    return comovement.comovement_clusters(_facts(spark, data_dir), _companies(spark, data_dir))
+    return comovement.comovement_clusters(_histories(spark, data_dir), _companies(spark, data_dir))
 
 
 def volatility_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily ranges and the spread of returns per stock and per sector, for the volatility dashboard."""
-    return risk.volatility_insights(_facts(spark, data_dir), _companies(spark, data_dir))
+    return risk.volatility_insights(_histories(spark, data_dir), _companies(spark, data_dir))
 
 
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's annualised volatility over its last 20 and 60 returns."""
-    return risk.rolling_volatility(_facts(spark, data_dir))
+    return risk.rolling_volatility(_histories(spark, data_dir))
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's worst fall from a peak, and when it recovered."""
-    return risk.max_drawdown(_facts(spark, data_dir))
+    return risk.max_drawdown(_histories(spark, data_dir))
 
 
 def value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's historical one-day value at risk and expected shortfall at 95%."""
-    return risk.value_at_risk(_facts(spark, data_dir))
+    return risk.value_at_risk(_histories(spark, data_dir))
 
 
 def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a stock traded at least three times its usual volume."""
-    return risk.volume_spikes(_facts(spark, data_dir))
+    return risk.volume_spikes(_histories(spark, data_dir))
 
 
 def average_true_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's smoothed daily range, overnight gaps included."""
-    return risk.average_true_range(_facts(spark, data_dir))
+    return risk.average_true_range(_histories(spark, data_dir))
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the centre and the tails of daily returns for each sector and year."""
-    return risk.return_quantiles(_facts(spark, data_dir), _companies(spark, data_dir))
+    return risk.return_quantiles(_histories(spark, data_dir), _companies(spark, data_dir))
 
 
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, FACTS)
 
 
+def _histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts, for a query that starts with a window over each stock."""
+    return spread(_facts(spark, data_dir), "stock_id")
+
+
 def _companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, COMPANIES)

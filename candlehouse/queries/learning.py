@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlehouse.layouts import BAR_ARCHIVE, COMPANIES, FACTS, OVERVIEW_RESPONSES
 from candlehouse.models import anomalies, daily_range, direction, garch, market_factor, sectors, segments
-from candlehouse.runtime import run_folder
+from candlehouse.runtime import run_folder, spread
 from candlehouse.sources.table import read_table
 
 FIRST_TEST_DATE_ID = 20250201
@@ -12,13 +12,13 @@ FIRST_TEST_DATE_ID = 20250201
 
 def forecast_daily_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a stock's daily range from its earlier trading, and forecast it for each day from February 2025 on."""
-    facts = read_table(spark, data_dir, FACTS)
+    facts = _histories(spark, data_dir)
     return daily_range.forecast_daily_range(facts, FIRST_TEST_DATE_ID, run_folder(spark, "range-forecast"))
 
 
 def predict_bullish_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the chance of a bullish day from earlier trading, and give it for each day from February 2025 on."""
-    facts = read_table(spark, data_dir, FACTS)
+    facts = _histories(spark, data_dir)
     return direction.predict_bullish_day(facts, FIRST_TEST_DATE_ID, run_folder(spark, "bullish-day"))
 
 
@@ -34,7 +34,7 @@ def predict_missing_sector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_factor_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the strongest common factor from all daily returns, with each stock's loading on it."""
-    return market_factor.market_factor_loadings(read_table(spark, data_dir, FACTS))
+    return market_factor.market_factor_loadings(_histories(spark, data_dir))
 
 
 def conditional_volatility_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,3 +46,7 @@ def anomalous_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each stock's normal bars from the archive, and rank the suspect ones for review."""
     archive, companies = (read_table(spark, data_dir, layout) for layout in (BAR_ARCHIVE, COMPANIES))
     return anomalies.anomalous_bars(archive, companies, run_folder(spark, "anomalies"))
+
+
+def _histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, FACTS), "stock_id")

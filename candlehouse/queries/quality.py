@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlehouse.analytics import archive_checks, load_checks
-from candlehouse.layouts import BAR_ARCHIVE, COMPANIES, FACTS, LANDING, SERIES_RESPONSES
+from candlehouse.analytics import archive_checks, constraints, load_checks
+from candlehouse.functions.dates import build_calendar
+from candlehouse.layouts import BAR_ARCHIVE, COMPANIES, FACTS, LANDING, PAYLOADS, SERIES_RESPONSES, STAGED_COMPANIES
 from candlehouse.runtime import run_folder, spread
 from candlehouse.sources.table import Table, read_table
 
@@ -23,6 +24,18 @@ def reconcile_landing_with_facts(spark: SparkSession, data_dir: str) -> DataFram
     return load_checks.reconcile(read_table(spark, data_dir, LANDING), read_table(spark, data_dir, FACTS))
 
 
+def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows of both stores that break each key, required-column, length and foreign-key rule."""
+    tables = (read_table(spark, data_dir, layout) for layout in (PAYLOADS, STAGED_COMPANIES, LANDING, COMPANIES, FACTS))
+    return constraints.audit_stores(*tables, calendar=build_calendar(spark))
+
+
+def dimension_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the companies on which staging and the warehouse disagree, which insert-only loads never repair."""
+    staged, published = (read_table(spark, data_dir, layout) for layout in (STAGED_COMPANIES, COMPANIES))
+    return load_checks.dimension_drift(staged, published)
+
+
 def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the gaps in each stock's history, so that they can be fetched again."""
     return load_checks.missing_trading_days(read_table(spark, data_dir, FACTS))

@@ -1,6 +1,2 @@
-SELECT stock_id, date_id, symbol, name, sector, exchange, industry, ipo_date, is_active, date,
-       isodow(date)::INT AS day_of_week, rpad(dayname(date), 9, ' ') AS day_name, day(date)::INT AS day_of_month,
-       month(date)::INT AS month, rpad(monthname(date), 9, ' ') AS month_name, quarter(date)::INT AS quarter,
-       year(date)::INT AS year, isodow(date) > 5 AS is_weekend,
-       open_price, high_price, low_price, close_price, trade_volume
-FROM {{dated_facts}} JOIN warehouse_profile_data USING (stock_id)
+SELECT * EXCLUDE (stock_price_id, ingestion_timestamp, stocks_traded)
+FROM fact_stock_prices_daily JOIN warehouse_profile_data USING (stock_id) JOIN {{trading_calendar}} USING (date_id)

@@ -8,7 +8,7 @@ from candlehouse.layouts import BAR_ARCHIVE, BAR_KEY, BAR_VALUES, COMPANY_ATTRIB
 from candlehouse.operators.changes import mark_new
 from candlehouse.plans import archive, maintenance
 from candlehouse.queries.scratch import Scratch
-from candlehouse.runtime import run_folder
+from candlehouse.runtime import run_folder, spread
 from candlehouse.sources.stores import Warehouse
 from candlehouse.sources.table import Table, read_table
 
@@ -64,7 +64,8 @@ def repair_late_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_decimal_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the facts with exact decimal columns, and return the export as read back."""
-    return maintenance.export_decimals(read_table(spark, data_dir, FACTS), run_folder(spark, "decimal-export"))
+    facts = spread(read_table(spark, data_dir, FACTS))
+    return maintenance.export_decimals(facts, run_folder(spark, "decimal-export"))
 
 
 def _warehouse_copy(spark: SparkSession, data_dir: str, job: str) -> Warehouse:

@@ -15,6 +15,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -63,7 +64,10 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return [action.result() for action in running]
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a file scan before costly parsing. A scan with enough splits is not shuffled."""
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of a file scan before costly work. A scan with enough splits is not shuffled.
+
+    If the work needs its rows grouped by `keys`, naming them lets this one shuffle serve both ends.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores else scan

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from candlehouse.layouts import FEED_LAYOUTS
 from candlehouse.sources.table import read_table
 
-# A damaged envelope is a fault of the capture, not of the provider, so it stops the job.
-ENVELOPE_READ_OPTIONS = {"mode": "FAILFAST"}
+# A damaged envelope is a fault of the capture, not of the provider, so it stops the job. Bodies may be long.
+ENVELOPE_READ_OPTIONS = {"mode": "FAILFAST", "maxStringLen": str(2**31 - 1)}
 _MICROSECOND_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 

@@ -44,6 +44,17 @@ class Table:
         """Return the highest stored id, or 0 if there is none."""
         return self.read().agg(F.max(id_column)).first()[0] or 0
 
+    def last_issued(self, id_column: str, default: int | None = 0) -> int | None:
+        """Like `highest`, for ids that rise with every append. Loads before the latest append are not scanned."""
+        found = []
+        for load in reversed(self._current_loads()):
+            highest = self._scan([load]).agg(F.max(id_column)).first()[0]
+            if highest is not None:
+                found.append(highest)
+                if load.endswith(_APPEND):
+                    break
+        return max(found, default=default)
+
     def partitions_of(self, rows: DataFrame) -> list | None:
         """List the partitions that `rows` fall in; None if the table has no partitions."""
         if self.layout.partitioning is None:
@@ -82,6 +93,11 @@ class Table:
         untouched = self.read(self.partitions_of(rows)).join(rows.select(key), key, "left_anti")
         self.replace_partitions(untouched.unionByName(conform(rows, self.layout)))
 
+    def compact(self) -> None:
+        """Rewrite the many small loads of a long-running table as one, with files of even size."""
+        partition = [F.expr(self.layout.partitioning.expression)] if self.layout.partitioning else []
+        self.replace(self.read().repartitionByRange(*partition, *self.layout.key))
+
     def stale_folders(self) -> list[str]:
         """List superseded and unfinished loads. A retention job may remove them while no job is running."""
         in_use = {folder.split("/")[0] for folders in self._folders_by_partition().values() for folder in folders}

@@ -1,12 +1,11 @@
 """Keeping staging and the warehouse current as series responses arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from candlehouse.functions.checks import first_broken
-from candlehouse.layouts import SERIES_RESPONSES
+from candlehouse.layouts import BAR_KEY, SERIES_RESPONSES
 from candlehouse.operators.changes import mark_new
-from candlehouse.plans.landing import enrich_bars, winning_bars
+from candlehouse.operators.dedupe import first_per_key
+from candlehouse.plans.landing import enrich_bars, unloadable_reason, unparsed_payloads, winning_bars
 from candlehouse.plans.payloads import stage_payloads
 from candlehouse.plans.publish import insert_facts
 from candlehouse.runtime import checkpoint, together
@@ -32,20 +31,17 @@ def load_arrivals(inbox: Inbox, staging: Staging, warehouse: Warehouse, progress
 
 
 def load_staged_payloads(staging: Staging, warehouse: Warehouse) -> None:
-    """Insert the missing facts of the symbols for which payloads have brought new bars since the last call.
+    """Insert the missing facts of just those symbols whose payloads are new since the last call.
 
-    The table of staged bars keeps every winning bar, so older payloads are not parsed again. It also records the
-    progress, and is therefore written last: a failure before that repeats the work and doubles nothing.
+    The table of staged bars supplies their earlier history. It also records the progress, and is therefore written
+    last: a failure before that repeats the work and doubles nothing.
     """
-    payloads, known = staging.payloads.read(), staging.bars.read()
-    parsed_up_to = known.agg(F.max("payload_id")).first()[0]
-    offered, unusable = winning_bars(payloads if parsed_up_to is None else payloads.where(F.col("id") > parsed_up_to))
-    fresh = staging.bars.missing(offered)
-    histories = mark_new(known.join(offered.select("symbol").distinct(), "symbol", "left_semi"), fresh)
-
-    reason = first_broken({"no_company": F.isnull("stock_id"), "no_calendar_day": F.isnull("date_id")})
+    offered, unusable = winning_bars(unparsed_payloads(staging))
+    known = staging.bars.read().join(offered.select("symbol").distinct(), "symbol", "left_semi")
+    # One shuffle by symbol serves both the merge, where a known bar beats an offered one, and the windows.
+    histories = first_per_key(mark_new(known, offered).repartition("symbol"), BAR_KEY, ["is_new"])
     enriched = enrich_bars(histories, warehouse.companies.read(), warehouse.calendar.read())
-    bars = checkpoint(enriched.withColumn("reason", reason))
+    bars = checkpoint(enriched.withColumn("reason", unloadable_reason()))
     loadable = bars.where("reason IS NULL")
     rejected = unusable.unionByName(bars.where("is_new AND reason IS NOT NULL").select(unusable.columns))
     together(

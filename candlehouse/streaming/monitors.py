@@ -1,6 +1,7 @@
 """Watching the feeds for failures as their responses arrive."""
 
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from candlehouse.functions.dates import epoch_second, from_epoch_second
@@ -8,7 +9,7 @@ from candlehouse.functions.json_text import is_json
 from candlehouse.layouts import BY_FETCH_DAY, FEED_LAYOUTS, SERIES_RESPONSES, Layout
 from candlehouse.plans.screening import has_bad_status
 from candlehouse.plans.series import outline_series
-from candlehouse.runtime import checkpoint
+from candlehouse.runtime import checkpoint, together
 from candlehouse.sources.feeds import union_feeds
 from candlehouse.sources.table import Table
 from candlehouse.streaming.inbox import Inbox, drain
@@ -78,14 +79,15 @@ def update_failure_bursts(inbox: Inbox, folder: str) -> None:
 
     def handle(batch: DataFrame) -> None:
         stored = bursts.read()
-        stretches = checkpoint(_affected_stretches(batch, stored))
-        days = ledger.partitions_of(stretches.selectExpr("explode(sequence(date(since), date(until))) AS fetched_at"))
-        # A stretch per feed makes three rows at most.
-        failures = ledger.read(days).unionByName(batch).join(F.broadcast(stretches), "feed")
-        regrouped = group_into_bursts(failures.where("fetched_at BETWEEN since AND until"))
-        unaffected = stored.join(F.broadcast(stretches), "feed", "left").where("(started_at BETWEEN since AND until) IS NOT TRUE")
-        ledger.insert_missing(batch, days)
-        bursts.replace(unaffected.select(stored.columns).unionByName(regrouped))
+        stretches = _affected_stretches(batch, stored)
+        days = {day for _, since, until in stretches for day in pd.date_range(since.date(), until.date()).date}
+        failures = ledger.read(days).unionByName(batch).where(_within(stretches, "fetched_at"))
+        unaffected = stored.where(~_within(stretches, "started_at"))
+        together(
+            inbox.spark,
+            lambda: ledger.insert_missing(batch, days),
+            lambda: bursts.replace(unaffected.unionByName(group_into_bursts(failures))),
+        )
 
     responses = union_feeds({feed: inbox.stream(layout) for feed, layout in FEED_LAYOUTS.items()})
     drain(responses.where(has_bad_status()).select(*FAILED_REQUESTS.columns), f"{bursts.path}.progress", handle)
@@ -97,26 +99,35 @@ def group_into_bursts(failures: DataFrame) -> DataFrame:
     Failures in the same ten-minute slot always belong together. So only slots are put in order, 144 a day at most,
     and the failures of even the longest outage stay spread over the cluster.
     """
-    slot = F.floor(epoch_second("fetched_at") / BURST_GAP_SECONDS).alias("slot")
-    tickers = failures.dropDuplicates(["feed", "response_id"]).groupBy(F.struct("feed", slot).alias("slot"), "request_symbol").agg(
-        F.min("fetched_at").alias("first_at"), F.max("fetched_at").alias("last_at"), F.count("*").alias("failures")
+    slot = F.struct("feed", F.floor(epoch_second("fetched_at") / BURST_GAP_SECONDS).alias("number")).alias("slot")
+    by_ticker = failures.distinct().groupBy(slot, "request_symbol")
+    tickers = checkpoint(
+        by_ticker.agg(F.min("fetched_at").alias("first_at"), F.max("fetched_at").alias("last_at"), F.count("*").alias("n"))
     )
     slots = tickers.groupBy("slot").agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
-    in_time = Window.partitionBy("slot.feed").orderBy("slot.slot")
+    in_time = Window.partitionBy("slot.feed").orderBy("slot.number")
     openings = slots.withColumn("quiet_since", F.lag("last_at").over(in_time))
     started_at = F.expr(f"max(if(first_at <= quiet_since + {_GAP}, NULL, first_at))").over(in_time)
     assigned = tickers.join(openings.select("slot", started_at.alias("started_at")), "slot")
     return assigned.groupBy("slot.feed", "started_at").agg(
         F.max("last_at").alias("ended_at"),
-        F.sum("failures").alias("failures"),
+        F.sum("n").alias("failures"),
         F.count_distinct("request_symbol").alias("symbols"),
     )
 
 
-def _affected_stretches(failures: DataFrame, bursts: DataFrame) -> DataFrame:
-    """Per feed, the time `since` and `until` that covers the new failures and every stored burst within their reach."""
+def _affected_stretches(failures: DataFrame, bursts: DataFrame) -> list[Row]:
+    """One row per feed with the time `since` and `until` that covers its new failures and the bursts within reach."""
     spans = failures.groupBy("feed").agg(F.min("fetched_at").alias("since"), F.max("fetched_at").alias("until"))
     in_reach = F.expr(f"burst_feed = feed AND started_at <= until + {_GAP} AND ended_at >= since - {_GAP}")
-    return spans.join(bursts.withColumnRenamed("feed", "burst_feed"), in_reach, "left").groupBy("feed").agg(
-        F.expr("min(least(since, started_at)) AS since"), F.expr("max(greatest(until, ended_at)) AS until")
+    reached = spans.join(bursts.withColumnRenamed("feed", "burst_feed"), in_reach, "left").groupBy("feed")
+    return reached.agg(F.expr("min(least(since, started_at))"), F.expr("max(greatest(until, ended_at))")).collect()
+
+
+def _within(stretches: list[Row], moment: str) -> Column:
+    """Whether a row's timestamp column `moment` lies in the stretch of its feed."""
+    conditions = (
+        f"feed = '{feed}' AND {moment} BETWEEN TIMESTAMP_NTZ '{since}' AND TIMESTAMP_NTZ '{until}'"
+        for feed, since, until in stretches
     )
+    return F.expr(" OR ".join(conditions) or "false")

@@ -1,11 +1,13 @@
 """The Spark session and the folders of input tables that the tests run on."""
 
 import os
+from contextlib import contextmanager
 
 import pytest
 
 from candlehouse.runtime import build_session
 from candlehouse.sources.stores import Staging, Warehouse
+from candlehouse.sources.table import Table
 from tests.awkward_tables import awkward_tables
 from tests.support import session_settings, write_tables
 
@@ -48,6 +50,25 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def failing_writes(monkeypatch):
+    """A context manager under which every write to the given table fails before it starts."""
+    write = Table._write
+
+    @contextmanager
+    def failing(broken):
+        def guarded(table, *arguments):
+            if table.path == broken.path:
+                raise OSError("storage is down")
+            return write(table, *arguments)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(Table, "_write", guarded)
+            yield
+
+    return failing
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

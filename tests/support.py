@@ -61,6 +61,18 @@ def series_body(symbol: str | None, closes: Mapping[str, float]) -> dict:
     return {"Meta Data": {"2. Symbol": symbol}, SERIES: {day: {**bar, "4. close": str(closes[day])} for day in closes}}
 
 
+def archived_bar(bar_id: int, day: date | None, close: float, symbol: str = "AAA", minutes: int = 0) -> dict:
+    """An archived copy of a bar that opens at 100, ingested `minutes` after noon."""
+    return {
+        "bar_id": bar_id,
+        "symbol": symbol,
+        "trade_date": day,
+        "open_price": 100,
+        "close_price": close,
+        "ingestion_timestamp": NOON + timedelta(minutes=minutes),
+    }
+
+
 def history(stock_id: int, closes: Iterable[float | None], first_day: date = date(2024, 1, 1)) -> list[dict]:
     """The facts of one stock on consecutive days."""
     return [
