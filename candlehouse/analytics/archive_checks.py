@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from candlehouse.functions.checks import value_findings
 from candlehouse.functions.dates import in_calendar
 from candlehouse.layouts import BAR_KEY, BAR_VALUES, Layout
+from candlehouse.operators.lookup import lookup
 from candlehouse.plans.archive import DELIVERY_ORDER
 
 COVERAGE_SUMMARIES = Layout(
@@ -40,7 +41,7 @@ def restated_bars(archive: DataFrame) -> DataFrame:
     # Restatements are rare, so one cheap aggregate finds them before any copies are put in order.
     varies = " OR ".join(f"min({name}) < max({name}) OR count({name}) NOT IN (0, count(*))" for name in BAR_VALUES)
     restated = bars.groupBy(*BAR_KEY).agg(F.expr(varies).alias("varies")).where("varies")
-    copies = bars.join(restated, list(BAR_KEY), "left_semi").distinct()
+    copies = lookup(bars, restated, BAR_KEY, "bar_id").where("varies").distinct()
     delivery = F.struct(*DELIVERY_ORDER)
     versions = copies.groupBy(*BAR_KEY, *BAR_VALUES).agg(
         F.count("*").alias("copies"), F.min(delivery).alias("first_delivery"), F.max(delivery).alias("last_delivery")

@@ -23,7 +23,7 @@ def audit_stores(
 ) -> DataFrame:
     """Check every rule of the staging store and the warehouse, labelled with its `table_name`."""
     checks = {
-        layouts.PAYLOADS.name: [check_values(payloads, ["id"]), *(check_unique(payloads, [name]) for name in ("id", "data_hash"))],
+        layouts.PAYLOADS.name: _payload_checks(payloads),
         layouts.STAGED_COMPANIES.name: _company_checks(staged_companies),
         layouts.LANDING.name: _price_checks(landing, staged_companies, calendar),
         layouts.COMPANIES.name: _company_checks(companies),
@@ -36,7 +36,9 @@ def audit_stores(
 def check_unique(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Count the rows beyond the first of each key. A key with a null in it never clashes."""
     copies = rows.dropna(subset=key).groupBy(*key).count()
-    return copies.selectExpr("'unique' AS rule", f"'{','.join(key)}' AS columns", "coalesce(sum(count - 1), 0) AS violations")
+    return copies.selectExpr(
+        "'unique' AS rule", f"'{','.join(key)}' AS columns", "coalesce(sum(count - 1), 0) AS violations"
+    )
 
 
 def check_values(rows: DataFrame, required: Sequence[str], limits: Mapping[str, int] | None = None) -> DataFrame:
@@ -50,12 +52,16 @@ def check_values(rows: DataFrame, required: Sequence[str], limits: Mapping[str,
     return rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
 
-def check_reference(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+def check_foreign_key(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """Count the rows whose `key` is given but absent from `dimension`. Each key is looked up once, however hot."""
     orphans = rows.dropna(subset=key).groupBy(key).count().join(dimension, key, "left_anti")
     return orphans.selectExpr("'foreign_key' AS rule", f"'{key}' AS columns", "coalesce(sum(count), 0) AS violations")
 
 
+def _payload_checks(payloads: DataFrame) -> list[DataFrame]:
+    return [check_values(payloads, ["id"]), check_unique(payloads, ["id"]), check_unique(payloads, ["data_hash"])]
+
+
 def _company_checks(companies: DataFrame) -> list[DataFrame]:
     keys = ("stock_id", "symbol")
     return [check_values(companies, keys, LENGTH_LIMITS), *(check_unique(companies, [key]) for key in keys)]
@@ -66,6 +72,6 @@ def _price_checks(prices: DataFrame, companies: DataFrame, calendar: DataFrame)
         check_values(prices, ["stock_price_id", *FACT_KEY]),
         check_unique(prices, ["stock_price_id"]),
         check_unique(prices, FACT_KEY),
-        check_reference(prices, companies, "stock_id"),
-        check_reference(prices, calendar, "date_id"),
+        check_foreign_key(prices, companies, "stock_id"),
+        check_foreign_key(prices, calendar, "date_id"),
     ]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlehouse.functions.checks import first_broken
-from candlehouse.functions.dates import key_date
+from candlehouse.functions.dates import broadcast_days, key_date
 from candlehouse.functions.json_text import is_json
 from candlehouse.functions.text import read_date
 from candlehouse.layouts import BAR_VALUES, COMPANY_ATTRIBUTES, FACT_KEY
@@ -36,7 +36,8 @@ def duplicate_keys(landing: DataFrame) -> DataFrame:
 def reconcile(landing: DataFrame, facts: DataFrame) -> DataFrame:
     """Per stock, the days on which landing and warehouse agree, differ, or have a bar on one side only."""
     values = F.struct(*BAR_VALUES)
-    offered = landing.dropna(subset=FACT_KEY).groupBy(*FACT_KEY).agg(F.min_by(values, "stock_price_id").alias("offered"))
+    keyed = landing.dropna(subset=FACT_KEY)
+    offered = keyed.groupBy(*FACT_KEY).agg(F.min_by(values, "stock_price_id").alias("offered"))
     both = offered.join(facts.select(*FACT_KEY, values.alias("stored")), list(FACT_KEY), "full")
     return both.groupBy("stock_id").agg(
         F.expr("count_if(offered = stored) AS matching"),
@@ -50,7 +51,7 @@ def dimension_drift(staged: DataFrame, published: DataFrame) -> DataFrame:
     """The symbols on which the staging dimension and its copy in the warehouse disagree, and in what way."""
 
     def side(companies: DataFrame, name: str) -> DataFrame:
-        return companies.select("symbol", F.col("stock_id").alias(f"{name}_id"), F.struct(*COMPANY_ATTRIBUTES).alias(name))
+        return companies.select("symbol", F.expr(f"stock_id AS {name}_id"), F.struct(*COMPANY_ATTRIBUTES).alias(name))
 
     drift = first_broken(
         {
@@ -71,7 +72,7 @@ def missing_trading_days(facts: DataFrame) -> DataFrame:
         "date_id", "day_index", "get(days, day_index - 1) AS day_before", "get(days, day_index + 1) AS day_after"
     )
     history = stock_history()
-    gaps = facts.join(F.broadcast(trading_days), "date_id").select(
+    gaps = facts.join(broadcast_days(trading_days), "date_id").select(
         "stock_id",
         F.lag("day_after").over(history).alias("from_date_id"),
         F.col("day_before").alias("to_date_id"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from candlehouse.analytics.star import with_company
 from candlehouse.functions import measures
-from candlehouse.functions.dates import key_date
+from candlehouse.functions.dates import broadcast_days, key_date
 from candlehouse.layouts import BAR_VALUES
 from candlehouse.operators.histories import close_to_close_returns
 
@@ -62,11 +62,12 @@ def calendar_seasonality(facts: DataFrame) -> DataFrame:
     }
     days = facts.groupBy("date_id").agg(
         F.count("*").alias("bars"),
-        *(F.struct(F.sum(value).alias("sum"), F.count(value).alias("n")).alias(name) for name, value in averaged.items()),
+        *(F.sum(value).alias(f"{name}_sum") for name, value in averaged.items()),
+        *(F.count(value).alias(f"{name}_count") for name, value in averaged.items()),
     )
     totals = [
         F.expr("coalesce(sum(bars), 0) AS bars"),
-        *(F.expr(f"try_divide(sum({name}.sum), sum({name}.n)) AS {name}") for name in averaged),
+        *(F.expr(f"try_divide(sum({name}_sum), sum({name}_count)) AS {name}") for name in averaged),
     ]
     seasons = days.withColumns({"month": F.month(key_date()), "day_of_week": F.weekday(key_date()) + 1})
     groups = seasons.groupingSets([["month", "day_of_week"], ["month"], ["day_of_week"]], "month", "day_of_week")
@@ -77,7 +78,7 @@ def market_beta(facts: DataFrame, min_returns: int = 30) -> DataFrame:
     """Regress each stock's returns on the mean return of all stocks on the same days."""
     returns = close_to_close_returns(facts)
     market = returns.groupBy("date_id").agg(F.avg("return_pct").alias("market"))
-    paired = returns.join(F.broadcast(market), "date_id")
+    paired = returns.join(broadcast_days(market), "date_id")
     moments = paired.groupBy("stock_id").agg(
         F.count("*").alias("observations"),
         F.avg("return_pct").alias("stock_mean"),

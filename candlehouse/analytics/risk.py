@@ -69,11 +69,12 @@ def max_drawdown(facts: DataFrame) -> DataFrame:
     falls = peaks.withColumn("drawdown", F.expr("(peak - close_price) / peak * 100"))
     earliest_deepest = F.expr("max_by(if(drawdown > 0, struct(date_id, peak), NULL), struct(drawdown, -date_id))")
     with_trough = falls.withColumn("trough", earliest_deepest.over(Window.partitionBy("stock_id")))
+    at_peak = "close_price >= trough.peak"
     return with_trough.groupBy("stock_id").agg(
         F.max("drawdown").alias("max_drawdown_pct"),
-        F.expr("max(date_id) FILTER (WHERE date_id < trough.date_id AND close_price = trough.peak) AS peak_date_id"),
+        F.expr(f"max(date_id) FILTER (WHERE {at_peak} AND date_id < trough.date_id) AS peak_date_id"),
         F.max("trough.date_id").alias("trough_date_id"),
-        F.expr("min(date_id) FILTER (WHERE date_id > trough.date_id AND close_price >= trough.peak) AS recovery_date_id"),
+        F.expr(f"min(date_id) FILTER (WHERE {at_peak} AND date_id > trough.date_id) AS recovery_date_id"),
     )
 
 

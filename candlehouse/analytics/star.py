@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame
 
+from candlehouse.functions.dates import broadcast_days
 from candlehouse.layouts import BAR_VALUES, CALENDAR, COMPANY_ATTRIBUTES, FACT_KEY, MEASURES
 
 
 def star_view(facts: DataFrame, companies: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Each fact with its company and calendar attributes. Spark broadcasts a dimension only if it is small enough."""
+    """Each fact with its company and calendar attributes. Companies are broadcast only while they are few enough."""
     day_attributes = [name for name in CALENDAR.columns if name not in CALENDAR.key]
-    joined = facts.join(calendar, "date_id").join(companies, "stock_id")
+    joined = facts.join(broadcast_days(calendar), "date_id").join(companies, "stock_id")
     return joined.select(*FACT_KEY, "symbol", *COMPANY_ATTRIBUTES, *day_attributes, *BAR_VALUES, *MEASURES)
 
 

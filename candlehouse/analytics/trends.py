@@ -108,7 +108,8 @@ def yearly_highs_and_lows(facts: DataFrame) -> DataFrame:
 def streaks(facts: DataFrame) -> DataFrame:
     """Each stock's unbroken runs of bullish or of bearish days. A flat or incomplete day ends a run."""
     history = stock_history()
-    days = facts.withColumn("direction", F.when(measures.is_bullish(), "bullish").when(measures.is_bearish(), "bearish"))
+    direction = F.when(measures.is_bullish(), "bullish").when(measures.is_bearish(), "bearish")
+    days = facts.withColumn("direction", direction)
     turns = days.withColumn("turned", ~F.lag("direction").over(history).eqNullSafe(F.col("direction")))
     runs = turns.withColumn("from_date_id", F.expr("max(if(turned, date_id, NULL))").over(history))
     change = measures.percent_change(F.max_by("close_price", "date_id"), F.min_by("open_price", "date_id"))

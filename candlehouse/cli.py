@@ -14,6 +14,7 @@ from candlehouse.runtime import build_session
 from candlehouse.sources.database import Database
 from candlehouse.sources.stores import Staging, Warehouse, create_stores
 from candlehouse.sources.table import Table, read_table
+from candlehouse.streaming import boards, monitors, profiles
 from candlehouse.streaming.inbox import Inbox
 from candlehouse.streaming.ingest import load_arrivals
 
@@ -21,7 +22,21 @@ _STORE_TABLES = {
     layout.name: layout
     for layout in (layouts.PAYLOADS, layouts.STAGED_COMPANIES, layouts.STAGED_BARS, layouts.COMPANIES, layouts.FACTS)
 }
-_CHOICES = {"feed_format": ("json", "parquet"), "table": _STORE_TABLES, "name": all_queries()}
+_LIVE_TABLES = {
+    profiles.BLENDED_PROFILES.name: profiles.blend_arrivals,
+    boards.LATEST_MEASURES.name: boards.update_latest_measures,
+    boards.SECTOR_TOTALS.name: lambda inbox, warehouse: boards.update_sector_totals(
+        inbox, read_table(inbox.spark, warehouse, layouts.COMPANIES), warehouse
+    ),
+    monitors.FEED_HEALTH.name: monitors.update_feed_health,
+    monitors.FAILURE_BURSTS.name: monitors.update_failure_bursts,
+}
+_CHOICES = {
+    "feed_format": ("json", "parquet"),
+    "live_table": _LIVE_TABLES,
+    "name": all_queries(),
+    "table": _STORE_TABLES,
+}
 
 
 def refresh(spark: SparkSession, feeds: str, staging: str, warehouse: str, feed_format: str = "json") -> None:
@@ -37,6 +52,11 @@ def follow(spark: SparkSession, feeds: str, staging: str, warehouse: str, feed_f
     load_arrivals(Inbox(spark, feeds, feed_format), *stores, progress_folder=f"{staging}/follow.progress")
 
 
+def update(spark: SparkSession, live_table: str, feeds: str, warehouse: str, feed_format: str = "json") -> None:
+    """Bring a live table in the warehouse folder up to date with the files that have arrived since the last time."""
+    _LIVE_TABLES[live_table](Inbox(spark, feeds, feed_format), warehouse)
+
+
 def backfill(spark: SparkSession, data: str, warehouse: str) -> None:
     """Insert the archived bars that the warehouse lacks, then recompute the measures."""
     store = Warehouse(spark, warehouse)
@@ -92,21 +112,26 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="candlehouse", description="A Spark warehouse for daily stock data.")
     parser.add_argument("--master", help="the Spark master; by default the one that spark-submit gives")
-    parser.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="a Spark setting")
+    parser.add_argument("--conf", action="append", default=[], type=_setting, help="a Spark setting, as KEY=VALUE")
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("queries", help="List the queries.").set_defaults(command=None)
     for command in (refresh, follow, backfill, merge, compact, import_table, publish, query):
         summary = inspect.getdoc(command)
         subparser = commands.add_parser(command.__name__.replace("_", "-"), help=summary, description=summary)
         subparser.set_defaults(command=command)
-        for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
-            if parameter.default is parameter.empty:
-                subparser.add_argument(name, choices=_CHOICES.get(name), metavar=name.upper())
-            else:
-                subparser.add_argument(f"--{name.replace('_', '-')}", choices=_CHOICES.get(name), default=parameter.default)
+        for parameter in list(inspect.signature(command).parameters.values())[1:]:
+            _add_argument(subparser, parameter)
     return parser
 
 
+def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    choices = _CHOICES.get(parameter.name)
+    if parameter.default is parameter.empty:
+        parser.add_argument(parameter.name, choices=choices, metavar=parameter.name.upper())
+    else:
+        parser.add_argument(f"--{parameter.name.replace('_', '-')}", choices=choices, default=parameter.default)
+
+
 def _setting(text: str) -> tuple[str, str]:
     key, value = text.split("=", 1)
     return key, value

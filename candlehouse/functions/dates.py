@@ -50,3 +50,8 @@ def build_calendar(spark: SparkSession, first_day: date = FIRST_DAY, last_day: d
         "year(date) AS year",
         "weekday(date) >= 5 AS is_weekend",
     )
+
+
+def broadcast_days(days: DataFrame) -> DataFrame:
+    """Broadcast a table with at most one row per calendar day: 7,670 rows, however much data there is."""
+    return F.broadcast(days)

@@ -27,6 +27,11 @@ def typed_member(member: Column, sql_type: str) -> Column:
     return F.when(F.schema_of_variant(member) == sql_type.upper(), member.try_cast(sql_type))
 
 
+def without_exponent(member: Column) -> Column:
+    """The text of the variant `member`, or null for an unquoted number that was written with an exponent."""
+    return F.when(F.schema_of_variant(member) != "DOUBLE", member.cast("string"))
+
+
 def evaluated_once(parsed: Column) -> Column:
     """`parsed` as a one-row generator, so that later filters and projections cannot each repeat the parsing."""
     return F.explode(F.array(parsed))

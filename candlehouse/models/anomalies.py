@@ -86,7 +86,8 @@ def _learn_normal(days: DataFrame) -> DataFrame:
     quartiles = days.groupBy("stock_id", "sector").agg(
         F.count("*").alias("days"), *(F.percentile_approx(trait, [0.25, 0.5, 0.75]).alias(trait) for trait in _TRAITS)
     )
-    stocks = quartiles.selectExpr("*", *(f"({trait}[2] - {trait}[0]) / {_NORMAL_IQR} AS {trait}_own" for trait in _TRAITS))
+    own_spreads = (f"({trait}[2] - {trait}[0]) / {_NORMAL_IQR} AS {trait}_own" for trait in _TRAITS)
+    stocks = quartiles.selectExpr("*", *own_spreads)
     sectors = stocks.groupBy("sector").agg(
         *(F.percentile_approx(f"{trait}_own", 0.5).alias(f"{trait}_typical") for trait in _TRAITS)
     )
@@ -95,7 +96,7 @@ def _learn_normal(days: DataFrame) -> DataFrame:
         blend = f"(days * {trait}_own + {_SECTOR_WEIGHT_DAYS} * {trait}_typical) / (days + {_SECTOR_WEIGHT_DAYS})"
         return F.expr(f"greatest({blend}, {least_spread}) AS {trait}_spread")
 
-    return lookup(stocks, sectors, "sector", "stock_id").select(
+    return lookup(stocks, sectors, ["sector"], "stock_id").select(
         "stock_id",
         *(F.expr(f"{trait}[1] AS {trait}_centre") for trait in _TRAITS),
         *(spread(trait, least_spread) for trait, (_, least_spread) in _TRAITS.items()),

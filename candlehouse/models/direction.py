@@ -31,7 +31,8 @@ def predict_bullish_day(facts: DataFrame, first_test_date_id: int, folder: str)
     else:
         classifier = LogisticRegression(regParam=0.01, tol=1e-4, family="binomial")
         model = save_and_reload(Pipeline(stages=[classifier]).fit(training), folder)
-        scored = model.transform(held_out).withColumn("probability", _uncertain(vector_to_array(F.col("probability"))[1]))
+        bullish_chance = vector_to_array(F.col("probability"))[1]
+        scored = model.transform(held_out).withColumn("probability", _uncertain(bullish_chance))
     record_metrics(_quality(scored.withColumn("bullish_share", _uncertain(F.lit(bullish_share)))), folder)
     return scored.select(*FACT_KEY, "is_bullish_day", "probability")
 

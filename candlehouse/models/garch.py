@@ -39,7 +39,8 @@ def conditional_volatility(facts: DataFrame, horizon_days: int = 10) -> DataFram
     log_return = 100 * F.ln(F.expr("close_price * split_factor") / prev_close(stock_history()))
     returns = split_factors(facts).select(*FACT_KEY, log_return.alias("return_pct")).dropna()
     fits = map_histories(returns, _fit_stocks, _FIT_SCHEMA).withColumn("persistence", F.expr("alpha + beta"))
-    path = f"transform(sequence(0, {horizon_days - 1}), day -> variance * (1 + (next_ratio - 1) * pow(persistence, day)))"
+    variance_on_day = "variance * (1 + (next_ratio - 1) * pow(persistence, day - 1))"
+    path = f"transform(sequence(1, {horizon_days}), day -> {variance_on_day})"
     return fits.withColumn("path", F.expr(path)).selectExpr(
         "stock_id",
         "last_date_id",

@@ -30,7 +30,8 @@ def market_factor_loadings(facts: DataFrame, min_returns: int = 60) -> DataFrame
     per_day = per_day.toArrow().sort_by("day")
     days, totals, squares = (per_day[name].to_numpy() for name in ("day", "total", "squares"))
     if not squares.any():
-        return stocks.selectExpr("stock_id", "observations", "double(NULL) AS loading", "double(NULL) AS explained_share")
+        undefined = ["double(NULL) AS loading", "double(NULL) AS explained_share"]
+        return stocks.selectExpr("stock_id", "observations", *undefined)
 
     eigenvalue, factor = leading_eigenpair(lambda block: _multiply(stocks, days, block), guess=totals)
     weights = np.copysign(1, totals @ factor) * factor / np.sqrt(eigenvalue)

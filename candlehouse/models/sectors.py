@@ -6,6 +6,7 @@ from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringI
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlehouse.functions.json_text import evaluated_once, typed_member
 from candlehouse.models.artifacts import record_metrics, save_and_reload
 from candlehouse.operators.dedupe import first_per_key
 from candlehouse.plans.screening import is_readable, screen_overviews
@@ -41,8 +42,11 @@ def predict_sectors(overviews: DataFrame, folder: str) -> DataFrame:
 
 
 def _described_companies(overviews: DataFrame) -> DataFrame:
-    described = screen_overviews(overviews).where(is_readable()).where("description != ''")
-    firsts = first_per_key(described.select("symbol", "response_id", "sector", "description"), ["symbol"], ["response_id"])
+    member = evaluated_once(F.from_json("raw_json", "Description variant")["Description"])
+    readable = screen_overviews(overviews).where(is_readable()).withColumn("member", member)
+    description = typed_member(F.col("member"), "string").alias("description")
+    texts = readable.select("symbol", "response_id", "sector", description).where("description != ''")
+    firsts = first_per_key(texts, ["symbol"], ["response_id"])
     usage = """CASE WHEN sector IS NULL THEN 'unlabelled'
                     WHEN left(sha2(symbol, 256), 1) IN ('0', '1', '2') THEN 'test'
                     ELSE 'train' END"""

@@ -29,7 +29,8 @@ def segment_stocks(facts: DataFrame, folder: str, segments: int = 5, seed: int =
     )
     stocks = checkpoint(profiles.where(F.col("days") >= _MIN_DAYS).drop("days"))
     segmented = stocks.withColumn("segment", F.lit(0)) if stocks.isEmpty() else _cluster(stocks, segments, seed)
-    centres = segmented.groupBy("segment").agg(F.count("*").alias("stocks"), *(F.avg(name).alias(name) for name in _FEATURES))
+    means = (F.avg(name).alias(name) for name in _FEATURES)
+    centres = segmented.groupBy("segment").agg(F.count("*").alias("stocks"), *means)
     Table(facts.sparkSession, folder, SEGMENT_CENTRES).replace(centres)
     return segmented
 

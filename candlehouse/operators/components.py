@@ -25,18 +25,19 @@ def lowest_connected(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether each node that has a parent is on that one edge and no other."""
     ends = edges.selectExpr("stack(2, node, true, parent, false) AS (node, has_parent)")
-    return ends.groupBy("node").agg(F.expr("any(has_parent) AND count(*) > 1 AS unsettled")).where("unsettled").isEmpty()
+    nodes = ends.groupBy("node").agg(F.expr("any(has_parent) AND count(*) > 1 AS unsettled"))
+    return nodes.where("unsettled").isEmpty()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge up from its parent to that parent's own lowest parent."""
     lowest = _lowest_parents(edges).withColumnRenamed("node", "parent")
-    return lookup(edges, lowest, "parent", "node").selectExpr("node", "coalesce(lowest, parent) AS parent").distinct()
+    return lookup(edges, lowest, ["parent"], "node").selectExpr("node", "coalesce(lowest, parent) AS parent").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node, and all its other parents, to its lowest parent."""
-    attached = lookup(edges, _lowest_parents(edges), "node", "parent")
+    attached = lookup(edges, _lowest_parents(edges), ["node"], "parent")
     return attached.selectExpr("if(parent = lowest, node, parent) AS node", "lowest AS parent").distinct()
 
 

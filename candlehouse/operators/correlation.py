@@ -48,11 +48,10 @@ def reduce_correlations(
     varying = vectors.where("array_min(returns) < array_max(returns)")
 
     block_counts = members.groupBy("group").agg(F.ceil(F.count("*") / block_stocks).alias("blocks"))
-    placed = lookup(members, block_counts, "group", "stock_id").selectExpr("*", "pmod(xxhash64(stock_id), blocks) AS block")
-    copies = varying.join(placed, "stock_id").selectExpr("*", "explode(sequence(0, blocks - 1)) AS partner")
-    tiles = copies.selectExpr(
-        "group", "least(block, partner) AS row_block", "greatest(block, partner) AS column_block", "block", *vectors.columns
-    )
+    sized = lookup(members, block_counts, ["group"], "stock_id")
+    placed = varying.join(sized, "stock_id").withColumn("block", F.pmod(F.xxhash64("stock_id"), "blocks"))
+    copies = placed.selectExpr("*", "explode(sequence(0, blocks - 1)) AS partner")
+    tiles = copies.selectExpr("*", "least(block, partner) AS row_block", "greatest(block, partner) AS column_block")
 
     def run(stocks: pd.DataFrame) -> pd.DataFrame:
         return reduce_tile(_rate_tile(stocks.sort_values("stock_id"), min_shared_days))
@@ -68,7 +67,8 @@ def _rate_tile(stocks: pd.DataFrame, min_shared_days: int) -> Tile:
     pairs = np.ix_(rows, columns)
     correlation[pairs], shared_days[pairs] = _pearson(returns[rows], returns[columns], min_shared_days)
     np.fill_diagonal(correlation, np.nan)
-    return Tile(stocks["stock_id"].to_numpy(), np.fmax(correlation, correlation.T), np.maximum(shared_days, shared_days.T))
+    stock_ids = stocks["stock_id"].to_numpy()
+    return Tile(stock_ids, np.fmax(correlation, correlation.T), np.maximum(shared_days, shared_days.T))
 
 
 def _pearson(left: np.ndarray, right: np.ndarray, min_shared_days: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,6 +1,7 @@
 """A dimension lookup that holds up when the dimension is large and one key dominates the rows."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,19 +12,19 @@ MOST_SALTED_KEYS = 1_000
 
 
 def lookup(
-    rows: DataFrame, dimension: DataFrame, key: str, spread_by: str, rows_per_salt: int = ROWS_PER_SALT
+    rows: DataFrame, dimension: DataFrame, key: Sequence[str], spread_by: str, rows_per_salt: int = ROWS_PER_SALT
 ) -> DataFrame:
-    """Left-join `rows` to `dimension` on `key`.
+    """Left-join `rows` to `dimension` on the `key` columns.
 
     A dimension within the session's broadcast threshold is broadcast. A larger one is joined by shuffle, with the
     rows of each hot key, null included, dealt over several tasks according to the column `spread_by`.
     """
     if _fits_broadcast(dimension):
-        return rows.join(F.broadcast(dimension), key, "left")
+        return rows.join(F.broadcast(dimension), list(key), "left")
     salts = _salts_per_key(rows, key, rows_per_salt)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+    return salted.join(copies, [*key, "_salt"], "left").drop("_salt")
 
 
 def _fits_broadcast(dimension: DataFrame) -> bool:
@@ -31,14 +32,14 @@ def _fits_broadcast(dimension: DataFrame) -> bool:
     return int(str(plan.stats().sizeInBytes())) <= plan.conf().autoBroadcastJoinThreshold()
 
 
-def _salts_per_key(rows: DataFrame, key: str, rows_per_salt: int) -> Column:
-    """The number of tasks that should share each value of `key`."""
-    heavy = rows.groupBy(key).count().where(F.col("count") > rows_per_salt)
+def _salts_per_key(rows: DataFrame, key: Sequence[str], rows_per_salt: int) -> Column:
+    """The number of tasks that should share each key. Keys go by their hash, as a collision only costs extra salt."""
+    as_text = ", ".join(f"string({name})" for name in key)
+    key_hash = f"xxhash64({as_text})"
+    heavy = rows.groupBy(F.expr(key_hash)).count().where(F.col("count") > rows_per_salt)
     hottest = heavy.orderBy(F.desc("count")).take(MOST_SALTED_KEYS)
-    salts = {value: math.ceil(count / rows_per_salt) for value, count in hottest}
-    for_null = F.when(F.col(key).isNull(), salts.pop(None, 1))
-    if not salts:
-        return for_null.otherwise(1)
-    values = F.lit(list(salts)).cast(f"array<{rows.schema[key].dataType.simpleString()}>")
-    by_value = F.map_from_arrays(values, F.lit(list(salts.values())))
-    return for_null.when(F.col(key).isin(list(salts)), by_value[F.col(key)]).otherwise(1)
+    if not hottest:
+        return F.lit(1)
+    hashes = ", ".join(f"{value}L" for value, _ in hottest)
+    salts = ", ".join(f"{value}L, {math.ceil(count / rows_per_salt)}" for value, count in hottest)
+    return F.expr(f"if({key_hash} IN ({hashes}), map({salts})[{key_hash}], 1)")

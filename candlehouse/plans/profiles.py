@@ -59,7 +59,7 @@ def stage_profiles(
     def quarantine() -> None:
         paired = profiles.selectExpr("request_symbol", "true AS paired")
         reason = F.expr("coalesce(reason, if(paired, NULL, 'unpaired'))")
-        judged = lookup(screened, paired, "request_symbol", "response_id").withColumn("reason", reason)
+        judged = lookup(screened, paired, ["request_symbol"], "response_id").withColumn("reason", reason)
         staging.rejected_responses.insert_missing(judged.where("reason IS NOT NULL"))
 
     added, _ = together(staging.spark, add_companies, quarantine)
@@ -113,8 +113,7 @@ def profile_versions(overviews: DataFrame) -> DataFrame:
 
 
 def _screen_both(overviews: DataFrame, listings: DataFrame) -> DataFrame:
-    screened = {"overview": screen_overviews(overviews), "listing": screen_listings(listings)}
-    return union_feeds(screened).drop("description")
+    return union_feeds({"overview": screen_overviews(overviews), "listing": screen_listings(listings)})
 
 
 def _blend(chosen: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ OVERVIEW_ATTRIBUTES = ("name", "sector", "exchange", "industry")
 LISTING_ATTRIBUTES = ("ipo_date", "is_active")
 
 # The members that are read from the two providers' bodies. A variant keeps the JSON type, where that matters.
-_OVERVIEW_BODY = "Symbol variant, Name string, Sector string, Exchange string, Industry string, Description string"
+_OVERVIEW_BODY = "Symbol variant, Name string, Sector string, Exchange string, Industry string"
 _LISTING_ELEMENT = "ipoDate string, isActivelyTrading variant"
 _ARRAY_STARTING_WITH_OBJECT = r"^\s*\[\s*\{"
 
@@ -33,8 +33,8 @@ def is_readable() -> Column:
 
 
 def screen_overviews(responses: DataFrame) -> DataFrame:
-    """Add `symbol`, the overview attributes, `description` and `reason`."""
-    members = {name: F.col("body")[name.capitalize()] for name in (*OVERVIEW_ATTRIBUTES, "description")}
+    """Add `symbol`, the overview attributes and `reason`."""
+    members = {name: F.col("body")[name.capitalize()] for name in OVERVIEW_ATTRIBUTES}
     parsed = _with_body(responses, F.from_json("raw_json", _OVERVIEW_BODY))
     unpacked = parsed.withColumns({"symbol": typed_member(F.col("body.Symbol"), "string"), **members})
     return _with_reason(unpacked, no_symbol=F.isnull("symbol"), too_long=too_long(*OVERVIEW_ATTRIBUTES))

@@ -10,7 +10,7 @@ from candlehouse.plans import payloads, profiles, screening, series
 from candlehouse.queries.scratch import Scratch
 from candlehouse.runtime import run_folder, spread, together
 from candlehouse.sources.feeds import capture_feed, read_feeds, union_feeds
-from candlehouse.sources.table import Table, read_table
+from candlehouse.sources.table import Table, read_table, read_tables
 
 
 def read_response_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,8 @@ def read_response_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def screen_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write accepted and rejected responses to separate tables, and list each response's verdict."""
     folder = run_folder(spark, "screening")
-    accepted, rejected = (Table(spark, folder, layout) for layout in (layouts.ACCEPTED_RESPONSES, layouts.REJECTED_RESPONSES))
+    accepted = Table(spark, folder, layouts.ACCEPTED_RESPONSES)
+    rejected = Table(spark, folder, layouts.REJECTED_RESPONSES)
     screening.split_responses(read_feeds(spark, data_dir, "parquet"), accepted, rejected)
     both = rejected.read().unionByName(accepted.read(), allowMissingColumns=True)
     return both.selectExpr("feed", "response_id", "request_symbol", "coalesce(reason, 'accepted') AS verdict")
@@ -81,7 +82,7 @@ def payload_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _profile_feeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, layout) for layout in (layouts.OVERVIEW_RESPONSES, layouts.LISTING_RESPONSES)]
+    return read_tables(spark, data_dir, layouts.OVERVIEW_RESPONSES, layouts.LISTING_RESPONSES)
 
 
 def _staged_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from candlehouse.layouts import BAR_ARCHIVE, COMPANIES, FACTS, OVERVIEW_RESPONSES
 from candlehouse.models import anomalies, daily_range, direction, garch, market_factor, sectors, segments
 from candlehouse.runtime import run_folder, spread
-from candlehouse.sources.table import read_table
+from candlehouse.sources.table import read_table, read_tables
 
 FIRST_TEST_DATE_ID = 20250201
 
@@ -44,7 +44,7 @@ def conditional_volatility_model(spark: SparkSession, data_dir: str) -> DataFram
 
 def anomalous_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each stock's normal bars from the archive, and rank the suspect ones for review."""
-    archive, companies = (read_table(spark, data_dir, layout) for layout in (BAR_ARCHIVE, COMPANIES))
+    archive, companies = read_tables(spark, data_dir, BAR_ARCHIVE, COMPANIES)
     return anomalies.anomalous_bars(archive, companies, run_folder(spark, "anomalies"))
 
 

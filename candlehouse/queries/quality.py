@@ -6,7 +6,7 @@ from candlehouse.analytics import archive_checks, constraints, load_checks
 from candlehouse.functions.dates import build_calendar
 from candlehouse.layouts import BAR_ARCHIVE, COMPANIES, FACTS, LANDING, PAYLOADS, SERIES_RESPONSES, STAGED_COMPANIES
 from candlehouse.runtime import run_folder, spread
-from candlehouse.sources.table import Table, read_table
+from candlehouse.sources.table import Table, read_table, read_tables
 
 
 def landing_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,13 +26,13 @@ def reconcile_landing_with_facts(spark: SparkSession, data_dir: str) -> DataFram
 
 def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of both stores that break each key, required-column, length and foreign-key rule."""
-    tables = (read_table(spark, data_dir, layout) for layout in (PAYLOADS, STAGED_COMPANIES, LANDING, COMPANIES, FACTS))
+    tables = read_tables(spark, data_dir, PAYLOADS, STAGED_COMPANIES, LANDING, COMPANIES, FACTS)
     return constraints.audit_stores(*tables, calendar=build_calendar(spark))
 
 
 def dimension_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the companies on which staging and the warehouse disagree, which insert-only loads never repair."""
-    staged, published = (read_table(spark, data_dir, layout) for layout in (STAGED_COMPANIES, COMPANIES))
+    staged, published = read_tables(spark, data_dir, STAGED_COMPANIES, COMPANIES)
     return load_checks.dimension_drift(staged, published)
 
 
@@ -43,7 +43,7 @@ def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def symbol_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far each company's facts lag behind the newest bar that the provider has delivered."""
-    companies, responses, facts = (read_table(spark, data_dir, layout) for layout in (COMPANIES, SERIES_RESPONSES, FACTS))
+    companies, responses, facts = read_tables(spark, data_dir, COMPANIES, SERIES_RESPONSES, FACTS)
     return load_checks.symbol_freshness(companies, spread(responses), facts)
 
 

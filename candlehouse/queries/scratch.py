@@ -26,5 +26,7 @@ class Scratch:
         together(self._spark, *(partial(self._copy, table) for table in tables))
 
     def _copy(self, table: Table) -> None:
-        spark = self._spark
-        table.create(build_calendar(spark) if table.layout is CALENDAR else read_table(spark, self._data_dir, table.layout))
+        if table.layout is CALENDAR:
+            table.create(build_calendar(self._spark))
+        else:
+            table.create(read_table(self._spark, self._data_dir, table.layout))

@@ -9,6 +9,7 @@ WITH ranges AS (
     SELECT *, list(true_range) OVER (PARTITION BY stock_id ORDER BY date_id) AS so_far FROM ranges
 )
 SELECT stock_id, date_id, true_range,
-       if(number < 14, NULL, list_reduce([list_avg(so_far[:14])] || so_far[15:], lambda a, x: (13 * a + x) / 14)) AS atr,
+       if(number < 14, NULL,
+          list_reduce([list_avg(so_far[:14])] || so_far[15:], lambda a, x: (13 * a + x) / 14)) AS atr,
        atr / close_price * 100 AS atr_pct
 FROM histories

@@ -14,6 +14,7 @@ SELECT symbol, count(*) AS bars,
        count(*) FILTER (non_positive_price) AS non_positive_price,
        count(*) FILTER (broken_range) AS broken_range,
        count(*) FILTER (negative_volume) AS negative_volume,
-       count(*) FILTER (NOT (bad_date OR missing_value OR non_positive_price OR broken_range OR negative_volume)) AS clean
+       count(*) FILTER (NOT (bad_date OR missing_value OR non_positive_price
+                             OR broken_range OR negative_volume)) AS clean
 FROM findings
 GROUP BY symbol

@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT *, CASE WHEN close_price > open_price THEN 'bullish' WHEN close_price < open_price THEN 'bearish' END AS direction
+    SELECT *, CASE WHEN close_price > open_price THEN 'bullish'
+                   WHEN close_price < open_price THEN 'bearish' END AS direction
     FROM fact_stock_prices_daily
 ), runs AS (
     SELECT *, row_number() OVER (PARTITION BY stock_id ORDER BY date_id)

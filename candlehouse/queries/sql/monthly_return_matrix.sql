@@ -1,5 +1,6 @@
 WITH months AS (
-    SELECT this.stock_id, year(this.month_start)::INT AS year, 'return_' || lower(strftime(this.month_start, '%b')) AS name,
+    SELECT this.stock_id, year(this.month_start)::INT AS year,
+           'return_' || lower(strftime(this.month_start, '%b')) AS name,
            (this.close_price - previous.close_price) / previous.close_price * 100 AS change
     FROM {{month_end_closes}} this
     LEFT JOIN {{month_end_closes}} previous

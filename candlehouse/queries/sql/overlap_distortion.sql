@@ -1,5 +1,6 @@
 WITH first_copies AS (
-    SELECT * FROM {{enrich_prices_all_copies}} QUALIFY payload_id = min(payload_id) OVER (PARTITION BY stock_id, date_id)
+    SELECT * FROM {{enrich_prices_all_copies}}
+    QUALIFY payload_id = min(payload_id) OVER (PARTITION BY stock_id, date_id)
 )
 SELECT stock_id, count(*) AS days,
        count(*) FILTER (abs(c.moving_avg - m.moving_avg) > 1e-9

@@ -12,7 +12,8 @@ WITH bodies AS (
 ), texts AS (
     SELECT *, trim(bar ->> '$."5. volume"', ' ') AS volume,
            [CASE WHEN regexp_full_match(price, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') THEN price::DOUBLE END
-            FOR price IN json_extract_string(bar, ['$."1. open"', '$."2. high"', '$."3. low"', '$."4. close"'])] AS prices
+            FOR price IN json_extract_string(bar, ['$."1. open"', '$."2. high"', '$."3. low"', '$."4. close"'])
+           ] AS prices
     FROM entries
 )
 SELECT is_staged, id, date_text, symbol,

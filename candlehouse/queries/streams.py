@@ -26,7 +26,8 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     scratch.copy_in(staging.payloads, warehouse.calendar, warehouse.companies, warehouse.facts)
     stored = warehouse.facts.read()
     responses = read_table(spark, data_dir, SERIES_RESPONSES)
-    for inbox in replay(spark, scratch.folder, [(SERIES_RESPONSES, responses)], in_id_order(responses, "response_id", 2)):
+    delivery = in_id_order(responses, "response_id", deliveries=2)
+    for inbox in replay(spark, scratch.folder, [(SERIES_RESPONSES, responses)], delivery):
         ingest.load_arrivals(inbox, staging, warehouse, f"{scratch.folder}/progress")
     inserted = warehouse.facts.read().join(stored, list(layouts.FACT_KEY), "left_anti")
     return inserted.drop("stock_price_id")

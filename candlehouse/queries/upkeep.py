@@ -10,13 +10,14 @@ from candlehouse.plans import archive, maintenance
 from candlehouse.queries.scratch import Scratch
 from candlehouse.runtime import run_folder, spread
 from candlehouse.sources.stores import Warehouse
-from candlehouse.sources.table import Table, read_table
+from candlehouse.sources.table import Table, read_table, read_tables
 
 
 def compact_bar_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the archive to the first delivery of each symbol and day, written in folders by year."""
     folder = run_folder(spark, "compact-archive")
-    compacted, rejected = (Table(spark, folder, layout) for layout in (layouts.COMPACT_ARCHIVE, layouts.REJECTED_ARCHIVE_BARS))
+    compacted = Table(spark, folder, layouts.COMPACT_ARCHIVE)
+    rejected = Table(spark, folder, layouts.REJECTED_ARCHIVE_BARS)
     written = archive.compact_archive(read_table(spark, data_dir, BAR_ARCHIVE), compacted, rejected)
     return written.select(*BAR_KEY, "bar_id", *BAR_VALUES, "ingestion_timestamp", "copies")
 
@@ -58,7 +59,7 @@ def rebuild_fact_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_late_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stored facts whose window measures go stale once landing's late bars are loaded, with new values."""
-    landing, facts = (read_table(spark, data_dir, layout) for layout in (layouts.LANDING, FACTS))
+    landing, facts = read_tables(spark, data_dir, layouts.LANDING, FACTS)
     return maintenance.stale_windows(landing, facts, build_calendar(spark))
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,11 +10,6 @@ from candlehouse.runtime import is_local
 
 SETTING_PREFIX = "spark.candlehouse.jdbc."
 
-# Derby ships with Spark and runs inside the session's JVM, without a server. It stores Spark's strings as CLOBs,
-# which it cannot compare, so filters have to stay in Spark.
-_EMBEDDED_URL = "jdbc:derby:memory:candlehouse;create=true"
-_EMBEDDED_PROPERTIES = {"pushDownPredicate": "false"}
-
 
 @dataclass(frozen=True)
 class Database:
@@ -28,21 +24,29 @@ class Database:
     rows_per_round_trip: int = 10_000
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> "Database":
-        """Take `url` and any properties from the `spark.candlehouse.jdbc.*` settings.
-
-        A local session without a `url` gets an in-memory database that only its own process sees.
-        """
+    def from_settings(cls, spark: SparkSession) -> Self:
+        """Take `url` and any properties from the session's `spark.candlehouse.jdbc.*` settings."""
         settings = {
             name.removeprefix(SETTING_PREFIX): value
             for name, value in spark.conf.getAll.items()
             if name.startswith(SETTING_PREFIX)
         }
-        if url := settings.pop("url", None):
-            return cls(url, settings)
-        if not is_local(spark):
+        if "url" not in settings:
             raise RuntimeError(f"Set {SETTING_PREFIX}url to a database that all executors can reach.")
-        return cls(_EMBEDDED_URL, _EMBEDDED_PROPERTIES)
+        return cls(settings.pop("url"), settings)
+
+    @classmethod
+    def for_trial(cls, spark: SparkSession) -> Self:
+        """The configured database or, in a local session without one, an in-memory one that only its process sees.
+
+        That one is Derby, which ships with Spark and needs no server. It stores Spark's strings as CLOBs, which it
+        cannot compare, so filters stay in Spark.
+        """
+        if spark.conf.get(f"{SETTING_PREFIX}url", None) or not is_local(spark):
+            return cls.from_settings(spark)
+        # Derby would otherwise leave a log file in the working directory.
+        spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+        return cls("jdbc:derby:memory:candlehouse;create=true", {"pushDownPredicate": "false"})
 
     def read(self, spark: SparkSession, table: str, split_by: str) -> DataFrame:
         """Read `table` in parallel ranges of the integer column `split_by`; each row falls in exactly one."""
@@ -64,4 +68,4 @@ class Database:
         writer.save(mode=mode, dbtable=table, truncate=True)
 
     def _options(self) -> dict[str, str | int]:
-        return {"url": self.url, "numPartitions": self.connections, **self.properties}
+        return {"url": self.url, "numPartitions": self.connections, "preferTimestampNTZ": "true", **self.properties}

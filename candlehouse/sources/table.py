@@ -166,3 +166,8 @@ def read_table(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
     if not table.exists():
         raise FileNotFoundError(f"{folder} holds no table {layout.name}")
     return table.read()
+
+
+def read_tables(spark: SparkSession, folder: str, *layouts: Layout) -> list[DataFrame]:
+    """Read several tables from one folder."""
+    return [read_table(spark, folder, layout) for layout in layouts]

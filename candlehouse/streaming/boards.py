@@ -13,6 +13,8 @@ from candlehouse.runtime import checkpoint, together
 from candlehouse.sources.table import Table
 from candlehouse.streaming.inbox import Inbox, drain
 
+_REMEMBERED_BAR = "struct<trade_date date, ingestion_timestamp timestamp_ntz, bar_id bigint, close_price double>"
+
 LATEST_MEASURES = Layout(
     "latest_measures",
     {
@@ -21,7 +23,7 @@ LATEST_MEASURES = Layout(
         "close_price": "double",
         "moving_avg": "double",
         "daily_return": "double",
-        "recent_bars": "array<struct<trade_date date, ingestion_timestamp timestamp_ntz, bar_id bigint, close_price double>>",
+        "recent_bars": f"array<{_REMEMBERED_BAR}>",
     },
     ("symbol",),
 )
@@ -53,7 +55,7 @@ def update_latest_measures(inbox: Inbox, folder: str) -> None:
         newest = days.withColumn("age", age).where(F.col("age") <= MOVING_AVERAGE_ROWS)
         recent_bars = F.sort_array(F.collect_list(F.struct(*remembered)), asc=False).alias("recent_bars")
         symbols = newest.groupBy("symbol").agg(recent_bars)
-        latest = symbols.selectExpr("*", "recent_bars[0].trade_date AS trade_date", "recent_bars[0].close_price AS close_price")
+        latest = symbols.withColumn("latest_bar", F.get("recent_bars", 0)).select("*", "latest_bar.*")
         board.replace(latest.withColumns(trailing_measures(F.col("recent_bars.close_price"))))
 
     plausible = inbox.stream(BAR_ARCHIVE).where("trade_date <= to_date(ingestion_timestamp)")

@@ -36,7 +36,9 @@ def drain(stream: DataFrame, progress_folder: str, handle: Callable[[DataFrame],
     writer.trigger(availableNow=True).start(checkpointLocation=progress_folder).awaitTermination()
 
 
-def replay(spark: SparkSession, folder: str, tables: Sequence[tuple[Layout, DataFrame]], delivery: Column) -> Iterator[Inbox]:
+def replay(
+    spark: SparkSession, folder: str, tables: Sequence[tuple[Layout, DataFrame]], delivery: Column
+) -> Iterator[Inbox]:
     """Feed stored tables to a new inbox in `folder`, in the order of each row's `delivery` number.
 
     The inbox is yielded after each delivery, and at least once, so that the caller can run a job on it.

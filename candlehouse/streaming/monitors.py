@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from candlehouse.functions.dates import epoch_second, from_epoch_second
 from candlehouse.functions.json_text import is_json
 from candlehouse.layouts import BY_FETCH_DAY, FEED_LAYOUTS, SERIES_RESPONSES, Layout
+from candlehouse.operators.lookup import lookup
 from candlehouse.plans.screening import has_bad_status
 from candlehouse.plans.series import outline_series
 from candlehouse.runtime import checkpoint, together
@@ -50,12 +51,12 @@ def update_feed_health(inbox: Inbox, folder: str, lateness: str | None = None) -
     """
     health = Table(inbox.spark, folder, FEED_HEALTH)
     responses = inbox.stream(SERIES_RESPONSES).withColumn("is_json", is_json(F.col("raw_json")))
-    body_class = "CASE WHEN NOT is_json THEN 'not_json' WHEN size(entry_names) > 0 THEN 'with_bars' ELSE 'without_bars' END"
+    body_class = F.expr("if(is_json, if(size(entry_names) > 0, 'with_bars', 'without_bars'), 'not_json')")
     classified = outline_series(responses).select(
         "response_id",
         # Watermarks need a zoned timestamp. Counting from the epoch keeps the session's zone out of it.
         F.timestamp_seconds(F.floor(epoch_second("fetched_at") / 3600) * 3600).alias("hour"),
-        F.expr(body_class).alias("body_class"),
+        body_class.alias("body_class"),
         has_bad_status().alias("bad_status"),
     )
     if lateness:
@@ -100,18 +101,16 @@ def group_into_bursts(failures: DataFrame) -> DataFrame:
     and the failures of even the longest outage stay spread over the cluster.
     """
     slot = F.struct("feed", F.floor(epoch_second("fetched_at") / BURST_GAP_SECONDS).alias("number")).alias("slot")
-    by_ticker = failures.distinct().groupBy(slot, "request_symbol")
-    tickers = checkpoint(
-        by_ticker.agg(F.min("fetched_at").alias("first_at"), F.max("fetched_at").alias("last_at"), F.count("*").alias("n"))
-    )
+    extent = map(F.expr, ["min(fetched_at) AS first_at", "max(fetched_at) AS last_at", "count(*) AS failures"])
+    tickers = checkpoint(failures.distinct().groupBy(slot, "request_symbol").agg(*extent))
     slots = tickers.groupBy("slot").agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
     in_time = Window.partitionBy("slot.feed").orderBy("slot.number")
     openings = slots.withColumn("quiet_since", F.lag("last_at").over(in_time))
     started_at = F.expr(f"max(if(first_at <= quiet_since + {_GAP}, NULL, first_at))").over(in_time)
-    assigned = tickers.join(openings.select("slot", started_at.alias("started_at")), "slot")
+    assigned = lookup(tickers, openings.select("slot", started_at.alias("started_at")), ["slot"], "request_symbol")
     return assigned.groupBy("slot.feed", "started_at").agg(
         F.max("last_at").alias("ended_at"),
-        F.sum("n").alias("failures"),
+        F.sum("failures").alias("failures"),
         F.count_distinct("request_symbol").alias("symbols"),
     )
 

@@ -83,5 +83,6 @@ def pair_with_next_listing(overviews: DataFrame, listings: DataFrame) -> DataFra
     backwards = Window.partitionBy("request_symbol", "minute").orderBy(F.desc("fetched_at"))
     upcoming = F.expr("last(if(listing IS NULL, NULL, struct(fetched_at, listing)), true)").over(backwards)
     timeline = asking.unionByName(answering, allowMissingColumns=True).withColumn("upcoming", upcoming)
-    partner = F.expr(f"if(upcoming.fetched_at <= fetched_at + INTERVAL {PAIRING_SECONDS} SECONDS, upcoming.listing, NULL)")
-    return timeline.where("overview IS NOT NULL").withColumn("listing", partner).select(*_FETCH, "overview.*", "listing.*")
+    in_time = F.expr(f"upcoming.fetched_at <= fetched_at + INTERVAL {PAIRING_SECONDS} SECONDS")
+    paired = timeline.where("overview IS NOT NULL").withColumn("listing", F.when(in_time, F.col("upcoming.listing")))
+    return paired.select(*_FETCH, "overview.*", "listing.*")

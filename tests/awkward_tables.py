@@ -19,8 +19,10 @@ DAYS = 150
 _SKIPPED_HOUR = (datetime(2025, 3, 9, 2) - NOON).total_seconds()
 _BROKEN_BODIES = [None, "", " ", "<html>", '{"Symbol": "AA', "{} x", "{}{}", "{'Symbol': 'AAA'}", "1, 2", "[{}]]"]
 _ODD_JSON = ["{}", "[]", "null", "7", '"text"', "[null, {}]", '[["x"]]', '{"Information": "limit"}', '{"Symbol": 7}']
-_ODD_DATES = ["2025-02-30", "n/a", "", "2025-1-5", " 2025-01-06", "2025-01-07T00", "1970-01-01", "2009-12-31", "2031-01-01"]
-_ODD_PRICES = ["n/a", "12,50", "1e2", " 7.1000 ", "", "-", "NaN", "Infinity", "1d", "0x10", "+.5", "5.", "0", 12.5, None]
+_UNREAL_DATES = ["2025-02-30", "n/a", "", "2025-1-5", " 2025-01-06", "2025-01-07T00"]
+_ODD_DATES = [*_UNREAL_DATES, "1970-01-01", "2009-12-31", "2031-01-01"]
+_ODD_PRICE_TEXTS = ["n/a", "12,50", "1e2", " 7.1000 ", "", "-", "NaN", "Infinity", "1d", "0x10", "+.5", "5.", "0"]
+_ODD_PRICES = [*_ODD_PRICE_TEXTS, 12.5, None]
 _ODD_VOLUMES = ["12.7", "1e3", " 9 ", "-1", "+5", "3000000000", "9223372036854775808", "1,000", 77, 12345678.5, True]
 
 
@@ -108,7 +110,8 @@ def _landing(chance: random.Random, facts: list[dict]) -> list[dict]:
     for _ in range(400):
         day = date_id(FIRST_DAY + timedelta(chance.randrange(-5, DAYS + 5)))
         odd_day = chance.choice([None, 0, -1, 20250230, 20241301, 20091231, 20310101])
-        key = {"stock_id": chance.choice([*STOCK_IDS[:4], None, 77, 78, 999]), "date_id": chance.choice([day] * 9 + [odd_day])}
+        stock_id = chance.choice([*STOCK_IDS[:4], None, 77, 78, 999])
+        key = {"stock_id": stock_id, "date_id": chance.choice([day] * 9 + [odd_day])}
         rows.append({**key, **_bar_values(chance, 40.0, spoil=0.3)})
     chance.shuffle(rows)
     return [{**row, "stock_price_id": (number - 5) * 2**35} for number, row in enumerate(rows)]
@@ -142,7 +145,9 @@ def _payloads(chance: random.Random) -> list[dict]:
 
 
 def _responses(chance: random.Random, documents: list) -> list[dict]:
-    bodies = [json.dumps(body, indent=chance.choice([None, 2]), ensure_ascii=chance.random() < 0.5) for body in documents]
+    bodies = [
+        json.dumps(body, indent=chance.choice([None, 2]), ensure_ascii=chance.random() < 0.5) for body in documents
+    ]
     bodies += _BROKEN_BODIES + _ODD_JSON
     rows = [
         response(
@@ -188,4 +193,5 @@ def _series(chance: random.Random) -> dict:
     days = [str(FIRST_DAY + timedelta(days)) for days in chance.sample(range(DAYS - 10, DAYS + 20), 12)]
     symbol = chance.choice(["AAA"] * 4 + SYMBOLS[:4] + SYMBOLS[-3:] + UNKNOWN_SYMBOLS + [None])
     entries = {name: bar() for name in days + chance.sample(_ODD_DATES, 2)}
-    return {"Meta Data": {"2. Symbol": symbol, "5. Time Zone": "US/Eastern"}, SERIES: chance.choice([entries] * 9 + [{}])}
+    metadata = {"2. Symbol": symbol, "5. Time Zone": "US/Eastern"}
+    return {"Meta Data": metadata, SERIES: chance.choice([entries] * 9 + [{}])}

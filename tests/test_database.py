@@ -19,7 +19,8 @@ def database():
 
 def test_replacing_rows_keeps_the_table_definition(spark, database):
     connection = spark._jvm.java.sql.DriverManager.getConnection(database.url)
-    connection.createStatement().execute('CREATE TABLE numbers ("id" BIGINT CONSTRAINT not_thirteen CHECK ("id" <> 13))')
+    definition = 'CREATE TABLE numbers ("id" BIGINT CONSTRAINT not_thirteen CHECK ("id" <> 13))'
+    connection.createStatement().execute(definition)
     connection.close()
     database.replace("numbers", spark.range(5))
     database.replace("numbers", spark.range(2))

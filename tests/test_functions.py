@@ -21,7 +21,8 @@ from candlehouse.operators.histories import stock_history
 from tests.support import frame, history, session_settings, tuples
 
 # Deliberately broken text, made up for these tests.
-NOT_JSON = [None, "", " ", "{} x", "{}{}", "{'a': 1}", '{"a": NaN}', "1,2", "1] x", '"\\q"', '"a\tb"', "[1,]", "01", "﻿{}"]
+MALFORMED = ["{'a': 1}", '{"a": NaN}', '"\\q"', '"a\tb"', "[1,]", "01", "\ufeff{}"]
+NOT_JSON = [None, "", " ", "{} x", "{}{}", "1,2", "1] x", *MALFORMED]
 
 JSON_VALUES = st.recursive(
     st.none() | st.booleans() | st.integers() | st.text(),

@@ -52,7 +52,8 @@ def test_bullish_day_probabilities_hold_up_against_both_baselines(spark, sample_
 
 
 @pytest.mark.parametrize(
-    ("model", "output"), [(daily_range.forecast_daily_range, "forecast_pct"), (direction.predict_bullish_day, "probability")]
+    ("model", "output"),
+    [(daily_range.forecast_daily_range, "forecast_pct"), (direction.predict_bullish_day, "probability")],
 )
 def test_a_prediction_ignores_its_own_day_and_all_later_ones(spark, awkward_dir, tmp_path, model, output):
     def predictions(facts, run):
@@ -111,9 +112,11 @@ def test_sectors_are_learned_from_whole_descriptions(spark, tmp_path):
 def test_factor_loadings_match_a_full_singular_value_decomposition(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     returns = run_sql(sql_text("positive_returns"), data_dir).to_pandas()
-    matrix = returns.pivot(index="date_id", columns="stock_id", values="return_pct").dropna(axis=1, thresh=60).clip(-10, 10)
+    by_day = returns.pivot(index="date_id", columns="stock_id", values="return_pct")
+    matrix = by_day.dropna(axis=1, thresh=60).clip(-10, 10)
     _, values, vectors = np.linalg.svd((matrix - matrix.mean()).fillna(0))
-    found = market_factor.market_factor_loadings(read_table(spark, data_dir, layouts.FACTS)).orderBy("stock_id").toPandas()
+    facts = read_table(spark, data_dir, layouts.FACTS)
+    found = market_factor.market_factor_loadings(facts).orderBy("stock_id").toPandas()
     assert dict(zip(found["stock_id"], found["observations"])) == matrix.count().to_dict()
     assert np.linalg.norm(found["loading"] - vectors[0] * np.sign(vectors[0].sum())) < 1e-3
     assert found["explained_share"].unique() == pytest.approx([values[0] ** 2 / (values**2).sum()])
@@ -138,12 +141,14 @@ def test_garch_recovers_simulated_parameters_despite_a_split(spark):
         variance = 0.05 + 0.10 * move**2 + 0.85 * variance
         closes.append(closes[-1] * math.exp(move / 100) / (4 if day == 2000 else 1))
     stocks = history(1, closes, date(2011, 1, 1)) + history(2, [5.0] * 50) + history(3, [5.0, 5.1, None, 4.9])
-    facts = frame(spark, layouts.FACTS, stocks + history(4, closes[:300])).withColumn("open_price", F.col("close_price"))
+    stocks += history(4, closes[:300])
+    facts = frame(spark, layouts.FACTS, stocks).withColumn("open_price", F.col("close_price"))
     simulated, flat, short, _ = garch.conditional_volatility(facts).orderBy("stock_id").collect()
 
     assert (simulated.alpha, simulated.beta) == (pytest.approx(0.10, abs=0.03), pytest.approx(0.85, abs=0.04))
     assert simulated.next_day_volatility_pct == pytest.approx(math.sqrt(variance), rel=0.1)
-    assert simulated.horizon_volatility_pct**2 == pytest.approx(sum(1 + (variance - 1) * 0.95**day for day in range(10)), rel=0.15)
+    ten_day_variance = sum(1 + (variance - 1) * 0.95**day for day in range(10))
+    assert simulated.horizon_volatility_pct**2 == pytest.approx(ten_day_variance, rel=0.15)
     assert (flat.model, flat.horizon_volatility_pct) == ("constant", 0)
     assert (short.model, short.observations) == ("constant", 2)
 

@@ -17,7 +17,7 @@ from candlehouse.operators.histories import whole_histories
 from candlehouse.operators.lookup import lookup
 from candlehouse.operators.ordering import number_rows, number_within, over_long_sequences, rank_within
 from candlehouse.queries.catalog import sql_text
-from candlehouse.sources.table import read_table
+from candlehouse.sources.table import read_tables
 from tests.support import assert_same_rows, frame, history, physical_plan, run_sql, tuples
 
 
@@ -63,14 +63,14 @@ def test_blocked_windows_reach_across_blocks_but_not_across_sequences(planned_as
 
 
 def test_lookup_broadcasts_a_small_dimension(spark, skewed):
-    assert "BroadcastHashJoin" in physical_plan(lookup(skewed, spark.range(40).toDF("key"), "key", "id"))
+    assert "BroadcastHashJoin" in physical_plan(lookup(skewed, spark.range(40).toDF("key"), ["key"], "id"))
 
 
 @pytest.mark.parametrize("key_type", ["bigint", "string"])
 def test_lookup_salts_hot_keys_when_the_dimension_is_too_large(spark, planned_as_large, skewed, key_type):
     rows = skewed.withColumn("key", F.col("key").cast(key_type))
     dimension = spark.range(40).selectExpr(f"{key_type}(id) AS key", "-id AS label")
-    joined = lookup(rows, dimension, "key", "id", rows_per_salt=15)
+    joined = lookup(rows, dimension, ["key"], "id", rows_per_salt=15)
     assert "Broadcast" not in physical_plan(joined)
     assert tuples(joined) == tuples(rows.join(dimension, "key", "left"))
     assert largest_task_share(joined) < 1 / 3
@@ -86,7 +86,7 @@ def test_components_of_long_shuffled_chains(spark):
 
 @pytest.mark.parametrize("report", [correlated_peers, comovement_clusters])
 def test_many_small_tiles_give_the_brute_force_result(spark, awkward_dir, report):
-    facts, companies = (read_table(spark, awkward_dir, layout) for layout in (layouts.FACTS, layouts.COMPANIES))
+    facts, companies = read_tables(spark, awkward_dir, layouts.FACTS, layouts.COMPANIES)
     tiled = report(facts, companies, block_stocks=2)
     assert_same_rows(tiled.toArrow(), run_sql(sql_text(report.__name__), awkward_dir))
 

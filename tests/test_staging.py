@@ -52,7 +52,8 @@ def test_profiles_are_staged_once_and_failures_are_quarantined(spark, staging, w
     listings = responses(spark, response(1, [{}]), response(2, [], symbol="BBB"), response(3, "[{", symbol="CCC"))
     for _ in range(2):
         stage_profiles(overviews, listings, staging, copies=[warehouse.companies])
-        assert tuples(staging.companies.read(), "stock_id", "symbol", "sector", "is_active") == [(41, "AAA", "FIRST", None)]
+        companies = staging.companies.read()
+        assert tuples(companies, "stock_id", "symbol", "sector", "is_active") == [(41, "AAA", "FIRST", None)]
         assert tuples(staging.rejected_responses.read(), "feed", "response_id", "reason") == [
             ("listing", 2, "no_listing"),
             ("listing", 3, "not_json"),
@@ -112,6 +113,13 @@ def test_streamed_payloads_match_a_brute_force_run(spark, awkward_dir):
     assert tuples(stream_stage_payloads(spark, awkward_dir)) == sorted(expected)
 
 
+def test_unquoted_volumes_follow_the_same_rules_as_quoted_ones(spark):
+    volumes = {"a": "7", "b": "12345678.9", "c": "1e3", "d": "null"}
+    entries = ", ".join(f'"{name}": {{"5. volume": {volume}}}' for name, volume in volumes.items())
+    bars = flatten_series(frame(spark, layouts.PAYLOADS, [{"raw_json": f'{{"{SERIES}": {{{entries}}}}}'}]))
+    assert tuples(bars, "date_text", "trade_volume") == [("a", 7), ("b", 12345678), ("c", None), ("d", None)]
+
+
 def test_filters_do_not_make_spark_parse_a_body_again(spark, awkward_dir):
     bars = flatten_series(read_table(spark, awkward_dir, layouts.PAYLOADS))
     overviews = screen_overviews(read_table(spark, awkward_dir, layouts.OVERVIEW_RESPONSES))

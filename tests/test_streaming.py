@@ -1,5 +1,6 @@
 """The streaming jobs under late rows, repeated rows, failures and restarts. All companies are made up."""
 
+import uuid
 from datetime import date, timedelta
 
 import pyarrow.parquet as pq
@@ -26,8 +27,10 @@ def inbox(spark, tmp_path):
 
 @pytest.fixture
 def deliver(inbox):
-    numbers = iter(range(100))
-    return lambda layout, *rows: pq.write_table(arrow_table(layout, rows), f"{inbox.root}/{layout.name}/{next(numbers)}")
+    def write(layout, *rows):
+        pq.write_table(arrow_table(layout, rows), f"{inbox.root}/{layout.name}/{uuid.uuid4()}.parquet")
+
+    return write
 
 
 @pytest.fixture
@@ -90,7 +93,8 @@ def test_a_late_listing_takes_over_as_partner_across_midnight(spark, inbox, deli
 def test_the_board_remembers_seven_days_and_takes_corrections(spark, inbox, deliver, folder):
     deliver(BAR_ARCHIVE, *(archived_bar(day, date(2025, 4, day), 10) for day in range(1, 21)))
     boards.update_latest_measures(inbox, folder)
-    earlier_copy, later_copy = archived_bar(90, date(2025, 4, 20), 17, minutes=-1), archived_bar(91, date(2025, 4, 19), 99)
+    earlier_copy = archived_bar(90, date(2025, 4, 20), 17, minutes=-1)
+    later_copy = archived_bar(91, date(2025, 4, 19), 99)
     deliver(BAR_ARCHIVE, earlier_copy, later_copy, archived_bar(92, date(2026, 1, 1), 99))
     boards.update_latest_measures(inbox, folder)
     (row,) = Table(spark, folder, boards.LATEST_MEASURES).read().collect()
@@ -112,14 +116,14 @@ def test_an_earlier_copy_displaces_a_counted_one_despite_a_failure(
     assert Table(spark, folder, boards.COUNTED_BARS).read().count() == 3
 
 
-@pytest.mark.parametrize(("lateness", "responses_at_noon"), [(None, 2), ("2 hours", 1)])
-def test_feed_health_counts_late_responses_unless_told_otherwise(spark, inbox, deliver, folder, lateness, responses_at_noon):
+@pytest.mark.parametrize(("lateness", "at_noon"), [(None, 2), ("2 hours", 1)])
+def test_feed_health_counts_late_responses_unless_told_otherwise(spark, inbox, deliver, folder, lateness, at_noon):
     deliver(SERIES_RESPONSES, response(1, {}), response(2, None, seconds=10 * HOUR))
     monitors.update_feed_health(inbox, folder, lateness)
     deliver(SERIES_RESPONSES, response(1, {}), response(3, {}, seconds=HOUR - 1))
     monitors.update_feed_health(inbox, folder, lateness)
     health = Table(spark, folder, monitors.FEED_HEALTH).read()
-    assert tuples(health, "hour_start", "responses") == [(NOON, responses_at_noon), (NOON + timedelta(hours=10), 1)]
+    assert tuples(health, "hour_start", "responses") == [(NOON, at_noon), (NOON + timedelta(hours=10), 1)]
 
 
 def test_a_late_failure_unites_two_bursts_across_midnight(spark, inbox, deliver, folder, failing_writes):

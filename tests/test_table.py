@@ -47,7 +47,8 @@ def test_a_snapshot_survives_later_writes(spark, table):
 
 @pytest.mark.parametrize("write", [Table.append, Table.replace, Table.replace_partitions])
 def test_a_failed_write_raises_and_changes_nothing(spark, table, write):
-    failing = spark.range(8).selectExpr("20250101 + id AS date_id", "if(id = 7, raise_error('disk full'), 1) AS stock_id")
+    fails_last = "if(id = 7, raise_error('disk full'), 1) AS stock_id"
+    failing = spark.range(8).selectExpr("20250101 + id AS date_id", fails_last)
     with pytest.raises(PySparkException, match="disk full"):
         write(table, failing)
     assert closes(table.read()) == [(20240101, 1), (20250101, 2)]

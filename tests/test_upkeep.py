@@ -38,12 +38,13 @@ def test_backfill_numbers_in_archive_order_and_runs_only_once(bars, stocked):
     assert tuples(archive.backfill(bars, stocked), "stock_price_id", "close_price") == [(91, 2), (92, 1)]
     assert archive.backfill(bars, stocked).isEmpty()
     assert stocked.facts.read().count() == 12
-    assert tuples(stocked.rejected_archive_bars.read(), "bar_id", "reason") == [(3, "no_company"), (4, "no_calendar_day")]
+    rejected = stocked.rejected_archive_bars.read()
+    assert tuples(rejected, "bar_id", "reason") == [(3, "no_company"), (4, "no_calendar_day")]
 
 
 def test_a_merge_leaves_the_measures_that_a_rebuild_would(spark, tmp_path, bars, stocked):
     changes = archive.merge_restatements(bars, stocked)
-    assert tuples(changes, "date_id", "action") == [(20241201, "inserted"), (20241202, "inserted"), (20241231, "updated")]
+    assert tuples(changes) == [(1, 20241201, "inserted"), (1, 20241202, "inserted"), (1, 20241231, "updated")]
     merged = tuples(stocked.facts.read())
     rebuilt = Table(spark, str(tmp_path), layouts.FACTS)
     maintenance.rebuild_measures(stocked.facts.read(), rebuilt)
