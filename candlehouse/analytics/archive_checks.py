@@ -5,8 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlehouse.functions.checks import value_findings
-from candlehouse.functions.dates import in_calendar
+from candlehouse.functions.checks import bar_findings
 from candlehouse.layouts import BAR_KEY, BAR_VALUES, Layout
 from candlehouse.operators.lookup import lookup
 from candlehouse.plans.archive import DELIVERY_ORDER
@@ -25,8 +24,7 @@ _FREQUENT_ITEMS_ERROR = 4
 
 def bar_quality(archive: DataFrame) -> DataFrame:
     """Per symbol, the number of distinct bars with each finding, and of those with none."""
-    is_trading_day = in_calendar("trade_date") & F.expr("weekday(trade_date) < 5")
-    findings = {"bad_date": ~is_trading_day, **value_findings()}
+    findings = bar_findings()
     bars = archive.withColumns(findings).select("bar_id", "symbol", *findings).distinct()
     return bars.groupBy("symbol").agg(
         F.count("*").alias("bars"),

@@ -5,12 +5,14 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from candlehouse.functions.dates import in_calendar
 from candlehouse.layouts import BAR_VALUES, LENGTH_LIMITS, PRICES
 
 
-def value_findings() -> dict[str, Column]:
-    """The ways in which a bar's values can be incomplete or impossible. A comparison with null finds nothing."""
+def bar_findings() -> dict[str, Column]:
+    """The ways in which a bar can be incomplete or impossible. A comparison with null finds nothing."""
     return {
+        "bad_date": ~in_calendar("trade_date") | _any_of(["weekday(trade_date) >= 5"]),
         "missing_value": _any_of(f"{value} IS NULL" for value in BAR_VALUES),
         "non_positive_price": _any_of(f"{price} <= 0" for price in PRICES),
         "broken_range": _any_of(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlehouse.functions.checks import first_broken, value_findings
+from candlehouse.functions.checks import first_broken, bar_findings
 from candlehouse.layouts import BAR_KEY, BAR_VALUES, Layout
 from candlehouse.operators.lookup import lookup
 from candlehouse.operators.ordering import number_rows
@@ -39,15 +39,13 @@ def anomalous_bars(archive: DataFrame, companies: DataFrame, folder: str, min_sc
     rule, or else that trait. Impossible bars rank first, then higher scores. What was learned is written to the
     table `normal_bars` in `folder`.
     """
-    bars = checkpoint(_described_bars(archive, companies))
-    normal = Table(archive.sparkSession, folder, NORMAL_BARS).replace(_learn_normal(bars))
+    bars = checkpoint(_described_bars(archive, companies).withColumn("broken_rule", first_broken(bar_findings())))
+    normal = Table(archive.sparkSession, folder, NORMAL_BARS).replace(_learn_normal(bars.where("broken_rule IS NULL")))
     distances = (
         F.expr(f"struct(abs({trait} - {trait}_centre) / {trait}_spread AS score, '{trait}' AS trait)")
         for trait in _TRAITS
     )
-    scored = bars.join(normal, "stock_id").withColumns(
-        {"worst": F.greatest(*distances), "broken_rule": first_broken(value_findings())}
-    )
+    scored = bars.join(normal, "stock_id", "left").withColumn("worst", F.greatest(*distances))
     suspects = scored.where(f"broken_rule IS NOT NULL OR worst.score >= {min_score}").selectExpr(
         "stock_id",
         *BAR_KEY,

@@ -1,17 +1,21 @@
 """Grouping stocks that are alike in volatility, liquidity and price level."""
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlehouse.functions.measures import range_pct
 from candlehouse.layouts import BAR_VALUES, Layout
-from candlehouse.runtime import checkpoint
+from candlehouse.runtime import checkpoint, together
 from candlehouse.sources.table import Table
 
 _FEATURES = ("mean_range_pct", "mean_log_volume", "mean_log_close")
 _MIN_DAYS = 20
+# Spark's default start can spend whole segments on single outliers; a random one rarely does.
+_STARTS = ("k-means||", "random")
 
 SEGMENT_CENTRES = Layout(
     "segment_centres", {"segment": "int", "stocks": "bigint", **dict.fromkeys(_FEATURES, "double")}, ("segment",)
@@ -36,7 +40,14 @@ def segment_stocks(facts: DataFrame, folder: str, segments: int = 5, seed: int =
 
 
 def _cluster(stocks: DataFrame, segments: int, seed: int) -> DataFrame:
+    """Of several attempts, take the one that leaves the fewest segments empty and then fits most tightly."""
     vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="unscaled").transform(stocks)
     scaled = StandardScaler(withMean=True, inputCol="unscaled", outputCol="features").fit(vectors).transform(vectors)
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.02, predictionCol="segment").fit(scaled)
-    return model.transform(scaled).select(*stocks.columns, "segment")
+
+    def fit(attempt: int, start: str) -> tuple[int, float, KMeansModel]:
+        model = KMeans(k=segments, initMode=start, seed=seed + attempt, maxIter=50, tol=0.02).fit(scaled)
+        return model.summary.clusterSizes.count(0), model.summary.trainingCost, model
+
+    attempts = together(stocks.sparkSession, *(partial(fit, *attempt) for attempt in enumerate(_STARTS)))
+    *_, best = min(attempts, key=lambda attempt: attempt[:2])
+    return best.transform(scaled).selectExpr(*stocks.columns, "prediction AS segment")

@@ -6,14 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SALT = 1_000_000
 # Any key beyond the heaviest thousand has under a thousandth of the rows, and is joined without salt.
-MOST_SALTED_KEYS = 1_000
+_MOST_SALTED_KEYS = 1_000
+# Pieces of a hot key are kept well below an average partition, so that it does no harm when several land together.
+_PIECES_PER_PARTITION = 16
 
 
-def lookup(
-    rows: DataFrame, dimension: DataFrame, key: Sequence[str], spread_by: str, rows_per_salt: int = ROWS_PER_SALT
-) -> DataFrame:
+def lookup(rows: DataFrame, dimension: DataFrame, key: Sequence[str], spread_by: str) -> DataFrame:
     """Left-join `rows` to `dimension` on the `key` columns.
 
     A dimension within the session's broadcast threshold is broadcast. A larger one is joined by shuffle, with the
@@ -21,7 +20,7 @@ def lookup(
     """
     if _fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), list(key), "left")
-    salts = _salts_per_key(rows, key, rows_per_salt)
+    salts = _salts_per_key(rows, key)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*key, "_salt"], "left").drop("_salt")
@@ -32,14 +31,15 @@ def _fits_broadcast(dimension: DataFrame) -> bool:
     return int(str(plan.stats().sizeInBytes())) <= plan.conf().autoBroadcastJoinThreshold()
 
 
-def _salts_per_key(rows: DataFrame, key: Sequence[str], rows_per_salt: int) -> Column:
+def _salts_per_key(rows: DataFrame, key: Sequence[str]) -> Column:
     """The number of tasks that should share each key. Keys go by their hash, as a collision only costs extra salt."""
     as_text = ", ".join(f"string({name})" for name in key)
     key_hash = f"xxhash64({as_text})"
-    heavy = rows.groupBy(F.expr(key_hash)).count().where(F.col("count") > rows_per_salt)
-    hottest = heavy.orderBy(F.desc("count")).take(MOST_SALTED_KEYS)
-    if not hottest:
+    heaviest = dict(rows.rollup(F.expr(key_hash)).count().orderBy(F.desc("count")).take(_MOST_SALTED_KEYS + 1))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    piece_rows = math.ceil(heaviest.pop(None, 0) / (partitions * _PIECES_PER_PARTITION))
+    salts = {f"{value}L": math.ceil(count / piece_rows) for value, count in heaviest.items() if count > piece_rows}
+    if not salts:
         return F.lit(1)
-    hashes = ", ".join(f"{value}L" for value, _ in hottest)
-    salts = ", ".join(f"{value}L, {math.ceil(count / rows_per_salt)}" for value, count in hottest)
-    return F.expr(f"if({key_hash} IN ({hashes}), map({salts})[{key_hash}], 1)")
+    entries = ", ".join(f"{value}, {count}" for value, count in salts.items())
+    return F.expr(f"if({key_hash} IN ({', '.join(salts)}), map({entries})[{key_hash}], 1)")

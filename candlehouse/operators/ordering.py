@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from candlehouse.runtime import checkpoint
 
-BLOCK_ROWS = 20_000
+BLOCK_ROWS = 1_000
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], into: str, start: int = 1) -> DataFrame:

@@ -6,7 +6,7 @@ is to run the refresh again; it needs nothing but what is on storage.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlehouse.plans.landing import land_staged_payloads
+from candlehouse.plans.landing import replace_landing, stage_bars
 from candlehouse.plans.payloads import stage_payloads
 from candlehouse.plans.profiles import stage_profiles
 from candlehouse.plans.publish import Steps, publish_steps
@@ -24,16 +24,16 @@ def refresh(
 
 
 def refresh_steps(feeds: Feeds, staging: Staging, warehouse: Warehouse) -> Steps:
-    """Run the refresh step by step, yielding 'profiles', 'payloads', 'landing', 'companies' and 'facts' in turn."""
+    """Run the refresh step by step: 'profiles', 'payloads', 'bars', 'landing', 'companies' and 'facts'."""
     create_stores(staging, warehouse)
-    profiles, payloads = together(
+    profiles, (payloads, bars) = together(
         staging.spark,
         lambda: stage_profiles(feeds.overview, feeds.listing, staging, copies=[warehouse.companies]),
-        lambda: stage_payloads(feeds.series, staging),
+        lambda: (stage_payloads(feeds.series, staging), stage_bars(staging)),
     )
-    yield "profiles", profiles
-    yield "payloads", payloads
-    land_staged_payloads(staging)
+    yield from [("profiles", profiles), ("payloads", payloads), ("bars", bars)]
+    companies = staging.companies.read()
+    replace_landing(staging.bars.read(), companies, staging.calendar.read(), staging.landing)
     landing = staging.landing.read()
     yield "landing", landing
-    yield from publish_steps(landing, staging.companies.read(), warehouse)
+    yield from publish_steps(landing, companies, warehouse)

@@ -26,9 +26,9 @@ _ODD_PRICES = [*_ODD_PRICE_TEXTS, 12.5, None]
 _ODD_VOLUMES = ["12.7", "1e3", " 9 ", "-1", "+5", "3000000000", "9223372036854775808", "1,000", 77, 12345678.5, True]
 
 
-def awkward_tables() -> dict[str, list[dict]]:
+def awkward_tables(seed: int = 11) -> dict[str, list[dict]]:
     """The rows of all nine tables, by table name."""
-    chance = random.Random(11)
+    chance = random.Random(seed)
     facts = _facts(chance)
     companies = _companies()
     return {

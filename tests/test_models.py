@@ -2,9 +2,10 @@
 
 import math
 import random
-from datetime import date, timedelta
+from datetime import date
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -155,12 +156,12 @@ def test_garch_recovers_simulated_parameters_despite_a_split(spark):
 
 def test_planted_faults_lead_the_review_queue_and_a_split_does_not(spark, tmp_path):
     chance, bars, close = random.Random(4), [], 100.0
-    for day in range(200):
+    for day, trade_date in enumerate(pd.bdate_range("2024-01-01", periods=200).date):
         opening = close / (2 if day == 100 else 1)
         close = opening * (1 + chance.gauss(0, 0.01))
         values = {"open_price": opening, "trade_volume": chance.randrange(800, 1200)}
         values.update(high_price=max(opening, close) * 1.004, low_price=min(opening, close) * 0.996)
-        bars.append({**archived_bar(day, date(2024, 1, 1) + timedelta(day), close), **values})
+        bars.append({**archived_bar(day, trade_date, close), **values})
     bars[20]["high_price"] = None
     bars[50].update({price: bars[50][price] * 10 for price in layouts.PRICES})
     bars.append({**bars[150], "bar_id": 999, "trade_volume": 50_000})

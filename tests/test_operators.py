@@ -70,7 +70,7 @@ def test_lookup_broadcasts_a_small_dimension(spark, skewed):
 def test_lookup_salts_hot_keys_when_the_dimension_is_too_large(spark, planned_as_large, skewed, key_type):
     rows = skewed.withColumn("key", F.col("key").cast(key_type))
     dimension = spark.range(40).selectExpr(f"{key_type}(id) AS key", "-id AS label")
-    joined = lookup(rows, dimension, ["key"], "id", rows_per_salt=15)
+    joined = lookup(rows, dimension, ["key"], "id")
     assert "Broadcast" not in physical_plan(joined)
     assert tuples(joined) == tuples(rows.join(dimension, "key", "left"))
     assert largest_task_share(joined) < 1 / 3

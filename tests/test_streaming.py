@@ -10,10 +10,22 @@ from pyspark.errors import StreamingQueryException
 from candlehouse import layouts
 from candlehouse.functions.dates import build_calendar
 from candlehouse.layouts import BAR_ARCHIVE, LISTING_RESPONSES, OVERVIEW_RESPONSES, SERIES_RESPONSES
+from candlehouse.queries.catalog import sql_text
+from candlehouse.queries.streams import incremental_refresh
 from candlehouse.sources.table import Table
 from candlehouse.streaming import boards, ingest, monitors, profiles
 from candlehouse.streaming.inbox import Inbox
-from tests.support import NOON, archived_bar, arrow_table, frame, response, series_body, tuples
+from tests.support import (
+    NOON,
+    archived_bar,
+    arrow_table,
+    assert_same_rows,
+    frame,
+    response,
+    run_sql,
+    series_body,
+    tuples,
+)
 
 HOUR = 3600
 
@@ -70,6 +82,13 @@ def test_facts_keep_the_measures_of_their_batch_despite_a_failure(
     assert tuples(staging.rejected_bars.read(), "date_text", "reason") == [("2009-01-01", "no_calendar_day")]
 
 
+def test_batch_boundaries_matter_only_where_a_bar_comes_late(spark, awkward_dir):
+    settled = run_sql(sql_text("incremental_refresh_settled_windows"), awkward_dir)
+    inserted = incremental_refresh(spark, awkward_dir).select(settled.column_names).toArrow()
+    assert 0 < settled.num_rows < inserted.num_rows
+    assert_same_rows(inserted.join(settled, list(layouts.FACT_KEY), join_type="left semi"), settled)
+
+
 def test_a_backlog_is_cut_into_batches_and_lost_progress_doubles_nothing(spark, inbox, deliver, tmp_path, staging):
     deliver(SERIES_RESPONSES, response(1, {"Note": 1}), response(2, ""))
     deliver(SERIES_RESPONSES, response(3, '{ "Note":1 }'), response(2, ""), response(4, {"Note": 2}))
