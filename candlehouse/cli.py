@@ -12,7 +12,7 @@ from candlehouse.plans import refresh as daily
 from candlehouse.queries.catalog import all_queries
 from candlehouse.runtime import build_session
 from candlehouse.sources.database import Database
-from candlehouse.sources.stores import Staging, Warehouse, create_stores
+from candlehouse.sources.stores import Staging, Warehouse, count_rejects, create_stores
 from candlehouse.sources.table import Table, read_table
 from candlehouse.streaming import boards, monitors, profiles
 from candlehouse.streaming.inbox import Inbox
@@ -59,18 +59,30 @@ def update(spark: SparkSession, live_table: str, feeds: str, warehouse: str, fee
 
 def backfill(spark: SparkSession, data: str, warehouse: str) -> None:
     """Insert the archived bars that the warehouse lacks, then recompute the measures."""
-    store = Warehouse(spark, warehouse)
-    added = archive.backfill(read_table(spark, data, layouts.BAR_ARCHIVE), store)
-    maintenance.rebuild_measures(store.facts.read(), store.facts)
+    added = archive.backfill(read_table(spark, data, layouts.BAR_ARCHIVE), _existing(spark, warehouse))
+    rebuild(spark, warehouse)
     print(f"{added.count()} facts inserted")
 
 
 def merge(spark: SparkSession, data: str, warehouse: str) -> None:
     """Upsert the latest archived version of each bar, so that corrections reach the warehouse."""
-    changes = archive.merge_restatements(read_table(spark, data, layouts.BAR_ARCHIVE), Warehouse(spark, warehouse))
+    changes = archive.merge_restatements(read_table(spark, data, layouts.BAR_ARCHIVE), _existing(spark, warehouse))
     print(f"{changes.count()} facts inserted or updated")
 
 
+def rebuild(spark: SparkSession, warehouse: str) -> None:
+    """Recompute all measures, which repairs the facts that late bars have made stale."""
+    facts = _existing(spark, warehouse).facts
+    maintenance.rebuild_measures(facts.read(), facts)
+
+
+def rejects(spark: SparkSession, staging: str, warehouse: str) -> None:
+    """Count the quarantined rows by table and reason."""
+    counts = count_rejects(Staging(spark, staging), _existing(spark, warehouse))
+    for quarantine, reason, rows in sorted(counts.collect()):
+        print(f"{quarantine}, {reason}: {rows}")
+
+
 def compact(spark: SparkSession, store: str, table: str) -> None:
     """Rewrite a table's many loads as one, and print the folders that are no longer needed."""
     target = Table(spark, store, _STORE_TABLES[table])
@@ -85,7 +97,8 @@ def import_table(spark: SparkSession, store: str, table: str, source: str | None
 
 def publish(spark: SparkSession, warehouse: str) -> None:
     """Insert the warehouse's new rows into the configured database, for dashboard tools to read."""
-    for table, rows in exchange.publish_star_schema(Warehouse(spark, warehouse), Database.from_settings(spark)).items():
+    inserted = exchange.publish_star_schema(_existing(spark, warehouse), Database.from_settings(spark))
+    for table, rows in inserted.items():
         print(f"{table}: {rows.count()} rows inserted")
 
 
@@ -109,13 +122,21 @@ def main(arguments: Sequence[str] | None = None) -> None:
         command(build_session(master, dict(settings)), **options)
 
 
+def _existing(spark: SparkSession, folder: str) -> Warehouse:
+    """Open a warehouse, so that a mistyped folder is an error and not an empty one."""
+    warehouse = Warehouse(spark, folder)
+    if not warehouse.calendar.exists():
+        raise FileNotFoundError(f"{folder} holds no warehouse; the refresh command creates one.")
+    return warehouse
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="candlehouse", description="A Spark warehouse for daily stock data.")
     parser.add_argument("--master", help="the Spark master; by default the one that spark-submit gives")
     parser.add_argument("--conf", action="append", default=[], type=_setting, help="a Spark setting, as KEY=VALUE")
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("queries", help="List the queries.").set_defaults(command=None)
-    for command in (refresh, follow, backfill, merge, compact, import_table, publish, query):
+    for command in (refresh, follow, update, backfill, merge, rebuild, rejects, compact, import_table, publish, query):
         summary = inspect.getdoc(command)
         subparser = commands.add_parser(command.__name__.replace("_", "-"), help=summary, description=summary)
         subparser.set_defaults(command=command)

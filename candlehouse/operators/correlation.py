@@ -17,6 +17,7 @@ from candlehouse.operators.histories import dense_matrix
 from candlehouse.operators.lookup import lookup
 
 BLOCK_STOCKS = 1_000
+_PERIOD_DAYS = 256
 # Where the variance on the shared days is this small a part of the sum of squares, one-pass sums lose digits.
 _ILL_CONDITIONED = 1e-4
 
@@ -73,14 +74,10 @@ def _rate_tile(stocks: pd.DataFrame, min_shared_days: int) -> Tile:
 
 def _pearson(left: np.ndarray, right: np.ndarray, min_shared_days: int) -> tuple[np.ndarray, np.ndarray]:
     """The correlation and the number of shared days of each row of `left` with each row of `right`."""
-    has_x, has_y = (np.isfinite(side).astype(float) for side in (left, right))
-    x, y = _centred(left), _centred(right)
-    shared = has_x @ has_y.T
-    sum_x, sum_y = x @ has_y.T, has_x @ y.T
-    squares_x, squares_y = x**2 @ has_y.T, has_x @ (y**2).T
+    shared, sum_x, sum_y, squares_x, squares_y, products = _sums_over_shared_days(_centred(left), _centred(right))
     with np.errstate(divide="ignore", invalid="ignore"):
         spread_x, spread_y = squares_x - sum_x**2 / shared, squares_y - sum_y**2 / shared
-        correlation = (x @ y.T - sum_x * sum_y / shared) / np.sqrt(spread_x * spread_y)
+        correlation = (products - sum_x * sum_y / shared) / np.sqrt(spread_x * spread_y)
 
     rated = shared >= min_shared_days
     doubtful = rated & ((spread_x <= _ILL_CONDITIONED * squares_x) | (spread_y <= _ILL_CONDITIONED * squares_y))
@@ -89,14 +86,35 @@ def _pearson(left: np.ndarray, right: np.ndarray, min_shared_days: int) -> tuple
     return np.where(rated, correlation.clip(-1, 1), np.nan), shared
 
 
+def _sums_over_shared_days(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each pair of rows, the sums of 1, x, y, x*x, y*y and x*y over the days on which both have a value.
+
+    Most stocks cover only a short part of all days, so each period multiplies just the stocks that trade in it.
+    """
+    sums = np.zeros((6, len(left), len(right)))
+    for start in range(0, left.shape[1], _PERIOD_DAYS):
+        rows, has_x, x = _trading_rows(left[:, start : start + _PERIOD_DAYS])
+        columns, has_y, y = _trading_rows(right[:, start : start + _PERIOD_DAYS])
+        factors = [(has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y)]
+        for total, (of_left, of_right) in zip(sums, factors, strict=True):
+            total[np.ix_(rows, columns)] += of_left @ of_right.T
+    return sums
+
+
+def _trading_rows(period: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows that have any value; for those, 1 or 0 for having one on each day, and the values with 0 for none."""
+    present = ~np.isnan(period)
+    rows = np.flatnonzero(present.any(axis=1))
+    return rows, present[rows].astype(float), np.where(present[rows], period[rows], 0)
+
+
 def _pearson_in_two_passes(stock: np.ndarray, others: np.ndarray) -> np.ndarray:
     """The slow and careful way, which centres each pair on its own shared days."""
     x, y = np.where(np.isnan(others), np.nan, stock), np.where(np.isnan(stock), np.nan, others)
     both_vary = (np.nanmin(x, axis=1) < np.nanmax(x, axis=1)) & (np.nanmin(y, axis=1) < np.nanmax(y, axis=1))
-    x, y = _centred(x), _centred(y)
+    x, y = np.nan_to_num(_centred(x)), np.nan_to_num(_centred(y))
     return (x * y).sum(axis=1) / np.where(both_vary, np.linalg.norm(x, axis=1) * np.linalg.norm(y, axis=1), np.nan)
 
 
 def _centred(values: np.ndarray) -> np.ndarray:
-    """Each row less its mean, with zeros for missing values."""
-    return np.nan_to_num(values - np.nanmean(values, axis=1, keepdims=True))
+    return values - np.nanmean(values, axis=1, keepdims=True)

@@ -12,7 +12,7 @@ from candlehouse.layouts import BAR_ARCHIVE, SERIES_RESPONSES, Layout
 from candlehouse.plans.series import outline_series
 from candlehouse.queries.scratch import Scratch
 from candlehouse.runtime import run_folder
-from candlehouse.sources.table import Table, read_table
+from candlehouse.sources.table import Table, read_table, read_tables
 from candlehouse.streaming import boards, ingest, monitors, profiles
 from candlehouse.streaming.inbox import Inbox, in_any_order, in_id_order, replay
 
@@ -87,5 +87,5 @@ def stream_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _shuffled_replay(spark: SparkSession, data_dir: str, folder: str, row_id: str, *tables: Layout) -> Iterator[Inbox]:
-    stored = [(layout, read_table(spark, data_dir, layout)) for layout in tables]
+    stored = list(zip(tables, read_tables(spark, data_dir, *tables), strict=True))
     return replay(spark, folder, stored, in_any_order(row_id, DELIVERIES))

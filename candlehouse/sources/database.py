@@ -4,11 +4,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from candlehouse.runtime import is_local
 
 SETTING_PREFIX = "spark.candlehouse.jdbc."
+_REPLACE_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -50,19 +51,31 @@ class Database:
 
     def read(self, spark: SparkSession, table: str, split_by: str) -> DataFrame:
         """Read `table` in parallel ranges of the integer column `split_by`; each row falls in exactly one."""
+        lowest, highest = self._ask(spark, f'SELECT min("{split_by}") AS low, max("{split_by}") AS high FROM {table}')
         reader = spark.read.format("jdbc").options(**self._options(), fetchsize=self.rows_per_round_trip)
-        bounds_query = f'(SELECT min("{split_by}") AS lowest, max("{split_by}") AS highest FROM {table}) bounds'
-        lowest, highest = reader.load(dbtable=bounds_query).first()
         return reader.load(dbtable=table, partitionColumn=split_by, lowerBound=lowest or 0, upperBound=highest or 0)
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Replace the rows of `table`. An existing table is emptied, not dropped, so its constraints stay."""
-        self._write(table, rows, "overwrite")
+        """Replace the rows of `table`. An existing table is emptied, not dropped, so its constraints stay.
+
+        An executor that is lost just after its commit has its rows written twice. The count shows that, and the
+        table is then replaced again.
+        """
+        expected = rows.count()
+        for _ in range(_REPLACE_ATTEMPTS):
+            self._write(table, rows, "overwrite")
+            (written,) = self._ask(rows.sparkSession, f"SELECT count(*) AS written FROM {table}")
+            if written == expected:
+                return
+        raise RuntimeError(f"{table} holds {written} rows instead of {expected}.")
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Add `rows` to `table`, creating it if need be."""
+        """Add `rows` to `table`, creating it if need be. Only a unique key there rules out doubles from retries."""
         self._write(table, rows, "append")
 
+    def _ask(self, spark: SparkSession, aggregate: str) -> Row:
+        return spark.read.format("jdbc").options(**self._options()).load(dbtable=f"({aggregate}) answer").first()
+
     def _write(self, table: str, rows: DataFrame, mode: str) -> None:
         writer = rows.write.format("jdbc").options(**self._options(), batchsize=self.rows_per_round_trip)
         writer.save(mode=mode, dbtable=table, truncate=True)

@@ -1,8 +1,8 @@
 """The two stores of the pipeline, each a folder of tables."""
 
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from candlehouse import layouts
 from candlehouse.functions.dates import build_calendar
@@ -40,6 +40,20 @@ class Warehouse:
         self.rejected_archive_bars = Table(spark, root, layouts.REJECTED_ARCHIVE_BARS)
 
 
+def count_rejects(staging: Staging, warehouse: Warehouse) -> DataFrame:
+    """The number of quarantined rows in both stores, by quarantine table and reason."""
+    quarantines = (
+        staging.rejected_responses,
+        staging.rejected_payloads,
+        staging.rejected_bars,
+        warehouse.rejected_companies,
+        warehouse.rejected_landing,
+        warehouse.rejected_archive_bars,
+    )
+    reasons = (table.read().selectExpr(f"'{table.layout.name}' AS quarantine", "reason") for table in quarantines)
+    return reduce(lambda left, right: left.unionByName(right), reasons).groupBy("quarantine", "reason").count()
+
+
 def create_stores(staging: Staging, warehouse: Warehouse) -> None:
     """Create whichever of the two calendars and the five main tables do not exist yet."""
     calendar = build_calendar(staging.spark)

@@ -5,6 +5,7 @@ every write goes to a numbered subfolder of its own, which counts once Spark has
 
     fact_stock_prices_daily/load=00000001-replace/year=2024/...
     fact_stock_prices_daily/load=00000002-append/year=2025/...
+    fact_stock_prices_daily/load=00000003-patch/year=2024/...     replaces only the year 2024
 
 Files are never changed or deleted, so a DataFrame from `read` stays a stable snapshot while the table moves on.
 A table takes one writer at a time.
@@ -36,7 +37,10 @@ class Table:
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """Return the current rows, or only those in the given partitions."""
-        folders = self._folders_by_partition()
+        loads = self._current_loads()
+        if partitions is None and not any(load.endswith(_PATCH) for load in loads):
+            return self._scan(loads)
+        folders = self._folders_by_partition(loads)
         wanted = folders if partitions is None else map(str, partitions)
         return self._scan([folder for partition in wanted for folder in folders.get(partition, [])])
 
@@ -99,10 +103,9 @@ class Table:
         self.replace(self.read().repartitionByRange(*partition, *self.layout.key))
 
     def stale_folders(self) -> list[str]:
-        """List superseded and unfinished loads. A retention job may remove them while no job is running."""
-        in_use = {folder.split("/")[0] for folders in self._folders_by_partition().values() for folder in folders}
-        in_use.update(self._current_loads()[:1])
-        return [f"{self.path}/{load}" for load in self._all_loads() if load not in in_use]
+        """List unfinished loads and those before the last replacement. They may be removed while no job runs."""
+        current = set(self._current_loads())
+        return [f"{self.path}/{load}" for load in self._all_loads() if load not in current]
 
     def _all_loads(self) -> list[str]:
         return [name for name in self._folder.entries() if name.startswith("load=")]
@@ -117,11 +120,10 @@ class Table:
                     break
         return loads
 
-    def _folders_by_partition(self) -> dict[str, list[str]]:
-        if self.layout.partitioning is None:
-            return {"": self._current_loads()}
+    def _folders_by_partition(self, loads: list[str]) -> dict[str, list[str]]:
+        """The folders that make up each partition. A patch hides what earlier loads have of its partitions."""
         folders: dict[str, list[str]] = {}
-        for load in self._current_loads():
+        for load in loads:
             for entry in self._folder.entries(load):
                 partition = entry.partition("=")[2]
                 earlier = [] if load.endswith(_PATCH) else folders.get(partition, [])

@@ -9,13 +9,7 @@ from candlehouse.runtime import build_session
 from candlehouse.sources.stores import Staging, Warehouse
 from candlehouse.sources.table import Table
 from tests.awkward_tables import awkward_tables
-from tests.support import session_settings, write_tables
-
-# Small tables are planned like large ones: nothing is broadcast by size and shuffles keep all their partitions.
-LARGE_TABLE_PLANNING = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+from tests.support import LARGE_TABLE_PLANNING, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -29,7 +23,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[*]", settings)
     yield session
     session.stop()
 

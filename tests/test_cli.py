@@ -8,6 +8,8 @@ from candlehouse import layouts
 from candlehouse.cli import main
 from candlehouse.queries.catalog import all_queries
 from candlehouse.sources.feeds import capture_feed
+from candlehouse.sources.table import read_table
+from candlehouse.streaming.monitors import FAILURE_BURSTS
 from tests.support import archived_bar, frame, response, series_body, tuples, write_tables
 
 
@@ -22,16 +24,20 @@ def test_a_warehouse_is_built_kept_current_and_queried(spark, tmp_path, staging,
     capture("series", response(1, series_body("AAA", {"2025-04-02": 110})))
     main(["refresh", feeds, staging.root, warehouse.root])
     capture("series", response(2, series_body("AAA", {"2025-04-03": 120})))
+    capture("series", response(3, None, status=None))
     main(["follow", feeds, staging.root, warehouse.root])
     bars = [archived_bar(1, date(2025, 4, 1), 100), archived_bar(2, date(2025, 4, 3), 150)]
     archive = write_tables(tmp_path, {layouts.BAR_ARCHIVE.name: bars})
     main(["backfill", archive, warehouse.root])
     main(["merge", archive, warehouse.root])
+    main(["update", "failure_bursts", feeds, warehouse.root])
+    main(["rejects", staging.root, warehouse.root])
     main(["compact", warehouse.root, layouts.FACTS.name])
     main(["query", "stock_performance", warehouse.root, "--output", report])
 
     assert tuples(spark.read.parquet(report), "symbol", "trading_days", "total_return_pct") == [("AAA", 3, 50)]
-    assert "facts: 1 rows written" in capsys.readouterr().out
+    assert tuples(read_table(spark, warehouse.root, FAILURE_BURSTS), "feed", "failures") == [("series", 1)]
+    assert {"facts: 1 rows written", "rejected_payloads, not_json: 1"} < set(capsys.readouterr().out.splitlines())
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -43,3 +49,8 @@ def test_every_query_is_listed_with_its_purpose(capsys):
 def test_an_unknown_query_is_refused():
     with pytest.raises(SystemExit):
         main(["query", "no_such_query", "somewhere"])
+
+
+def test_a_mistyped_warehouse_is_refused(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no warehouse"):
+        main(["rebuild", str(tmp_path / "typo")])

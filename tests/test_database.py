@@ -29,6 +29,19 @@ def test_replacing_rows_keeps_the_table_definition(spark, database):
         database.replace("numbers", spark.range(13, 14))
 
 
+def test_a_replacement_is_repeated_if_a_retried_task_doubled_rows(spark, database, monkeypatch):
+    write, doubled = Database._write, [spark.range(2)]
+
+    def write_with_one_retry(self, table, rows, mode):
+        write(self, table, rows, mode)
+        if doubled:
+            write(self, table, doubled.pop(), "append")
+
+    monkeypatch.setattr(Database, "_write", write_with_one_retry)
+    database.replace("numbers", spark.range(3))
+    assert tuples(database.read(spark, "numbers", "id")) == [(0,), (1,), (2,)]
+
+
 def test_parallel_ranges_return_each_row_once(spark, database):
     rows = spark.range(-50, 50).selectExpr(f"nullif(id, 7) * {2**56} AS id")
     database.replace("numbers", rows)

@@ -29,6 +29,6 @@ def test_an_error_surfaces_only_after_the_other_actions_have_ended(spark):
 
 
 def test_only_a_scan_with_too_few_splits_is_spread(spark):
-    wide = spark.range(100, numPartitions=50)
+    wide = spark.range(100, numPartitions=2 * spark.sparkContext.defaultParallelism)
     assert spread(wide) is wide
     assert spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
