@@ -13,7 +13,7 @@ from candlehouse.queries.catalog import all_queries
 from candlehouse.runtime import build_session
 from candlehouse.sources.database import Database
 from candlehouse.sources.stores import Staging, Warehouse, count_rejects, create_stores
-from candlehouse.sources.table import Table, read_table
+from candlehouse.sources.table import Table, read_table, stale_folders
 from candlehouse.streaming import boards, monitors, profiles
 from candlehouse.streaming.inbox import Inbox
 from candlehouse.streaming.ingest import load_arrivals
@@ -84,10 +84,17 @@ def rejects(spark: SparkSession, staging: str, warehouse: str) -> None:
 
 
 def compact(spark: SparkSession, store: str, table: str) -> None:
-    """Rewrite a table's many loads as one, and print the folders that are no longer needed."""
+    """Rewrite a table's many loads as one."""
     target = Table(spark, store, _STORE_TABLES[table])
+    if not target.exists():
+        raise FileNotFoundError(f"{store} holds no table {table}")
     target.compact()
-    print(*target.stale_folders(), sep="\n")
+
+
+def stale(spark: SparkSession, store: str) -> None:
+    """Print the folders of superseded and unfinished loads. They may be removed while no job is running."""
+    for folder in stale_folders(spark, store):
+        print(folder)
 
 
 def import_table(spark: SparkSession, store: str, table: str, source: str | None = None) -> None:
@@ -111,6 +118,9 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None)
         result.show(truncate=False)
 
 
+_COMMANDS = (refresh, follow, update, backfill, merge, rebuild, rejects, compact, stale, import_table, publish, query)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = vars(_parser().parse_args(arguments))
@@ -136,7 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--conf", action="append", default=[], type=_setting, help="a Spark setting, as KEY=VALUE")
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("queries", help="List the queries.").set_defaults(command=None)
-    for command in (refresh, follow, update, backfill, merge, rebuild, rejects, compact, import_table, publish, query):
+    for command in _COMMANDS:
         summary = inspect.getdoc(command)
         subparser = commands.add_parser(command.__name__.replace("_", "-"), help=summary, description=summary)
         subparser.set_defaults(command=command)

@@ -53,12 +53,13 @@ def backfill(archive: DataFrame, warehouse: Warehouse) -> DataFrame:
     companies, calendar, facts = warehouse.companies.read(), warehouse.calendar.read(), warehouse.facts
 
     def insert() -> DataFrame:
-        keyed = with_warehouse_keys(first_copies(archive), companies, calendar, "bar_id").dropna(subset=FACT_KEY)
+        keyed = with_warehouse_keys(first_copies(archive), companies, calendar).dropna(subset=FACT_KEY)
         first_id = facts.last_issued("stock_price_id") + 1
         return facts.append(number_rows(facts.missing(keyed), ["bar_id"], "stock_price_id", start=first_id))
 
     def quarantine() -> None:
-        judged = with_warehouse_keys(archive, companies, calendar, "bar_id").withColumn("reason", unloadable_reason())
+        keyed = with_warehouse_keys(archive, companies, calendar, copy_id="bar_id")
+        judged = keyed.withColumn("reason", unloadable_reason())
         warehouse.rejected_archive_bars.insert_missing(judged.where("reason IS NOT NULL"))
 
     added, _ = together(warehouse.spark, insert, quarantine)
@@ -71,7 +72,7 @@ def merge_restatements(archive: DataFrame, warehouse: Warehouse) -> DataFrame:
     The measures of the changed facts, and of those whose window reaches one, are renewed in the same write.
     """
     latest = last_per_key(archive.dropna(subset=BAR_KEY), BAR_KEY, DELIVERY_ORDER)
-    keyed = with_warehouse_keys(latest, warehouse.companies.read(), warehouse.calendar.read(), "bar_id")
+    keyed = with_warehouse_keys(latest, warehouse.companies.read(), warehouse.calendar.read())
     incoming = keyed.dropna(subset=FACT_KEY).select(*FACT_KEY, *BAR_VALUES)
     merged = merge_rows(warehouse.facts.read(), incoming, FACT_KEY, BAR_VALUES)
 

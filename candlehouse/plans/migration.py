@@ -23,7 +23,7 @@ def enrich_all_copies(payloads: DataFrame, companies: DataFrame, calendar: DataF
     has no bound, so its windows are computed in blocks.
     """
     entries = checkpoint(flatten_series(spread(payloads)))
-    keyed = with_warehouse_keys(entries, companies, calendar, spread_by="payload_id").drop("symbol")
+    keyed = with_warehouse_keys(entries, companies, calendar, copy_id="payload_id").drop("symbol")
     numbered = number_rows(keyed, ["stock_id", "date_text", "payload_id"], "stock_price_id")
     return over_long_sequences(numbered, ["stock_id"], "stock_price_id", MOVING_AVERAGE_ROWS - 1, with_measures)
 

@@ -159,6 +159,12 @@ def conform(rows: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
+def stale_folders(spark: SparkSession, root: str) -> list[str]:
+    """List the folders that no table in `root` needs any longer, for a retention job to remove."""
+    tables = (Table(spark, root, Layout(name, columns={})) for name in Folder(spark, root).entries())
+    return [folder for table in tables for folder in table.stale_folders()]
+
+
 def read_table(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
     """Read a table with its declared schema, from a plain `<name>.parquet` export or from a store in `folder`."""
     export = f"{layout.name}.parquet"

@@ -7,7 +7,7 @@ from candlehouse.operators.changes import mark_new
 from candlehouse.operators.dedupe import first_per_key
 from candlehouse.plans.landing import enrich_bars, unloadable_reason, unparsed_payloads, winning_bars
 from candlehouse.plans.payloads import stage_payloads
-from candlehouse.plans.publish import insert_facts
+from candlehouse.plans.publish import calendar_days_in, insert_facts
 from candlehouse.runtime import checkpoint, together
 from candlehouse.sources.stores import Staging, Warehouse
 from candlehouse.streaming.inbox import Inbox, drain
@@ -31,22 +31,22 @@ def load_arrivals(inbox: Inbox, staging: Staging, warehouse: Warehouse, progress
 
 
 def load_staged_payloads(staging: Staging, warehouse: Warehouse) -> None:
-    """Insert the missing facts of just those symbols whose payloads are new since the last call.
+    """Insert as facts the bars that payloads have brought since the last call.
 
-    The table of staged bars supplies their earlier history. It also records the progress, and is therefore written
-    last: a failure before that repeats the work and doubles nothing.
+    The table of staged bars supplies the earlier history of their symbols. It also records the progress, and is
+    therefore written last: a failure before that repeats the work and doubles nothing.
     """
     offered, unusable = winning_bars(unparsed_payloads(staging))
     known = staging.bars.read().join(offered.select("symbol").distinct(), "symbol", "left_semi")
     # One shuffle by symbol serves both the merge, where a known bar beats an offered one, and the windows.
     histories = first_per_key(mark_new(known, offered).repartition("symbol"), BAR_KEY, ["is_new"])
     enriched = enrich_bars(histories, warehouse.companies.read(), warehouse.calendar.read())
-    bars = checkpoint(enriched.withColumn("reason", unloadable_reason()))
-    loadable = bars.where("reason IS NULL")
-    rejected = unusable.unionByName(bars.where("is_new AND reason IS NOT NULL").select(unusable.columns))
+    fresh = checkpoint(enriched.where("is_new").withColumn("reason", unloadable_reason()))
+    loadable = fresh.where("reason IS NULL")
+    rejected = unusable.unionByName(fresh.where("reason IS NOT NULL").select(unusable.columns))
     together(
         staging.spark,
-        lambda: insert_facts(loadable, warehouse, years=warehouse.facts.partitions_of(loadable)),
+        lambda: insert_facts(loadable, warehouse.facts, calendar_days_in(loadable)),
         lambda: staging.rejected_bars.insert_missing(rejected),
     )
-    staging.bars.append(bars.where("is_new"))
+    staging.bars.append(fresh)

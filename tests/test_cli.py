@@ -33,11 +33,15 @@ def test_a_warehouse_is_built_kept_current_and_queried(spark, tmp_path, staging,
     main(["update", "failure_bursts", feeds, warehouse.root])
     main(["rejects", staging.root, warehouse.root])
     main(["compact", warehouse.root, layouts.FACTS.name])
+    main(["stale", warehouse.root])
     main(["query", "stock_performance", warehouse.root, "--output", report])
 
     assert tuples(spark.read.parquet(report), "symbol", "trading_days", "total_return_pct") == [("AAA", 3, 50)]
     assert tuples(read_table(spark, warehouse.root, FAILURE_BURSTS), "feed", "failures") == [("series", 1)]
-    assert {"facts: 1 rows written", "rejected_payloads, not_json: 1"} < set(capsys.readouterr().out.splitlines())
+    printed = capsys.readouterr().out.splitlines()
+    assert "facts: 1 rows written" in printed
+    assert "rejected_payloads, not_json: 1" in printed
+    assert f"{warehouse.facts.path}/load=00000002-append" in printed
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
