@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlehouse.functions.checks import first_broken, bar_findings
+from candlehouse.functions.checks import bar_findings, first_broken
 from candlehouse.layouts import BAR_KEY, BAR_VALUES, Layout
 from candlehouse.operators.lookup import lookup
 from candlehouse.operators.ordering import number_rows

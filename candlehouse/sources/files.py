@@ -12,13 +12,13 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._locate("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def has(self, name: str) -> bool:
-        """Tell whether a file or folder exists."""
+    def exists(self, name: str = "") -> bool:
+        """Tell whether a file or subfolder, or this folder itself, exists."""
         return self._files.exists(self._locate(name))
 
     def entries(self, name: str = "") -> list[str]:
         """List a subfolder, or this folder, in name order and without Spark's hidden files. A missing one is empty."""
-        if not self.has(name):
+        if not self.exists(name):
             return []
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._locate(name)))
         return sorted(found for found in names if not found.startswith(("_", ".")))

@@ -114,7 +114,7 @@ class Table:
         """The finished loads from the last replacement on, oldest first."""
         loads = []
         for load in reversed(self._all_loads()):
-            if self._folder.has(f"{load}/_SUCCESS"):
+            if self._folder.exists(f"{load}/_SUCCESS"):
                 loads.insert(0, load)
                 if load.endswith(_REPLACE):
                     break
@@ -138,6 +138,8 @@ class Table:
         return rows.drop("load", self.layout.partitioning.name) if self.layout.partitioning else rows.drop("load")
 
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
+        if absent := set(self.layout.key) - set(rows.columns):
+            raise ValueError(f"Rows for {self.layout.name} lack the key columns {sorted(absent)}.")
         numbers = (int(load.removeprefix("load=").split("-")[0]) for load in self._all_loads())
         load = f"load={max(numbers, default=0) + 1:08d}-{kind}"
         rows = conform(rows, self.layout)
@@ -168,7 +170,7 @@ def stale_folders(spark: SparkSession, root: str) -> list[str]:
 def read_table(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
     """Read a table with its declared schema, from a plain `<name>.parquet` export or from a store in `folder`."""
     export = f"{layout.name}.parquet"
-    if Folder(spark, folder).has(export):
+    if Folder(spark, folder).exists(export):
         return spark.read.schema(layout.schema).parquet(f"{folder}/{export}")
     table = Table(spark, folder, layout)
     if not table.exists():

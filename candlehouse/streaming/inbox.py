@@ -55,7 +55,7 @@ def replay(
     for number in sorted(numbers or {0}):
         for layout, _ in tables:
             arrival = f"{layout.name}/delivery={number}"
-            if files.has(f"held/{arrival}"):
+            if files.exists(f"held/{arrival}"):
                 files.move(f"held/{arrival}", f"inbox/{arrival}")
         yield Inbox(spark, f"{folder}/inbox")
 

@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.log.level": "OFF",
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.warehouse.dir": str(scratch / "catalog"),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

@@ -56,6 +56,11 @@ def test_a_failed_write_raises_and_changes_nothing(spark, table, write):
     assert table.read().count() == 3
 
 
+def test_rows_without_the_key_columns_are_refused(table):
+    with pytest.raises(ValueError, match="date_id"):
+        table.append(table.read().drop("date_id"))
+
+
 def test_files_of_an_unfinished_load_are_never_read(spark, table):
     unfinished = f"{table.path}/load=00000002-replace"
     facts(spark, (9, 9, 20250909, 9.0)).write.parquet(f"{unfinished}/year=2025")

@@ -5,10 +5,11 @@ from datetime import date
 import pytest
 
 from candlehouse import layouts
+from candlehouse.analytics import performance, risk, trends
 from candlehouse.functions.dates import build_calendar
 from candlehouse.plans import archive, maintenance, publish
 from candlehouse.sources.table import Table
-from tests.support import NOON, archived_bar, frame, history, tuples
+from tests.support import NOON, archived_bar, frame, history, physical_plan, tuples
 
 
 @pytest.fixture
@@ -83,3 +84,13 @@ def test_a_company_whose_symbol_is_taken_is_quarantined_once(spark, stocked):
 def test_the_export_takes_precision_and_scale(spark, tmp_path):
     exported = maintenance.export_decimals(frame(spark, layouts.FACTS, history(1, [1.25, 100])), str(tmp_path), 3, 1)
     assert [str(close) for _, close in tuples(exported, "date_id", "close_price")] == ["1.3", "None"]
+
+
+def test_reports_on_the_bucketed_export_need_no_shuffle(tmp_path, stocked):
+    facts, path = stocked.facts.read(), str(tmp_path / "by_stock")
+    bucketed = maintenance.export_by_stock(facts, "facts_by_stock", path, buckets=3)
+    for report in (risk.max_drawdown, risk.rolling_volatility, trends.weekly_candles, performance.trailing_returns):
+        assert "Exchange" not in physical_plan(report(bucketed))
+        assert tuples(report(bucketed)) == tuples(report(facts))
+    with pytest.raises(FileExistsError):
+        maintenance.export_by_stock(facts, "another_name", path, buckets=3)
