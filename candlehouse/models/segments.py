@@ -3,7 +3,8 @@
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import StandardScaler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,7 +42,8 @@ def segment_stocks(facts: DataFrame, folder: str, segments: int = 5, seed: int =
 
 def _cluster(stocks: DataFrame, segments: int, seed: int) -> DataFrame:
     """Of several attempts, take the one that leaves the fewest segments empty and then fits most tightly."""
-    vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="unscaled").transform(stocks)
+    # Without rounding, scaling would blow up the last-digit noise of a constant feature into a real one.
+    vectors = stocks.withColumn("unscaled", array_to_vector(F.array(*(F.round(name, 9) for name in _FEATURES))))
     scaled = StandardScaler(withMean=True, inputCol="unscaled", outputCol="features").fit(vectors).transform(vectors)
 
     def fit(attempt: int, start: str) -> tuple[int, float, KMeansModel]:

@@ -1,4 +1,5 @@
 -- The measured bars inside the calendar once all captured responses are staged after the stored payloads.
+-- It assumes that a stored hash describes its stored body, so that skipping a repeated response loses no bar.
 WITH bars AS (
     SELECT * EXCLUDE (is_staged, id, date_text), symbol AS series, trade_date AS step
     FROM {{series_entries}}

@@ -1,6 +1,7 @@
 """Watching the feeds for failures as their responses arrive."""
 
-import pandas as pd
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
@@ -61,7 +62,8 @@ def update_feed_health(inbox: Inbox, folder: str, lateness: str | None = None) -
     )
     if lateness:
         classified = classified.withWatermark("hour", lateness)
-    hours = classified.dropDuplicates(["response_id", "hour"]).groupBy("hour").agg(
+    distinct = classified.dropDuplicates(["response_id", "hour"])
+    hours = distinct.groupBy("hour").agg(
         F.count("*").alias("responses"),
         *(F.count_if(F.col("body_class") == name).alias(name) for name in _BODY_CLASSES),
         F.count_if("bad_status").alias("bad_status"),
@@ -81,7 +83,7 @@ def update_failure_bursts(inbox: Inbox, folder: str) -> None:
     def handle(batch: DataFrame) -> None:
         stored = bursts.read()
         stretches = _affected_stretches(batch, stored)
-        days = {day for _, since, until in stretches for day in pd.date_range(since.date(), until.date()).date}
+        days = {day for _, since, until in stretches for day in _days_from_to(since.date(), until.date())}
         failures = ledger.read(days).unionByName(batch).where(_within(stretches, "fetched_at"))
         unaffected = stored.where(~_within(stretches, "started_at"))
         together(
@@ -123,6 +125,10 @@ def _affected_stretches(failures: DataFrame, bursts: DataFrame) -> list[Row]:
     return reached.agg(F.expr("min(least(since, started_at))"), F.expr("max(greatest(until, ended_at))")).collect()
 
 
+def _days_from_to(first: date, last: date) -> list[date]:
+    return [first + timedelta(days) for days in range((last - first).days + 1)]
+
+
 def _within(stretches: list[Row], moment: str) -> Column:
     """Whether a row's timestamp column `moment` lies in the stretch of its feed."""
     conditions = (

@@ -6,11 +6,13 @@ import pytest
 
 from candlehouse import layouts
 from candlehouse.cli import main
+from candlehouse.functions.dates import build_calendar
 from candlehouse.queries.catalog import all_queries
+from candlehouse.sources.database import SETTING_PREFIX
 from candlehouse.sources.feeds import capture_feed
 from candlehouse.sources.table import read_table
 from candlehouse.streaming.monitors import FAILURE_BURSTS
-from tests.support import archived_bar, frame, response, series_body, tuples, write_tables
+from tests.support import archived_bar, frame, history, response, series_body, session_settings, tuples, write_tables
 
 
 def test_a_warehouse_is_built_kept_current_and_queried(spark, tmp_path, staging, warehouse, capsys):
@@ -44,6 +46,16 @@ def test_a_warehouse_is_built_kept_current_and_queried(spark, tmp_path, staging,
     assert f"{warehouse.facts.path}/load=00000002-append" in printed
 
 
+def test_a_warehouse_goes_out_to_a_database_and_comes_back(spark, tmp_path, warehouse):
+    warehouse.calendar.create(build_calendar(spark))
+    warehouse.facts.create(frame(spark, layouts.FACTS, history(1, [1.5, None])))
+    copy = str(tmp_path / "copy")
+    with session_settings(spark, {f"{SETTING_PREFIX}url": "jdbc:derby:memory:dashboards;create=true"}):
+        main(["publish", warehouse.root])
+        main(["import-table", copy, layouts.FACTS.name])
+    assert tuples(read_table(spark, copy, layouts.FACTS)) == tuples(warehouse.facts.read())
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["queries"])
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())

@@ -89,6 +89,16 @@ def test_segments_are_compact_and_their_centres_are_written(spark, sample_facts,
     assert tuples(written, "segment", "stocks") == list(stocks.groupby("segment").size().items())
 
 
+def test_constant_features_do_not_disturb_the_segments(spark, tmp_path):
+    stocks = [history(stock_id, [10.0 ** (stock_id % 5)] * (20 + stock_id)) for stock_id in range(30)]
+    close = F.col("close_price")
+    values = {"open_price": close, "high_price": close * 1.1, "low_price": close, "trade_volume": F.lit(777)}
+    facts = frame(spark, layouts.FACTS, [fact for stock in stocks for fact in stock]).withColumns(values)
+    segmented = segments.segment_stocks(facts, str(tmp_path))
+    pairs = tuples(segmented.selectExpr("segment", "stock_id % 5").distinct())
+    assert [segment for segment, _ in pairs] == [0, 1, 2, 3, 4]
+
+
 def test_sectors_are_learned_from_whole_descriptions(spark, tmp_path):
     # Made-up companies, whose only telling word comes after a long run of filler.
     trades = {"FOOD": "bread", "ENERGY": "pétrole", "TECH": "chips"}
