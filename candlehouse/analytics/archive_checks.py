@@ -9,6 +9,7 @@ from candlehouse.functions.checks import bar_findings
 from candlehouse.layouts import BAR_KEY, BAR_VALUES, Layout
 from candlehouse.operators.lookup import lookup
 from candlehouse.plans.archive import DELIVERY_ORDER
+from candlehouse.runtime import checkpoint, materialise
 
 COVERAGE_SUMMARIES = Layout(
     "monthly_coverage",
@@ -38,12 +39,11 @@ def restated_bars(archive: DataFrame) -> DataFrame:
     bars = archive.dropna(subset=BAR_KEY)
     # Restatements are rare, so one cheap aggregate finds them before any copies are put in order.
     varies = " OR ".join(f"min({name}) < max({name}) OR count({name}) NOT IN (0, count(*))" for name in BAR_VALUES)
-    restated = bars.groupBy(*BAR_KEY).agg(F.expr(varies).alias("varies")).where("varies")
+    restated = materialise(bars.groupBy(*BAR_KEY).agg(F.expr(varies).alias("varies")).where("varies"))
     copies = lookup(bars, restated, BAR_KEY, "bar_id").where("varies").distinct()
     delivery = F.struct(*DELIVERY_ORDER)
-    versions = copies.groupBy(*BAR_KEY, *BAR_VALUES).agg(
-        F.count("*").alias("copies"), F.min(delivery).alias("first_delivery"), F.max(delivery).alias("last_delivery")
-    )
+    extent = [F.min(delivery).alias("first_delivery"), F.max(delivery).alias("last_delivery")]
+    versions = checkpoint(copies.groupBy(*BAR_KEY, *BAR_VALUES).agg(F.count("*").alias("copies"), *extent))
     summaries = versions.groupBy(*BAR_KEY).agg(
         F.sum("copies").alias("copies"),
         F.count("*").alias("versions"),

@@ -6,6 +6,7 @@ A job stops after each delivery and is started afresh for the next, from nothing
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlehouse import layouts
 from candlehouse.layouts import BAR_ARCHIVE, SERIES_RESPONSES, Layout
@@ -24,23 +25,22 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     scratch = Scratch(spark, data_dir, "incremental-refresh")
     staging, warehouse = scratch.staging, scratch.warehouse
     scratch.copy_in(staging.payloads, warehouse.calendar, warehouse.companies, warehouse.facts)
-    stored = warehouse.facts.read()
+    highest_stored = warehouse.facts.highest("stock_price_id")
     responses = read_table(spark, data_dir, SERIES_RESPONSES)
     delivery = in_id_order(responses, "response_id", deliveries=2)
     for inbox in replay(spark, scratch.folder, [(SERIES_RESPONSES, responses)], delivery):
         ingest.load_arrivals(inbox, staging, warehouse, f"{scratch.folder}/progress")
-    inserted = warehouse.facts.read().join(stored, list(layouts.FACT_KEY), "left_anti")
-    return inserted.drop("stock_price_id")
+    return warehouse.facts.read().where(F.col("stock_price_id") > highest_stored).drop("stock_price_id")
 
 
 def stream_stage_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage series payloads as they arrive, never the same content twice, and describe the newly staged ones."""
     scratch = Scratch(spark, data_dir, "stream-staging")
     scratch.copy_in(scratch.staging.payloads)
-    stored = scratch.staging.payloads.read()
+    highest_stored = scratch.staging.payloads.highest("id")
     for inbox in _shuffled_replay(spark, data_dir, scratch.folder, "response_id", SERIES_RESPONSES):
         ingest.stage_arrivals(inbox, scratch.staging, f"{scratch.folder}/progress")
-    staged = scratch.staging.payloads.read().join(stored, "data_hash", "left_anti")
+    staged = scratch.staging.payloads.read().where(F.col("id") > highest_stored)
     return outline_series(staged).selectExpr("data_hash", "symbol", "bigint(size(entry_names)) AS entries")
 
 

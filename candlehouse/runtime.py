@@ -57,6 +57,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialise(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as Parquet files, so that later joins are planned on the true size and not on a guess."""
+    folder = run_folder(rows.sparkSession, "materialised")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side. All have ended before the results return or an error is raised."""
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
