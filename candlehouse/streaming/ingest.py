@@ -26,6 +26,7 @@ def load_arrivals(inbox: Inbox, staging: Staging, warehouse: Warehouse, progress
         load_staged_payloads(staging, warehouse)
 
     drain(inbox.stream(SERIES_RESPONSES), progress_folder, handle)
+    # Payloads that were staged before the first run are loaded even if no response has arrived yet.
     if not staging.bars.exists():
         load_staged_payloads(staging, warehouse)
 
