@@ -1,5 +1,9 @@
 """The few folder operations that Spark's reader and writer lack, on any file system that Spark can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -12,6 +16,11 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._locate("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, with the scheme of its file system."""
+        return self._files.makeQualified(self._locate("")).toString()
+
     def exists(self, name: str = "") -> bool:
         """Tell whether a file or subfolder, or this folder itself, exists."""
         return self._files.exists(self._locate(name))
@@ -32,5 +41,15 @@ class Folder:
         if not self._files.rename(self._locate(name), self._locate(new_name)):
             raise OSError(f"Cannot move {name} to {new_name} in {self.path}")
 
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Make a subfolder under a new name, give its path, and remove it afterwards."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self.make(name)
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._files.delete(self._locate(name), True)
+
     def _locate(self, name: str) -> JavaObject:
         return self._hadoop_path(f"{self.path}/{name}")
