@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Kernels make several 8-byte arrays per character, which stay near the processor's caches at this size.
@@ -122,6 +122,20 @@ def per_text(compute: Callable[[pa.Array], pa.Array], text: Column | str, result
     return F.arrow_udf(over_slices, result_type)(whole_text(text))
 
 
+def cells_of(amounts: np.ndarray) -> pa.RecordBatch:
+    """A task's contribution to `add_up`: the cells of a flat array that are not zero."""
+    filled = np.flatnonzero(amounts)
+    return pa.record_batch({"cell": filled, "amount": amounts[filled].astype(np.float64)})
+
+
+def add_up(rows: DataFrame, contribute: Callable[[Iterator], Iterator], cells: int) -> np.ndarray:
+    """The sum of the arrays that `contribute` makes of each partition. Spark adds, and only the sum is collected."""
+    filled = rows.mapInArrow(contribute, "cell bigint, amount double").groupBy("cell").sum("amount").toArrow()
+    sums = np.zeros(cells)
+    sums[filled[0].to_numpy()] = filled[1].to_numpy()
+    return sums
+
+
 def share(spark: SparkSession, value: Any) -> Broadcast:
     """Broadcast an object together with its code. Each Python worker unpacks it once and keeps it between tasks."""
     return spark.sparkContext.broadcast(_WithCode(value))

@@ -193,7 +193,7 @@ def _verified(hits: DataFrame, matching: Matching) -> DataFrame:
 def _stretches(verified: DataFrame) -> DataFrame:
     """Merge the windows that align a passage with an item at the same shift, where they overlap or touch."""
     alignment = ["id", "item_id", "shift"]
-    windows = verified.withColumn("shift", F.expr("item_place - place")).select(*alignment, "place", "length").distinct()
+    windows = verified.selectExpr("id", "item_id", "item_place - place AS shift", "place", "length").distinct()
     along = Window.partitionBy(*alignment).orderBy("place")
     opens = F.col("place") > F.lag(F.col("place") + F.col("length")).over(along)
     numbered = windows.withColumn("opens", opens).withColumn("stretch", F.count_if("opens").over(along))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlehouse.llm.attention import AttentionModel, ModelShape, Trainer
-from candlehouse.llm.batches import Ragged, share, sliced, whole_text
+from candlehouse.llm.batches import Ragged, add_up, cells_of, share, sliced, whole_text
 from candlehouse.llm.documents import KEY_TYPE, document_key
 from candlehouse.llm.scratch import saved
 from candlehouse.llm.subwords import ENCODING_SLICE_BYTES, SubwordEncoder
@@ -105,11 +105,10 @@ class EncodedCorpus:
             for batch in sliced(batches, "ids"):
                 ids = Ragged.from_binary(batch["ids"], dtype).values.astype(np.int32)
                 np.add.at(counts, ids * _CONTEXT_BUCKETS + np.roll(ids, 1) % _CONTEXT_BUCKETS, 1)
-            filled = np.flatnonzero(counts)
-            yield pa.record_batch({"cell": filled, "amount": counts[filled]})
+            yield cells_of(counts)
 
         training = self.rows.where(F.col("phase") != _NO_PHASE).select("ids")
-        return _summed(training.mapInArrow(count, "cell bigint, amount bigint"), cells).reshape(-1, _CONTEXT_BUCKETS)
+        return add_up(training, count, cells).reshape(-1, _CONTEXT_BUCKETS)
 
 
 def _cluster(contexts: np.ndarray, classes: int) -> np.ndarray:
@@ -136,23 +135,13 @@ def _train_phase(model: AttentionModel, documents: DataFrame, dtype: np.dtype, l
             trainer.learn(ids)
             tokens += len(ids.values)
         # One more cell, after the weights, carries the number of tokens by which the sums are divided.
-        amounts = tokens * np.append(_flattened(trainer.model) - _flattened(shared.value), 1)
-        changed = np.flatnonzero(amounts)
-        yield pa.record_batch({"cell": changed, "amount": amounts[changed]})
+        yield cells_of(tokens * np.append(_flattened(trainer.model) - _flattened(shared.value), 1))
 
     sizes = [weight.size for weight in model.weights.values()]
-    sums = _summed(documents.mapInArrow(train, "cell bigint, amount double"), sum(sizes) + 1)
+    sums = add_up(documents, train, sum(sizes) + 1)
     for weight, change in zip(model.weights.values(), np.split(sums / max(sums[-1], 1), np.cumsum(sizes))):
         weight += change.reshape(weight.shape)
 
 
 def _flattened(model: AttentionModel) -> np.ndarray:
     return np.concatenate([weight.ravel() for weight in model.weights.values()], dtype=np.float64)
-
-
-def _summed(amounts: DataFrame, cells: int) -> np.ndarray:
-    """Add up rows (`cell`, `amount`) in Spark, into an array of fixed size."""
-    filled = amounts.groupBy("cell").sum("amount").toArrow()
-    sums = np.zeros(cells)
-    sums[filled[0].to_numpy()] = filled[1].to_numpy()
-    return sums

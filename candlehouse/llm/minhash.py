@@ -80,7 +80,8 @@ class MinHash:
         bands = F.array(*(F.xxhash64(F.lit(start), F.substring("item", start, size)) for start in starts))
         banded = distinct.select("node", F.explode(bands).alias("group"))
         buckets = banded.groupBy("group").agg(F.count("*").alias("size"), F.bit_xor("node").alias("members"))
-        return banded.join(buckets.where("size > 1").groupBy("members").agg(F.min("group").alias("group")), "group", "semi")
+        shared = buckets.where("size > 1").groupBy("members").agg(F.min("group").alias("group"))
+        return banded.join(shared, "group", "left_semi")
 
     def _signatures(self, texts: pa.Array) -> pa.Array:
         """Each permutation is x -> a x + b modulo 2^64; its upper half is a universal hash (multiply-add-shift)."""

@@ -125,7 +125,8 @@ def _midpoint_links(crowded: DataFrame, max_distance: int) -> DataFrame:
     the other. So each visits all points within that rest, and links to the least visitor from within the half.
     """
     half = max_distance // 2
-    flips = [sum(1 << bit for bit in bits) for n in range(max_distance - half + 1) for bits in combinations(range(64), n)]
+    places = (bits for count in range(max_distance - half + 1) for bits in combinations(range(64), count))
+    flips = [sum(1 << bit for bit in bits) for bits in places]
     visits = crowded.withColumn("flip", F.explode(F.lit(np.array(flips, np.uint64).view(np.int64))))
     point = Window.partitionBy(F.col("node").bitwiseXOR(F.col("flip")))
     host = F.min(F.when(F.bit_count("flip") <= half, F.col("node"))).over(point)

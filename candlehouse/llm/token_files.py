@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlehouse.llm import varbyte
-from candlehouse.llm.batches import Ragged, offsets_of, share, sliced, whole_text
+from candlehouse.llm.batches import Ragged, add_up, cells_of, offsets_of, share, sliced, whole_text
 from candlehouse.llm.scratch import staging
 from candlehouse.llm.storage import is_complete, list_files, new_file, new_folder, open_file
 from candlehouse.llm.subwords import ENCODING_SLICE_BYTES, SubwordEncoder
@@ -135,11 +135,10 @@ def _tokens_by_rank(encoded: DataFrame, encoder: SubwordEncoder) -> np.ndarray:
         counts = np.zeros(size, np.int64)
         for batch in sliced(batches, "ids"):
             counts += np.bincount(Ragged.from_binary(batch["ids"], dtype).values, minlength=size)
-        yield pa.record_batch({"token": np.arange(size), "count": counts}).filter(counts > 0)
+        yield cells_of(counts)
 
-    partial_counts = encoded.select("ids").mapInArrow(count, "token bigint, count bigint")
-    totals = partial_counts.groupBy("token").agg(F.sum("count").alias("count")).toArrow()
-    return totals.sort_by([("count", "descending"), ("token", "ascending")])["token"].to_numpy()
+    totals = add_up(encoded.select("ids"), count, size)
+    return np.argsort(-totals, kind="stable")[: np.count_nonzero(totals)]
 
 
 def _part_starts(encoded: DataFrame) -> np.ndarray:

@@ -4,8 +4,8 @@ One character model learns the accepted URLs and another the rejected ones. The
 per symbol is turned into a probability by Platt scaling, on URLs that neither model has seen.
 """
 
-import string
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 import numpy as np
@@ -75,7 +75,7 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     `#`. Without a `://` both are empty.
     """
     host, path = (F.regexp_extract(whole_text("url"), _HOST_AND_PATH, group) for group in (1, 2))
-    parsed = pages.withColumns({"host": F.translate(host, string.ascii_uppercase, string.ascii_lowercase), "path": path})
+    parsed = pages.withColumns({"host": F.translate(host, ascii_uppercase, ascii_lowercase), "path": path})
     ordered = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK, rule))
     dotted = F.concat(F.lit("."), "host")
     fits = [dotted.endswith(f".{rule.host}") & F.col("path").startswith(rule.path) for rule in ordered]

@@ -72,7 +72,8 @@ def _score_frequent(documents: DataFrame, frequent: DataFrame) -> DataFrame:
             words, tokens = _tokens(batch["text"])
             places = pc.index_in(shared.value["word"], value_set=words)
             logs = np.zeros(len(words))
-            logs[places.drop_null().to_numpy()] = np.log10(shared.value["count"].filter(places.is_valid()).to_numpy() + 1)
+            counts = shared.value["count"].filter(places.is_valid()).to_numpy()
+            logs[places.drop_null().to_numpy()] = np.log10(counts + 1)
             logs = logs.take(tokens.values)
             others = tokens.select(logs == 0)
             yield pa.record_batch(
