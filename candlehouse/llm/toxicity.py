@@ -5,39 +5,46 @@ that on unlabelled text minus p times that on toxic text, and is not allowed to
 "Positive-Unlabeled Learning with Non-Negative Risk Estimator" (2017).
 
 The model is linear over cues: words and beginnings of words that are far more common in the toxic examples than in
-the unlabelled ones. No weight is negative, so that harmless words cannot cancel abuse.
+the unlabelled ones. No weight is negative, so that harmless words cannot cancel abuse. The unlabelled corpus is
+dealt into shards of bounded size, a task fits a classifier to each, and their parameters are averaged.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlehouse.llm.batches import Ragged, find, per_text, share, sliced, whole_text
-from candlehouse.llm.minhash import MinHash
+from candlehouse.llm.batches import Ragged, add_up, cells_of, per_text, share, sliced, whole_text
+from candlehouse.llm.documents import document_key
+from candlehouse.llm.groups import first_of_each_group
 from candlehouse.llm.scratch import Stage, broadcast_if_small, staging
-from candlehouse.llm.words import FoldedWords
+from candlehouse.llm.words import FoldedWords, shingle_hashes
+from candlehouse.operators.lookup import lookup
 
 THRESHOLD = 0.5
 SAMPLE_ROWS = 50_000
+SHARD_ROWS = 100_000
 FALLBACK_PRIOR = 0.05
 
-_TOXIC, _CLEAN, _UNLABELLED = "toxic", "clean", "unlabelled"
-_STEM_LETTERS = (5, 7)
-_MOST_CUES = 4096
-_LEAST_EVIDENCE = 5
-_LEAST_PRECISION = 0.5
+_FAMILY_SHINGLE_WORDS = 5
+_STEM_LETTERS = range(3, 9)
+# The sizes of the model: the commonest features of the toxic examples are candidates, and the best of those cues.
+_CANDIDATES, _CUES = 100_000, 4096
+_LEAST_EVIDENCE = 4
+_LEAST_PRECISION = 0.3
 # A cue's value is the root of its count per 300 words, with 100 words added so that short texts are not inflated.
 _USUAL_WORDS, _ADDED_WORDS = 300, 100
-_COUNTING_SLICE_BYTES = 2 << 20
-_STEPS, _STEP_SIZE, _RIDGE = 300, 0.05, 1e-5
+_COUNTING_SLICE_BYTES = 1 << 20
+_STEPS, _STEP_SIZE, _RIDGE = 300, 0.05, 0.01
 
 
 class ToxicityModel(NamedTuple):
-    """Sorted cue hashes with their weights. A text without cues, such as an empty one, scores the bias alone."""
+    """Cue hashes with their weights. A text without cues, such as a null or empty one, scores the bias alone."""
 
     cues: np.ndarray
     weights: np.ndarray
@@ -56,27 +63,36 @@ class ToxicityModel(NamedTuple):
 
 
 def train_toxicity_model(
-    documents: DataFrame, labels: DataFrame, prior: float | None = None, sample_rows: int = SAMPLE_ROWS
+    documents: DataFrame,
+    labels: DataFrame,
+    prior: float | None = None,
+    sample_rows: int = SAMPLE_ROWS,
+    shard_rows: int = SHARD_ROWS,
 ) -> ToxicityModel:
-    """Learn from the documents that `labels` (`doc_id`, `toxic`) marks with 1, against the documents as a whole.
+    """Learn from the documents that `labels` (`doc_id`, `toxic`) marks with 1, against all documents as unlabelled.
 
-    The model is fitted on hash samples of about `sample_rows` toxic and as many unlabelled documents. Copies and near
-    copies count once. `prior` is the share of toxic text. If it is not given, it is the share of ones among the
-    labels, which is the only use of the zeros, or `FALLBACK_PRIOR` if there are none.
+    The toxic examples are a hash sample of about `sample_rows` at most; the unlabelled text is not sampled. Copies
+    and near copies count once. `prior` is the share of toxic text. If it is not given, it is the share of ones among
+    the labels, which is the only use of the zeros, or `FALLBACK_PRIOR` if there are none.
 
     Labels with a null are ignored, and of conflicting ones the 1 counts. Without toxic examples, every score is 0.
     """
+    texts = documents.select("doc_id", whole_text().alias("text"))
     with staging(documents.sparkSession) as stage:
-        examples, fractions = _sample_examples(documents, labels, sample_rows, stage)
-        sizes = dict(examples.groupBy("role").count().collect())
-        if _TOXIC not in sizes or _UNLABELLED not in sizes:
+        members, families = _families(texts, labels, stage)
+        counts = (F.count("*"), F.count_if("toxic"), F.count_if(~F.col("toxic")))
+        everything, toxic, clean = families.agg(*counts).first()
+        drawn = stage(families.where(F.col("toxic") & (_lot("first") * toxic < sample_rows)).select("first"))
+        if not (sampled := drawn.count()):
             return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -np.inf)
-        if prior is None:
-            toxic, clean = (sizes.get(role, 0) / fractions[role] for role in (_TOXIC, _CLEAN))
-            prior = toxic / (toxic + clean) if clean else FALLBACK_PRIOR
-        examples = examples.where(F.col("role") != _CLEAN).select((F.col("role") == _TOXIC).alias("toxic"), "text")
-        cues = _choose_cues(examples, sizes[_TOXIC] / sizes[_UNLABELLED], prior)
-        return ToxicityModel(cues, *_minimise_risk(_describe(examples, cues), len(cues), prior))
+        prior = prior or (toxic / (toxic + clean) if clean else FALLBACK_PRIOR)
+        copies = lookup(members, stage(families.where("size > 1")), ["family"], "key").where("size > 1")
+        unlabelled = first_of_each_group(texts, copies)
+        examples = stage(unlabelled.join(broadcast_if_small(drawn), document_key() == F.col("first"), "left_semi"))
+        cues = _choose_cues(examples, unlabelled, sampled / everything, prior)
+        shards = _described(unlabelled, cues).repartition(math.ceil(everything / shard_rows))
+        parameters = _fit_shards(_described(examples, cues).toArrow(), shards, len(cues), prior) / everything
+        return ToxicityModel(cues, parameters[:-1], float(parameters[-1]))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -102,99 +118,127 @@ def risk_gradient(margins: np.ndarray, toxic: np.ndarray, prior: float) -> np.nd
     return weights * chances * (1 - chances)
 
 
-def _sample_examples(
-    documents: DataFrame, labels: DataFrame, sample_rows: int, stage: Stage
-) -> tuple[DataFrame, dict[str, float]]:
-    """Return a written table of examples (`role`, `text`), and the fraction that was drawn for each role."""
-    label = F.when(F.bool_or(F.col("toxic") == 1), _TOXIC).otherwise(_CLEAN).alias("label")
-    verdicts = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(label)
-    sizes = {_TOXIC: 0, _CLEAN: 0, _UNLABELLED: documents.count(), **dict(verdicts.groupBy("label").count().collect())}
-    fractions = {role: sample_rows / max(size, sample_rows) for role, size in sizes.items()}
-
-    fraction = F.when(F.col("label") == _TOXIC, fractions[_TOXIC]).otherwise(fractions[_CLEAN])
-    labelled = broadcast_if_small(stage(verdicts.where(_lot("doc_id") < fraction)))
-    texts = documents.select("doc_id", whole_text().alias("text")).join(labelled, "doc_id", "left")
-    roles = F.array_compact(F.array("label", F.when(_lot("doc_id", "text") < fractions[_UNLABELLED], _UNLABELLED)))
-    drawn = texts.select(F.explode(roles).alias("role"), "text")
-    # Near copies mostly agree on their least shingle hash, and other texts hardly ever do.
-    family = MinHash(permutations=1).signature().alias("family")
-    needed = F.when(F.col("role") != _CLEAN, F.col("text")).alias("text")
-    thinned = drawn.select("role", family, needed).groupBy("role", "family").agg(F.min("text").alias("text"))
-    return stage(thinned.drop("family")), fractions
-
-
-def _lot(*columns: str) -> Column:
+def _families(texts: DataFrame, labels: DataFrame, stage: Stage) -> tuple[DataFrame, DataFrame]:
+    """Each document's `key` and `family`; and each family's `size`, the key that stands for it, and its label.
+
+    A family is named by its least shingle hash, on which near copies mostly agree and other texts hardly ever.
+    """
+
+    def least_hash(batch: pa.Array) -> pa.Array:
+        shingles, least = shingle_hashes(batch, _FAMILY_SHINGLE_WORDS), np.full(len(batch), np.iinfo(np.int64).max)
+        np.minimum.at(least, shingles.rows(), shingles.values.view(np.int64))
+        return pa.array(least)
+
+    members = stage(texts.select(document_key(), per_text(least_hash, "text", "bigint").alias("family")))
+    verdicts = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.expr("any(toxic = 1) AS toxic"))
+    labelled = members.groupBy("key", "family").count().join(verdicts, F.col("key.doc_id") == F.col("doc_id"), "left")
+    first = F.min_by("key", F.struct(F.expr("toxic IS NOT TRUE"), "key")).alias("first")
+    families = labelled.groupBy("family").agg(F.sum("count").alias("size"), first, F.max("toxic").alias("toxic"))
+    return members, stage(families)
+
+
+def _lot(column: str) -> Column:
     """A number from 0 to under 1 that looks random but is the same in every run."""
-    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2**53
+    return F.shiftrightunsigned(F.xxhash64(column), 11) / 2**53
 
 
-def _choose_cues(examples: DataFrame, toxic_per_unlabelled: float, prior: float) -> np.ndarray:
+def _choose_cues(examples: DataFrame, unlabelled: DataFrame, toxic_per_unlabelled: float, prior: float) -> np.ndarray:
     """Rank features by the Poisson log-likelihood ratio of their count among toxic examples."""
 
+    def distinct_features(batch: pa.Array) -> pa.Array:
+        rows, features = _features(FoldedWords(batch))
+        return _by_row(rows, features, len(batch)).distinct()[0].to_lists()
+
+    found = examples.select(F.explode(per_text(distinct_features, "text", "array<bigint>")).alias("feature"))
+    repeated = found.groupBy("feature").count().where("count > 1")
+    commonest = repeated.orderBy(F.desc("count"), "feature").limit(_CANDIDATES).toArrow()
+    candidates, toxic = (column.to_numpy() for column in commonest.columns)
+    # Toxic text is part of the unlabelled text, so no feature can truly be enriched more than 1 / prior times.
+    expected = np.maximum(_document_counts(unlabelled, candidates) * toxic_per_unlabelled, toxic * prior)
+    enrichment = toxic / expected
+    evidence = toxic * np.log(enrichment) - toxic + expected
+    telling = (enrichment > 1) & (enrichment * prior >= _LEAST_PRECISION) & (evidence >= _LEAST_EVIDENCE)
+    return candidates[telling][np.argsort(-evidence[telling], kind="stable")[:_CUES]]
+
+
+def _document_counts(texts: DataFrame, features: np.ndarray) -> np.ndarray:
+    """In how many texts each of the features occurs."""
+    shared = share(texts.sparkSession, features)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(len(shared.value))
         for batch in sliced(batches, "text", _COUNTING_SLICE_BYTES):
-            present, _ = _features(batch["text"]).distinct()
-            toxic = np.repeat(batch["toxic"].to_numpy(zero_copy_only=False), present.lengths)
-            for flag in (True, False):
-                features, counts = np.unique(present.values[toxic == flag], return_counts=True)
-                yield pa.record_batch({"feature": features, "toxic": counts * flag, "unlabelled": counts * (not flag)})
-
-    counts = examples.mapInArrow(count, "feature bigint, toxic bigint, unlabelled bigint")
-    totals = counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("unlabelled").alias("unlabelled"))
-    expected = F.greatest("unlabelled", F.col("toxic") * min(1, prior / toxic_per_unlabelled)) * toxic_per_unlabelled
-    # Toxic text is part of the unlabelled text, so no feature can truly be enriched more than 1 / prior times.
-    enrichment = F.least(F.col("toxic") / expected, F.lit(1 / prior))
-    evidence = F.col("toxic") * F.log(enrichment) - expected * (enrichment - 1)
-    telling = totals.where((enrichment > 1) & (enrichment * prior >= _LEAST_PRECISION) & (evidence >= _LEAST_EVIDENCE))
-    best = telling.orderBy(evidence.desc(), "feature").limit(_MOST_CUES).select("feature")
-    return np.sort(best.toArrow()["feature"].to_numpy())
+            present, _ = _occurrences(FoldedWords(batch["text"]), shared.value)
+            counts += np.bincount(present.values, minlength=len(counts))
+        yield cells_of(counts)
 
+    return add_up(texts.select("text"), count, len(features))
 
-def _describe(examples: DataFrame, cues: np.ndarray) -> pa.Table:
-    """Collect the sampled examples as sparse rows over the cues."""
+
+def _described(texts: DataFrame, cues: np.ndarray) -> DataFrame:
+    """The texts as sparse rows over the cues."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text"):
             present, values = _cue_values(batch["text"], cues)
-            columns = [batch["toxic"], present.to_lists(), Ragged(values, present.offsets).to_lists()]
-            yield pa.record_batch(columns, names=["toxic", "cues", "values"])
+            yield pa.record_batch({"cues": present.to_lists(), "values": Ragged(values, present.offsets).to_lists()})
+
+    return texts.select("text").mapInArrow(describe, "cues array<bigint>, values array<double>")
+
 
-    return examples.mapInArrow(describe, "toxic boolean, cues array<bigint>, values array<double>").toArrow()
+def _fit_shards(toxic_rows: pa.Table, shards: DataFrame, cues: int, prior: float) -> np.ndarray:
+    """Fit each partition of unlabelled rows against the toxic rows, and add up the parameters times its size."""
+    shared = share(shards.sparkSession, toxic_rows)
 
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        examples = pa.concat_tables([shared.value, *(pa.table(batch).cast(shared.value.schema) for batch in batches)])
+        toxic = np.arange(len(examples)) < len(shared.value)
+        if not toxic.all():
+            yield cells_of((~toxic).sum() * _minimise_risk(examples, toxic, cues, prior))
 
-def _minimise_risk(examples: pa.Table, cues: int, prior: float) -> tuple[np.ndarray, float]:
-    """Adam on the whole sample, with the weights held at zero or above. The last parameter is the bias."""
-    toxic = examples["toxic"].to_numpy()
+    return add_up(shards, fit, cues + 1)
+
+
+def _minimise_risk(examples: pa.Table, toxic: np.ndarray, cues: int, prior: float) -> np.ndarray:
+    """Adam on all examples at once, with the weights held at zero or above. The last parameter is the bias."""
     present, values = (Ragged.from_lists(examples[name].combine_chunks()) for name in ("cues", "values"))
     rows = present.rows()
     parameters = np.append(np.zeros(cues), np.log(prior / (1 - prior)))
     mean, square = np.zeros(cues + 1), np.zeros(cues + 1)
     for step in range(1, _STEPS + 1):
-        margins = present.sums(parameters[present.values] * values.values) + parameters[-1]
+        margins = np.bincount(rows, parameters[present.values] * values.values, len(toxic)) + parameters[-1]
         slopes = risk_gradient(margins, toxic, prior)
-        by_cue = np.bincount(present.values, slopes[rows] * values.values, cues) + _RIDGE * parameters[:-1]
-        gradient = np.append(by_cue, slopes.sum())
+        by_cue = np.bincount(present.values, slopes[rows] * values.values, cues)
+        gradient = np.append(by_cue + _RIDGE / toxic.sum() * parameters[:-1], slopes.sum())
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         parameters -= _STEP_SIZE * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         parameters[:-1] = np.maximum(parameters[:-1], 0)
-    return parameters[:-1], float(parameters[-1])
+    return parameters
 
 
-def _features(texts: pa.Array) -> Ragged:
-    """The hash of each word and of each of its stems."""
-    words = FoldedWords(texts)
-    whole = words.hashes()
-    kinds = [whole.values, *(words.hashes(letters).values + np.uint64(letters) for letters in _STEM_LETTERS)]
-    return Ragged(np.column_stack(kinds).ravel().view(np.int64), whole.offsets * len(kinds))
+def _features(words: FoldedWords) -> tuple[np.ndarray, np.ndarray]:
+    """The row number and the hash of each word and of each of its stems."""
+    kinds = [words.hashes(), *map(words.beginnings, _STEM_LETTERS)]
+    return np.concatenate([kind.rows() for kind in kinds]), np.concatenate([kind.values for kind in kinds]).view("i8")
+
+
+def _by_row(rows: np.ndarray, values: np.ndarray, size: int) -> Ragged:
+    return Ragged.from_lengths(values[np.argsort(rows, kind="stable")], np.bincount(rows, minlength=size))
+
+
+def _occurrences(words: FoldedWords, wanted: np.ndarray) -> tuple[Ragged, np.ndarray]:
+    """The numbers of the wanted features that each text has, and how often it has each."""
+    rows, features = _features(words)
+    numbers = pc.index_in(features, value_set=pa.array(wanted)).fill_null(-1).to_numpy()
+    cells, counts = np.unique((rows << 32 | numbers)[numbers >= 0], return_counts=True)
+    return _by_row(cells >> 32, cells & 0xFFFFFFFF, len(words.counts)), counts
 
 
 def _cue_values(texts: pa.Array, cues: np.ndarray) -> tuple[Ragged, np.ndarray]:
     """The numbers of the cues in each text, and their values."""
-    features = _features(texts)
-    numbers = find(cues, features.values)
-    present, counts = Ragged(numbers, features.offsets).select(numbers >= 0).distinct()
-    words = features.lengths[present.rows()] / (1 + len(_STEM_LETTERS))
-    return present, np.sqrt(counts * _USUAL_WORDS / (words + _ADDED_WORDS))
+    words = FoldedWords(texts)
+    present, counts = _occurrences(words, cues)
+    return present, np.sqrt(counts * _USUAL_WORDS / (words.counts[present.rows()] + _ADDED_WORDS))
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

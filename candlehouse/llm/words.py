@@ -35,10 +35,20 @@ class FoldedWords:
         # These factors cancel the power at which each word starts, so that its hash is the same anywhere.
         self._rewind = powers[-1 - self._before] * np.uint64(pow(_GOLDEN, -len(points), 2**64))
 
-    def hashes(self, letters: int | None = None) -> Ragged:
-        """A 64-bit hash of each word, or of its first `letters` characters."""
-        last = self._last if letters is None else np.minimum(self._last, self._before + letters)
-        return Ragged(mix((self._running[last] - self._running[self._before]) * self._rewind), self._offsets)
+    @property
+    def counts(self) -> np.ndarray:
+        """The number of words in each text."""
+        return np.diff(self._offsets)
+
+    def hashes(self) -> Ragged:
+        """A 64-bit hash of each word."""
+        return Ragged(mix((self._running[self._last] - self._running[self._before]) * self._rewind), self._offsets)
+
+    def beginnings(self, letters: int) -> Ragged:
+        """A 64-bit hash of the first `letters` characters of each word that has as many. No word has that hash."""
+        long = Ragged(np.arange(len(self._last)), self._offsets).select(self._last - self._before >= letters)
+        before, rewind = self._before[long.values], self._rewind[long.values]
+        return Ragged(~mix((self._running[before + letters] - self._running[before]) * rewind), long.offsets)
 
 
 def shingle_spans(words: Ragged, size: int) -> tuple[Ragged, np.ndarray]:
