@@ -12,12 +12,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from candlehouse.llm.batches import Ragged, offsets_of, ranges
 
-_WINDOWS_PER_STEP = 384
+_WINDOWS_PER_STEP = 512
 _SQUARES_DECAY = 0.98
 _TINY = np.float32(1e-30)
-# A float32 keeps its exponent above 23 bits of mantissa, with 127 standing for zero.
-_OCTAVE = 2.0**23
-_EXP_SLOPE, _EXP_ORIGIN, _EXP_CEILING = (np.float32(_OCTAVE * x) for x in (1 / np.log(2), 127, 127 + 60))
+_HIGHEST_SCORE = np.float32(40)
 
 
 @dataclass(frozen=True)
@@ -25,9 +23,9 @@ class ModelShape:
     """The model's size. A window scores its last `stride` tokens; the ones before overlap the previous window."""
 
     width: int = 8
-    window: int = 24
-    stride: int = 16
-    classes: int = 32
+    window: int = 16
+    stride: int = 12
+    classes: int = 64
 
     def __post_init__(self):
         if not 0 < self.stride <= self.window:
@@ -180,14 +178,9 @@ class Trainer:
 
 
 def _exp(scores: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    """Schraudolph's piecewise linear exp(scores + bias), which writes a float's bits directly. Overwrites `scores`.
-
-    It is within 6% of the true value and gives exactly 0 for minus infinity. The model is both trained and
-    normalised with it, so its probabilities still add up to 1.
-    """
-    scores *= _EXP_SLOPE
-    scores += bias * _EXP_SLOPE + _EXP_ORIGIN
-    return np.clip(scores, 0, _EXP_CEILING, out=scores).astype(np.int32).view(np.float32)
+    """exp(scores + bias), in place. A ceiling prevents overflow more cheaply than subtracting each row's maximum."""
+    scores += bias
+    return np.exp(np.minimum(scores, _HIGHEST_SCORE, out=scores), out=scores)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
