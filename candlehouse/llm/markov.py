@@ -17,6 +17,8 @@ from candlehouse.llm.batches import Ragged, find, sliced, whole_text
 
 ORDER = 5
 MIN_SHARE = 1e-5
+# Each distinct follower of a context reserves this many counts for unseen ones. With 1, ids in URLs get memorised.
+ESCAPE_WEIGHT = 6
 
 # A gram is packed into one number, newest symbol lowest. Bytes are 1 to 256, and 257 marks both ends of a text.
 _SYMBOL_BITS = 9
@@ -57,7 +59,7 @@ def train_markov_model(rows: DataFrame, column: str, order: int = ORDER, min_sha
     symbols = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     counts = texts.mapInArrow(count, "gram bigint, count bigint").groupBy("gram").agg(F.sum("count").alias("count"))
     context = Window.partitionBy(F.shiftright("gram", _SYMBOL_BITS))
-    weighed = counts.withColumn("chance", F.col("count") / F.sum(F.col("count") + 1).over(context))
+    weighed = counts.withColumn("chance", F.col("count") / F.sum(F.col("count") + ESCAPE_WEIGHT).over(context))
     kept = weighed.where(F.col("count") >= min_share * symbols).toArrow().sort_by("gram")
     grams, chances = kept["gram"].to_numpy(), kept["chance"].to_numpy()
     contexts, owners = np.unique(grams >> _SYMBOL_BITS, return_inverse=True)
