@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from candlehouse.llm.batches import Ragged, per_text, ranges, share, sliced, whole_text
 from candlehouse.llm.documents import KEY_TYPE, document_key, without
-from candlehouse.llm.scratch import saved, staging
+from candlehouse.llm.scratch import broadcast_if_small, saved, staging
 from candlehouse.llm.words import FoldedWords, odd_factors
 from candlehouse.operators.lookup import lookup
 
@@ -64,7 +64,8 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, matching: Matching
     from 0, and its number of `words`. Items with the same words count once, under their smallest id, and so do
     repeated documents. An item without an id is searched like any other; null and empty texts overlap nothing.
     """
-    return _overlaps(documents, benchmark, matching).select("key.doc_id", "*").drop("key")
+    found = _overlaps(documents, benchmark, matching, summarised=False)
+    return found.selectExpr("key.doc_id", "item_id", "passage_start + place AS first_word", "item_first_word", "words")
 
 
 def contamination_report(
@@ -75,12 +76,8 @@ def contamination_report(
     The summary is the number of `overlaps`, the words of the `longest_overlap`, and the `item_id` of that one; of
     equally long ones, the smallest.
     """
-    longest_first = F.struct(-F.col("words"), F.isnull("item_id"), "item_id")
-    summary = _overlaps(documents, benchmark, matching).groupBy("key").agg(
-        F.count("*").alias("overlaps"),
-        F.max("words").alias("longest_overlap"),
-        F.min_by("item_id", longest_first).alias("item_id"),
-    )
+    found = _summary(_overlaps(documents, benchmark, matching, summarised=True), "key")
+    summary = broadcast_if_small(saved(found.withColumnRenamed("words", "longest_overlap")))
     judged = documents.select(document_key()).join(summary, "key", "left").fillna(0, ["overlaps", "longest_overlap"])
     contaminated = (F.col("overlaps") > 0).alias("contaminated")
     return judged.select("key.doc_id", contaminated, "overlaps", "longest_overlap", "item_id")
@@ -88,10 +85,15 @@ def contamination_report(
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matching = DEFAULT_MATCHING) -> DataFrame:
     """Keep, with all their columns, the rows in which `find_overlaps` finds nothing."""
-    return without(documents, _overlaps(documents, benchmark, matching))
+    return without(documents, _overlaps(documents, benchmark, matching, summarised=True))
 
 
-def _overlaps(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+def _overlaps(documents: DataFrame, benchmark: DataFrame, matching: Matching, summarised: bool) -> DataFrame:
+    """A written table of the stretches in each suspect passage, with its document's `key` and its `passage_start`.
+
+    A passage is verified once, however many documents share it. If its stretches are `summarised` to one row, those
+    documents are not paired with all the items that share it either.
+    """
     with staging(documents.sparkSession) as stage:
         items = stage(_distinct_items(benchmark, matching))
         lengths = [length for (length,) in items.select("length").distinct().collect()]
@@ -100,10 +102,18 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, matching: Matching) ->
         distinct = passages.select("passage", "words").dropDuplicates(["passage"])
         sized = distinct.withColumn("length", F.explode(F.lit(lengths).cast("array<int>")))
         offered = stage(_windows(sized.withColumnRenamed("passage", "id"), matching))
-        stretches = stage(_stretches(_verified(lookup(offered, wanted, ["seed"], "id"), matching)))
-        placed = lookup(passages.drop("words"), stretches, ["passage"], "key").dropna(subset="words")
-        first_word = (F.col("passage_start") + F.col("place")).alias("first_word")
-        return saved(placed.select("key", "item_id", first_word, "item_first_word", "words").distinct())
+        stretches = _stretches(_verified(lookup(offered, wanted, ["seed"], "id"), matching))
+        findings = stage(_summary(stretches, "passage") if summarised else stretches)
+        return saved(lookup(passages.drop("words"), findings, ["passage"], "key").dropna(subset="words").distinct())
+
+
+def _summary(stretches: DataFrame, by: str) -> DataFrame:
+    longest_first = F.struct(-F.col("words"), F.isnull("item_id"), "item_id")
+    return stretches.groupBy(by).agg(
+        F.sum("overlaps").alias("overlaps"),
+        F.max("words").alias("words"),
+        F.min_by("item_id", longest_first).alias("item_id"),
+    )
 
 
 def _distinct_items(benchmark: DataFrame, matching: Matching) -> DataFrame:
@@ -200,4 +210,6 @@ def _stretches(verified: DataFrame) -> DataFrame:
     merged = numbered.groupBy(*alignment, "stretch").agg(
         F.min("place").alias("place"), F.expr("max(place + length) - min(place) AS words")
     )
-    return merged.selectExpr("id AS passage", "item_id", "place", "place + shift AS item_first_word", "words")
+    return merged.selectExpr(
+        "id AS passage", "item_id", "place", "place + shift AS item_first_word", "words", "1 AS overlaps"
+    )
