@@ -2,18 +2,22 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder with the `labels` and `benchmark` tables. Its
 result is written as Parquet under `spark.checkpoint.dir` and read again as the next stage's `docs`.
+
+Run as a script, it writes one row of token ids per training sequence.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from candlehouse.llm.decontamination import drop_contaminated
-from candlehouse.llm.packing import cut_pieces, pack_pieces
+from candlehouse.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from candlehouse.llm.queries import fit_toxicity, read_corpus_table
 from candlehouse.llm.scratch import saved
 from candlehouse.llm.simhash import drop_near_duplicates
 from candlehouse.llm.subwords import SubwordEncoder
 from candlehouse.llm.toxicity import drop_toxic
-from candlehouse.runtime import spread
+from candlehouse.runtime import build_session, spread
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,3 +55,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = saved(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter a corpus and pack it into training sequences.")
+    parser.add_argument("tables", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args()
+    assemble_sequences(run(build_session(), options.tables)).write.parquet(options.output)
