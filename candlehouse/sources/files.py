@@ -36,6 +36,10 @@ class Folder:
         """Create a subfolder."""
         self._files.mkdirs(self._locate(name))
 
+    def touch(self, name: str) -> None:
+        """Create an empty file."""
+        self._files.createNewFile(self._locate(name))
+
     def move(self, name: str, new_name: str) -> None:
         """Move a subfolder to another place inside this folder."""
         if not self._files.rename(self._locate(name), self._locate(new_name)):

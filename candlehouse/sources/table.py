@@ -7,11 +7,18 @@ every write goes to a numbered subfolder of its own, which counts once Spark has
     fact_stock_prices_daily/load=00000002-append/year=2025/...
     fact_stock_prices_daily/load=00000003-patch/year=2024/...     replaces only the year 2024
 
+Beside each finished load stands an empty file with its name and a label, so that one listing tells which loads
+count. The label is random, or says that the load brought no rows and can be skipped.
+
 Files are never changed or deleted, so a DataFrame from `read` stays a stable snapshot while the table moves on.
 A table takes one writer at a time.
 """
 
-from collections.abc import Collection
+import uuid
+from bisect import bisect
+from collections.abc import Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +27,8 @@ from candlehouse.layouts import Layout
 from candlehouse.sources.files import Folder
 
 _APPEND, _REPLACE, _PATCH = "append", "replace", "patch"
+_EMPTY = "empty"
+_MOST_BROADCAST_HASHES = 1_000_000
 
 
 class Table:
@@ -37,13 +46,41 @@ class Table:
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """Return the current rows, or only those in the given partitions."""
-        loads = self._current_loads()
+        loads = list(self._current_loads())
         if partitions is None and not any(load.endswith(_PATCH) for load in loads):
             return self._scan(loads)
-        folders = self._folders_by_partition(loads)
+        folders = _visible(self._partition_folders(loads))
         wanted = folders if partitions is None else map(str, partitions)
         return self._scan([folder for partition in wanted for folder in folders.get(partition, [])])
 
+    def read_near(self, rows: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
+        """Return at least the stored rows that share their partition and key with one of `rows`, which is read twice.
+
+        Other partitions are not read. Those with the fewest of `rows`, a million in all at most, are thinned out by
+        broadcast hashes of the keys. So a few stragglers do not drag whole years into the join that follows.
+        """
+        if not self.exists():
+            return self.read()
+        partition = F.expr(self.layout.partitioning.expression)
+        sizes = dict(rows.groupBy(partition).count().collect())
+        by_size = sorted(sizes, key=sizes.get)
+        sparse = bisect(list(accumulate(map(sizes.get, by_size))), _MOST_BROADCAST_HASHES)
+        typed_key = (F.col(name).cast(self.layout.columns[name]) for name in key or self.layout.key)
+        key_hash = F.xxhash64(partition, *typed_key)
+        wanted = F.broadcast(rows.where(partition.isin(by_size[:sparse])).select(key_hash.alias("_wanted")))
+        thinned = self.read(by_size[:sparse]).join(wanted, key_hash == F.col("_wanted"), "left_semi")
+        return thinned.union(self.read(by_size[sparse:])) if by_size[sparse:] else thinned
+
+    def version(self) -> str | None:
+        """Name the table's present state. Every write that changes it gives a new name."""
+        return max(self._current_loads().values(), default=None)
+
+    def appended_since(self, version: str | None) -> DataFrame | None:
+        """Return the rows added since `version`; None if it is unknown or the table has changed in other ways too."""
+        loads = self._current_loads()
+        later = [load for load in loads if loads[load] > version] if version in loads.values() else None
+        return self._scan(later) if later is not None and all(load.endswith(_APPEND) for load in later) else None
+
     def highest(self, id_column: str) -> int:
         """Return the highest stored id, or 0 if there is none."""
         return self.read().agg(F.max(id_column)).first()[0] or 0
@@ -103,32 +140,35 @@ class Table:
         self.replace(self.read().repartitionByRange(*partition, *self.layout.key))
 
     def stale_folders(self) -> list[str]:
-        """List unfinished loads and those before the last replacement. They may be removed while no job runs."""
-        current = set(self._current_loads())
-        return [f"{self.path}/{load}" for load in self._all_loads() if load not in current]
+        """List unfinished, empty and replaced loads with their labels, and patched-over partitions.
+
+        They may be removed while no job runs.
+        """
+        current = self._current_loads()
+        stale = [name for name in self._load_entries() if name.partition(".")[0] not in current]
+        partition_folders = self._partition_folders(current)
+        visible = {folder for folders in _visible(partition_folders).values() for folder in folders}
+        return [f"{self.path}/{name}" for name in (*stale, *sorted(set(partition_folders) - visible))]
 
-    def _all_loads(self) -> list[str]:
+    def _load_entries(self) -> list[str]:
         return [name for name in self._folder.entries() if name.startswith("load=")]
 
-    def _current_loads(self) -> list[str]:
-        """The finished loads from the last replacement on, oldest first."""
-        loads = []
-        for load in reversed(self._all_loads()):
-            if self._folder.exists(f"{load}/_SUCCESS"):
-                loads.insert(0, load)
+    def _current_loads(self) -> dict[str, str]:
+        """The finished loads from the last replacement on, oldest first, each with the version that it made."""
+        versions = {name.partition(".")[0]: name for name in self._load_entries()}
+        current = []
+        for load, version in reversed(versions.items()):
+            # A writer that stopped just after Spark had finished left no label.
+            if not version.endswith(_EMPTY) and (version != load or self._folder.exists(f"{load}/_SUCCESS")):
+                current.append(load)
                 if load.endswith(_REPLACE):
                     break
-        return loads
-
-    def _folders_by_partition(self, loads: list[str]) -> dict[str, list[str]]:
-        """The folders that make up each partition. A patch hides what earlier loads have of its partitions."""
-        folders: dict[str, list[str]] = {}
-        for load in loads:
-            for entry in self._folder.entries(load):
-                partition = entry.partition("=")[2]
-                earlier = [] if load.endswith(_PATCH) else folders.get(partition, [])
-                folders[partition] = [*earlier, f"{load}/{entry}"]
-        return folders
+        return {load: versions[load] for load in reversed(current)}
+
+    def _partition_folders(self, loads: Collection[str]) -> list[str]:
+        with ThreadPoolExecutor() as pool:
+            listings = pool.map(self._folder.entries, loads)
+        return [f"{load}/{entry}" for load, entries in zip(loads, listings) for entry in entries if "=" in entry]
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -140,8 +180,9 @@ class Table:
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
         if absent := set(self.layout.key) - set(rows.columns):
             raise ValueError(f"Rows for {self.layout.name} lack the key columns {sorted(absent)}.")
-        numbers = (int(load.removeprefix("load=").split("-")[0]) for load in self._all_loads())
+        numbers = (int(name.removeprefix("load=").split("-")[0]) for name in self._load_entries())
         load = f"load={max(numbers, default=0) + 1:08d}-{kind}"
+        counts_if_empty = kind == _REPLACE or not self.exists()
         rows = conform(rows, self.layout)
         if self.layout.partitioning:
             name, expression = self.layout.partitioning
@@ -149,7 +190,20 @@ class Table:
         else:
             writer = rows.write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.path}/{load}")
-        return self._scan([load])
+        written = self._scan([load])
+        counts = counts_if_empty or len(self._folder.entries(load)) > 1 or not written.isEmpty()
+        self._folder.touch(f"{load}.{uuid.uuid4().hex if counts else _EMPTY}")
+        return written
+
+
+def _visible(partition_folders: list[str]) -> dict[str, list[str]]:
+    """The folders that make up each partition. A patch hides what earlier loads have of its partitions."""
+    folders: dict[str, list[str]] = {}
+    for folder in partition_folders:
+        partition = folder.rpartition("=")[2]
+        earlier = [] if f"{_PATCH}/" in folder else folders.get(partition, [])
+        folders[partition] = [*earlier, folder]
+    return folders
 
 
 def conform(rows: DataFrame, layout: Layout) -> DataFrame:
@@ -178,6 +232,14 @@ def read_table(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
     return table.read()
 
 
+def absent_columns(spark: SparkSession, folder: str, layout: Layout) -> set[str]:
+    """The declared columns that a plain export in `folder` lacks, and that `read_table` therefore fills with null."""
+    export = f"{layout.name}.parquet"
+    if not Folder(spark, folder).exists(export):
+        return set()
+    return set(layout.columns) - set(spark.read.parquet(f"{folder}/{export}").columns)
+
+
 def read_tables(spark: SparkSession, folder: str, *layouts: Layout) -> list[DataFrame]:
     """Read several tables from one folder."""
     return [read_table(spark, folder, layout) for layout in layouts]

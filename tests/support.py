@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlehouse import layouts
 from candlehouse.layouts import Layout
+from candlehouse.sources.table import Table
 
 NOON = datetime(2025, 5, 5, 12)
 SERIES = "Time Series (Daily)"
@@ -86,6 +87,11 @@ def history(stock_id: int, closes: Iterable[float | None], first_day: date = dat
     ]
 
 
+def with_ids(facts: Iterable[dict], first_id: int = 1) -> list[dict]:
+    """The same facts, numbered in steps of ten."""
+    return [{**fact, "stock_price_id": first_id + 10 * number} for number, fact in enumerate(facts)]
+
+
 def arrow_table(layout: Layout, rows: Sequence[Mapping]) -> pa.Table:
     """Rows with the layout's columns; those that a row doesn't name are null."""
     return pa.Table.from_pylist(rows, pa.schema({name: _ARROW_TYPES[kind] for name, kind in layout.columns.items()}))
@@ -126,6 +132,20 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def unreadable(table: Table, *years: int) -> Iterator[None]:
+    """Spoil the files of some years for a while, so that any job that reads them fails."""
+    files = {file: file.read_bytes() for year in years for file in Path(table.path).glob(f"*/year={year}/*.parquet")}
+    assert files
+    for file, content in files.items():
+        file.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for file, content in files.items():
+            file.write_bytes(content)
+
+
 def physical_plan(rows: DataFrame) -> str:
     """The text of the plan that Spark would run."""
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -87,7 +87,47 @@ def test_compaction_keeps_the_rows_and_deletes_nothing(spark, table):
     table.insert_missing(facts(spark, (8, 1, 20250101, 8.0), (3, 1, 20250102, 3.0), (3, 1, 20250102, 3.0)))
     table.compact()
     assert closes(table.read()) == [(20240101, 1), (20250101, 2), (20250102, 3)]
-    assert [Path(folder).is_dir() for folder in table.stale_folders()] == [True, True]
+    assert [Path(path).is_dir() for path in table.stale_folders()] == [True, False, True, False]
+
+
+def test_empty_appends_are_never_read_again(spark, table):
+    version, files = table.version(), sorted(table.read().inputFiles())
+    for _ in range(3):
+        assert table.append(facts(spark)).isEmpty()
+    assert (table.version(), sorted(table.read().inputFiles())) == (version, files)
+    assert list(table._current_loads()) == ["load=00000001-replace"]
+    assert f"{table.path}/load=00000004-append" in table.stale_folders()
+
+
+def test_a_finished_load_counts_even_if_its_writer_stopped_before_the_label(spark, table):
+    late = facts(spark, (9, 9, 20250909, 9.0)).selectExpr("*", "2025 AS year")
+    late.write.partitionBy("year").parquet(f"{table.path}/load=00000002-append")
+    assert table.read([2025]).count() == 2
+
+
+def test_patched_over_partitions_are_stale(spark, table):
+    for close in (3.0, 4.0):
+        table.upsert(facts(spark, (2, 1, 20250101, close)))
+    hidden = ["load=00000001-replace/year=2025", "load=00000002-patch/year=2025"]
+    assert table.stale_folders() == [f"{table.path}/{folder}" for folder in hidden]
+
+
+def test_appends_can_be_read_from_a_version_on_until_rows_are_rewritten(spark, table):
+    version = table.version()
+    assert table.appended_since(version).isEmpty()
+    table.append(facts(spark, (3, 1, 20250102, 3.0)))
+    assert closes(table.appended_since(version)) == [(20250102, 3)]
+    assert table.appended_since(None) is table.appended_since("load=00000001-replace.elsewhere") is None
+    table.upsert(facts(spark, (1, 1, 20240101, 5.0)))
+    assert table.appended_since(version) is None
+
+
+def test_only_partitions_with_many_wanted_keys_are_read_whole(spark, table, monkeypatch):
+    table.append(facts(spark, (3, 2, 20240101, 3.0), (4, 2, 20250101, 4.0), (5, 1, 20230101, 5.0)))
+    wanted = facts(spark, (0, 1, 20240101, 0.0), (0, 1, 20250101, 0.0), (0, 7, 20250101, 0.0))
+    assert closes(table.read_near(wanted)) == [(20240101, 1), (20250101, 2)]
+    monkeypatch.setattr("candlehouse.sources.table._MOST_BROADCAST_HASHES", 2)
+    assert closes(table.read_near(wanted)) == [(20240101, 1), (20250101, 2), (20250101, 4)]
 
 
 def test_defaults_fill_omitted_columns_but_not_given_nulls(spark, tmp_path):
