@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from candlehouse import layouts
-from candlehouse.plans import archive, exchange, maintenance
+from candlehouse.plans import archive, backlog, exchange, maintenance
 from candlehouse.plans import refresh as daily
 from candlehouse.queries.catalog import all_queries
 from candlehouse.runtime import build_session
@@ -20,8 +20,11 @@ from candlehouse.streaming.ingest import load_arrivals
 
 _STORE_TABLES = {
     layout.name: layout
-    for layout in (layouts.PAYLOADS, layouts.STAGED_COMPANIES, layouts.STAGED_BARS, layouts.COMPANIES, layouts.FACTS)
+    for module in (layouts, boards, monitors, profiles)
+    for layout in vars(module).values()
+    if isinstance(layout, layouts.Layout) and layout.key
 }
+_IMPORTABLE = [layout.name for layout in (layouts.PAYLOADS, layouts.STAGED_COMPANIES, layouts.COMPANIES, layouts.FACTS)]
 _LIVE_TABLES = {
     profiles.BLENDED_PROFILES.name: profiles.blend_arrivals,
     boards.LATEST_MEASURES.name: boards.update_latest_measures,
@@ -36,6 +39,7 @@ _CHOICES = {
     "live_table": _LIVE_TABLES,
     "name": all_queries(),
     "table": _STORE_TABLES,
+    "target": _IMPORTABLE,
 }
 
 
@@ -57,10 +61,16 @@ def update(spark: SparkSession, live_table: str, feeds: str, warehouse: str, fee
     _LIVE_TABLES[live_table](Inbox(spark, feeds, feed_format), warehouse)
 
 
+def retry(spark: SparkSession, staging: str, warehouse: str) -> None:
+    """Load staging's new companies and the quarantined bars that were waiting for them."""
+    retried = backlog.retry_quarantined(Staging(spark, staging), _existing(spark, warehouse))
+    for outcome, bars in sorted(retried.groupBy("outcome").count().collect()):
+        print(f"{outcome}: {bars}")
+
+
 def backfill(spark: SparkSession, data: str, warehouse: str) -> None:
-    """Insert the archived bars that the warehouse lacks, then recompute the measures."""
+    """Insert the archived bars that the warehouse lacks. Stored facts keep their measures until a rebuild."""
     added = archive.backfill(read_table(spark, data, layouts.BAR_ARCHIVE), _existing(spark, warehouse))
-    rebuild(spark, warehouse)
     print(f"{added.count()} facts inserted")
 
 
@@ -97,9 +107,15 @@ def stale(spark: SparkSession, store: str) -> None:
         print(folder)
 
 
-def import_table(spark: SparkSession, store: str, table: str, source: str | None = None) -> None:
-    """Start a table of a new store from the configured database, where it may have another name."""
-    exchange.import_table(Database.from_settings(spark), source or table, Table(spark, store, _STORE_TABLES[table]))
+def import_table(spark: SparkSession, store: str, target: str, source: str | None = None) -> None:
+    """Add the rows that a table lacks from the configured database, where it may have another name."""
+    table = Table(spark, store, _STORE_TABLES[target])
+    print(f"{exchange.import_table(Database.from_settings(spark), source or target, table).count()} rows imported")
+
+
+def enrich_database(spark: SparkSession, quarantine: str) -> None:
+    """Rebuild the landing table of the configured staging database. Unusable bars go to the quarantine folder."""
+    exchange.enrich_in_database(Database.from_settings(spark), Table(spark, quarantine, layouts.REJECTED_BARS))
 
 
 def publish(spark: SparkSession, warehouse: str) -> None:
@@ -118,7 +134,11 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None)
         result.show(truncate=False)
 
 
-_COMMANDS = (refresh, follow, update, backfill, merge, rebuild, rejects, compact, stale, import_table, publish, query)
+_COMMANDS = (
+    *(refresh, follow, update, retry, backfill, merge),
+    *(rebuild, rejects, compact, stale),
+    *(import_table, enrich_database, publish, query),
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -1,25 +1,41 @@
-"""Validating, normalising and unpacking JSON bodies."""
+"""Validating, normalising and unpacking JSON bodies.
 
+Strings and numbers may have any length. Two limits of the parsers cannot be lifted: Spark's reads no member name of
+over 50,000 characters, and Python's gives up at a nesting depth of several thousand.
+"""
+
+import hashlib
 import json
 import math
+import sys
 from typing import NoReturn
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_UNLIMITED = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def parse_json(body: Column | str, schema: str, **options: str) -> Column:
+    """Spark's `from_json`, without its default limits on strings, numbers and nesting."""
+    return F.from_json(body, schema, _UNLIMITED | options)
+
+
 def is_json(body: Column) -> Column:
     """Whether the whole of `body` is exactly one JSON value; false for null.
 
-    Spark's parsers stop after the first value and overlook whatever follows. So the body is parsed as the first
-    element of an array whose second is the body's own hash: only a sound body lets the parser get that far.
+    Spark's parsers stop after the first value and overlook whatever follows. So the body is put before its own hash,
+    which only a sound body lets the parser reach. Nothing but a single value fits both an object and an array.
     """
-    end_mark = F.xxhash64(body).cast("string")
-    elements = F.from_json(F.concat(F.lit("["), body, F.lit(","), end_mark, F.lit("]")), "array<string>", _STRICT)
-    return F.slice(elements, 2, 2).eqNullSafe(F.array(end_mark))
+    end_mark = F.xxhash64(body)
+
+    def fits(before: str, after: str) -> Column:
+        wrapped = F.concat(F.lit(before), body, F.lit(f'{after}, "end": '), end_mark.cast("string"), F.lit("}"))
+        return parse_json(wrapped, "end bigint", **_STRICT)["end"].eqNullSafe(end_mark)
+
+    return fits('{"body": ', "") & fits('{"body": [', "]")
 
 
 def typed_member(member: Column, sql_type: str) -> Column:
@@ -37,26 +53,41 @@ def evaluated_once(parsed: Column) -> Column:
     return F.explode(F.array(parsed))
 
 
-def canonical_json(body: Column) -> Column:
-    """Respell `body` with standard spacing and ASCII escapes, keeping member order; null unless it is wholly JSON.
+def json_spellings(body: Column) -> Column:
+    """Respell `body` with standard spacing and ASCII escapes, keeping member order and a repeated member's last value.
 
-    Stored payload hashes were taken over this spelling. Spark's JSON functions cannot produce it, since they sort
-    members or keep repeated ones, so this one step runs in Python.
+    The field `canonical`, over which payload hashes are taken, writes fractions as doubles. It is null unless the
+    body is wholly JSON. The field `exact` keeps their digits as they were, and is null unless there are any.
+    Spark's JSON functions sort members or keep repeated ones, so this one step runs in Python.
     """
 
     def respell(bodies: pa.Array) -> pa.Array:
-        return pa.array((_canonical_text(text.as_py()) for text in bodies), bodies.type)
+        sys.set_int_max_str_digits(0)
+        spellings = pa.struct({"canonical": bodies.type, "exact": bodies.type})
+        return pa.array((_spellings(text.as_py() or "") for text in bodies), spellings)
+
+    return F.arrow_udf(respell, "canonical string, exact string")(body)
+
 
-    return F.arrow_udf(respell, "string")(body)
+def _spellings(body: str) -> tuple[str | None, str | None]:
+    fractions = []
 
+    def as_double(digits: bytes) -> float | str:
+        fractions.append(digits)
+        return _finite_or_text(digits.decode())
 
-def _canonical_text(body: str | None) -> str | None:
-    if body is None:
-        return None
     try:
-        return json.dumps(json.loads(body, parse_constant=_refuse_constant, parse_float=_finite_or_text))
+        # Fractions are held as bytes, which the encoder does not know and so hands to `default`.
+        document = json.loads(body, parse_constant=_refuse_constant, parse_float=str.encode)
+        canonical = json.dumps(document, default=as_double)
     except (ValueError, RecursionError):
-        return None
+        return None, None
+    if not fractions:
+        return canonical, None
+    # The encoder would quote the digits. No text holds its own hash, so that marks the quotes to take off again.
+    mark = hashlib.sha256(canonical.encode()).hexdigest()
+    marked = json.dumps(document, default=lambda digits: f"{mark}{digits.decode()}{mark}")
+    return canonical, marked.replace(f'"{mark}', "").replace(f'{mark}"', "")
 
 
 def _refuse_constant(name: str) -> NoReturn:

@@ -98,8 +98,16 @@ PAYLOADS = Layout(
     defaults=_STAMPED,
 )
 STAGED_COMPANIES = Layout("dim_profile_data", _COMPANY, ("symbol",), defaults=_COMPANY_DEFAULTS)
-STAGED_BARS = Layout("staged_bars", _STAGED_BAR, BAR_KEY)
+# The SHA-256 of every valid body exactly as it was received, so that a repeat need not even be parsed.
+SEEN_BODIES = Layout("seen_bodies", {"body_hash": "string"}, ("body_hash",))
+STAGED_BARS = Layout("staged_bars", _STAGED_BAR, BAR_KEY, BY_TRADE_YEAR)
+# One row: the version of the payloads that the staged bars come from, and its highest id.
+PARSED_PAYLOADS = Layout("parsed_payloads", {"version": "string", "id": "bigint"})
 LANDING = Layout("landing_stock_prices", _FACT, ("stock_price_id",))
+# The same table as the loader sees it: a row whose keys are null must still tell which bar it is.
+TRACED_LANDING = Layout(
+    LANDING.name, {**_FACT, "payload_id": "bigint", "symbol": "string", "trade_date": "date"}, LANDING.key
+)
 
 # The warehouse. Both stores hold a copy of the calendar.
 COMPANIES = Layout("warehouse_profile_data", _COMPANY, ("stock_id",), defaults=_COMPANY_DEFAULTS)
@@ -120,6 +128,12 @@ CALENDAR = Layout(
     },
     ("date_id",),
 )
+# How far the warehouse has been offered the staged bars; see `plans.backlog`.
+OFFERED_YEARS = Layout(
+    "offered_years",
+    {"symbol": "string", "year": "int", "first_days": "array<date>", "payload_id": "bigint", "version": "string"},
+    ("symbol", "year"),
+)
 
 # Quarantines: rows that a job turned away, each with its reason.
 REJECTED_RESPONSES = Layout("rejected_responses", {**ACCEPTED_RESPONSES.columns, **_REASON}, ("feed", "response_id"))
@@ -128,3 +142,4 @@ REJECTED_BARS = Layout("rejected_bars", {**_STAGED_BAR, **_REASON}, ("payload_id
 REJECTED_ARCHIVE_BARS = Layout("rejected_archive_bars", {**_ARCHIVED_BAR, **_REASON}, ("bar_id",))
 REJECTED_COMPANIES = Layout("rejected_companies", {**_COMPANY, **_REASON}, ("stock_id",))
 REJECTED_LANDING = Layout("rejected_landing_rows", {**_FACT, **_REASON}, ("stock_price_id",))
+QUARANTINED_BARS = Layout("quarantined_bars", {**_BAR, **MEASURES, **_REASON}, BAR_KEY)

@@ -6,20 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def merge_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str], values: Collection[str]) -> DataFrame:
-    """Merge two tables that each have one row per key; incoming `values` win, even if they are null.
+def changed_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str], values: Collection[str]) -> DataFrame:
+    """The incoming rows whose `values` are not the stored ones, where null equals null. Both have one row per key.
 
-    `action` tells whether a row was 'inserted', 'updated' or 'kept', where null equals null. All other columns of
-    either side are passed through.
+    `action` tells whether a row would be 'inserted' or 'updated'. The stored row's other columns are added.
     """
-
-    def packed(rows: DataFrame, name: str) -> DataFrame:
-        return rows.withColumn(name, F.struct(*values)).drop(*values)
-
-    both = packed(stored, "_stored").join(packed(incoming, "_incoming"), list(key), "full")
-    action = """CASE WHEN _stored IS NULL THEN 'inserted' WHEN _incoming != _stored THEN 'updated' ELSE 'kept' END"""
-    winners = (f"coalesce(_incoming, _stored).{name} AS {name}" for name in values)
-    return both.selectExpr("*", *winners, f"{action} AS action").drop("_stored", "_incoming")
+    packed = stored.withColumn("_stored", F.struct(*values)).drop(*values)
+    changed = incoming.join(packed, list(key), "left").where(~F.col("_stored").eqNullSafe(F.struct(*values)))
+    return changed.withColumn("action", F.expr("if(_stored IS NULL, 'inserted', 'updated')")).drop("_stored")
 
 
 def ids_above(highest: int) -> Column:

@@ -48,25 +48,33 @@ def close_to_close_returns(facts: DataFrame) -> DataFrame:
     return linked.where("prev_close IS NOT NULL").withColumn("return_pct", percent_change("close_price", "prev_close"))
 
 
-def map_histories(rows: DataFrame, transform: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-    """Apply `transform` to pandas frames of whole histories, sorted by stock and date.
+def map_histories(
+    rows: DataFrame,
+    transform: Callable[[pd.DataFrame], pd.DataFrame],
+    schema: str,
+    stock: str = "stock_id",
+    day: str = "date_id",
+) -> DataFrame:
+    """Apply `transform` to pandas frames of whole histories, sorted by the columns `stock` and `day`.
 
     This is for recurrences, which windows cannot express. A frame holds about `FRAME_ROWS` rows, so many short
     histories share the cost of one call.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return map(transform, whole_histories(batches))
+        return map(transform, whole_histories(batches, stock))
 
-    return rows.repartition("stock_id").sortWithinPartitions("stock_id", "date_id").mapInPandas(run, schema)
+    return rows.repartition(stock).sortWithinPartitions(stock, day).mapInPandas(run, schema)
 
 
-def whole_histories(batches: Iterator[pd.DataFrame], frame_rows: int = FRAME_ROWS) -> Iterator[pd.DataFrame]:
+def whole_histories(
+    batches: Iterator[pd.DataFrame], stock: str = "stock_id", frame_rows: int = FRAME_ROWS
+) -> Iterator[pd.DataFrame]:
     """Recut batches that are sorted by stock into frames that split no stock."""
     pending = None
     for batch in batches:
         pending = pd.concat([pending, batch], ignore_index=True)
-        last_start = pending["stock_id"].searchsorted(pending["stock_id"].iloc[-1])
+        last_start = pending[stock].searchsorted(pending[stock].iloc[-1])
         if last_start >= frame_rows:
             yield pending.iloc[:last_start]
             pending = pending.iloc[last_start:]

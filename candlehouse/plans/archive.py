@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlehouse.functions.checks import first_broken
-from candlehouse.functions.measures import MOVING_AVERAGE_ROWS, trailing_measures, with_measures
+from candlehouse.functions.measures import MOVING_AVERAGE_ROWS
 from candlehouse.layouts import BAR_KEY, BAR_VALUES, FACT_KEY
-from candlehouse.operators.changes import ids_above, merge_rows
+from candlehouse.operators.changes import changed_rows, ids_above
 from candlehouse.operators.dedupe import first_per_key, last_per_key
 from candlehouse.operators.histories import stock_history
 from candlehouse.operators.ordering import number_rows
 from candlehouse.plans.landing import unloadable_reason, with_warehouse_keys
+from candlehouse.plans.maintenance import measured_among
 from candlehouse.plans.profiles import with_stock_ids
-from candlehouse.runtime import checkpoint, together
+from candlehouse.runtime import checkpoint, materialise, together
 from candlehouse.sources.stores import Warehouse
 from candlehouse.sources.table import Table
 
@@ -24,17 +25,21 @@ def first_copies(archive: DataFrame) -> DataFrame:
     return first_per_key(archive.dropna(subset=BAR_KEY), BAR_KEY, DELIVERY_ORDER)
 
 
+def unusable_copies(archive: DataFrame) -> DataFrame:
+    """The distinct rows that lack a symbol or a day, with that `reason`."""
+    reason = first_broken({"no_symbol": F.isnull("symbol"), "no_date": F.isnull("trade_date")})
+    return archive.where("symbol IS NULL OR trade_date IS NULL").distinct().withColumn("reason", reason)
+
+
 def compact_archive(archive: DataFrame, compacted: Table, rejected: Table) -> DataFrame:
     """Replace `compacted` with the first copy and the number of `copies` of each bar, and return it as written."""
     first_copy = F.min(F.struct(*DELIVERY_ORDER, *BAR_VALUES)).alias("first_copy")
     copies = archive.dropna(subset=BAR_KEY).distinct()
     bars = copies.groupBy(*BAR_KEY).agg(first_copy, F.count("*").alias("copies"))
-    reason = first_broken({"no_symbol": F.isnull("symbol"), "no_date": F.isnull("trade_date")})
-    unusable = archive.where("symbol IS NULL OR trade_date IS NULL").distinct().withColumn("reason", reason)
     written, _ = together(
         compacted.spark,
         lambda: compacted.replace(bars.select("*", "first_copy.*")),
-        lambda: rejected.replace(unusable),
+        lambda: rejected.replace(unusable_copies(archive)),
     )
     return written
 
@@ -48,14 +53,15 @@ def register_symbols(archive: DataFrame, companies: Table) -> DataFrame:
 def backfill(archive: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Insert the first copies that the fact table lacks, numbered without gaps in archive order, and return them.
 
-    Old history changes the windows of the facts after it, so the measures are left to `rebuild_measures`.
+    They are measured against their stock's whole history. Stored facts keep the measures they were loaded with.
     """
     companies, calendar, facts = warehouse.companies.read(), warehouse.calendar.read(), warehouse.facts
 
     def insert() -> DataFrame:
-        keyed = with_warehouse_keys(first_copies(archive), companies, calendar).dropna(subset=FACT_KEY)
-        first_id = facts.last_issued("stock_price_id") + 1
-        return facts.append(number_rows(facts.missing(keyed), ["bar_id"], "stock_price_id", start=first_id))
+        keyed = materialise(with_warehouse_keys(first_copies(archive), companies, calendar).dropna(subset=FACT_KEY))
+        missing = keyed.join(facts.read_near(keyed), list(FACT_KEY), "left_anti")
+        numbered = number_rows(missing, ["bar_id"], "stock_price_id", start=facts.last_issued("stock_price_id") + 1)
+        return facts.append(measured_among(numbered, facts.read()).where("is_new"))
 
     def quarantine() -> None:
         keyed = with_warehouse_keys(archive, companies, calendar, copy_id="bar_id")
@@ -69,37 +75,17 @@ def backfill(archive: DataFrame, warehouse: Warehouse) -> DataFrame:
 def merge_restatements(archive: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Upsert the latest copy of each bar into the facts, and return the key and `action` of each changed one.
 
-    The measures of the changed facts, and of those whose window reaches one, are renewed in the same write.
+    Only the archive's years are compared, and only the stocks that change are windowed. The measures of the changed
+    facts, and of those whose window reaches one, are renewed in the same write.
     """
+    facts = warehouse.facts
     latest = last_per_key(archive.dropna(subset=BAR_KEY), BAR_KEY, DELIVERY_ORDER)
     keyed = with_warehouse_keys(latest, warehouse.companies.read(), warehouse.calendar.read())
-    incoming = keyed.dropna(subset=FACT_KEY).select(*FACT_KEY, *BAR_VALUES)
-    merged = merge_rows(warehouse.facts.read(), incoming, FACT_KEY, BAR_VALUES)
-
-    window = stock_history().rowsBetween(1 - MOVING_AVERAGE_ROWS, 0)
-    flagged = with_measures(merged, stock_history()).withColumn("stale", F.expr("any(action != 'kept')").over(window))
-    settled_id = F.coalesce("stock_price_id", ids_above(warehouse.facts.last_issued("stock_price_id")))
-    renewed = checkpoint(flagged.where("stale").withColumn("stock_price_id", settled_id))
-    warehouse.facts.upsert(renewed)
-    return renewed.where("action != 'kept'").select(*FACT_KEY, "action")
-
-
-def replay_loads(archive: DataFrame) -> DataFrame:
-    """The window measures that each bar would have been stored with, given only the bars loaded by its own day.
-
-    Each bar sees another subset of its symbol's history, which no window frame describes. So the history, one
-    entry per day, becomes an array. A bar searches past its nearest entries only if one of them was loaded later.
-    """
-    entry = F.struct("trade_date", F.to_date("ingestion_timestamp").alias("load_date"), "close_price")
-    firsts = first_copies(archive.select(*BAR_KEY, *DELIVERY_ORDER, "close_price"))
-    newest_first = firsts.groupBy("symbol").agg(F.sort_array(F.collect_list(entry), asc=False).alias("history"))
-    histories = newest_first.selectExpr("*", "history.load_date AS loads", "history.close_price AS closes")
-    rows = MOVING_AVERAGE_ROWS
-    windows = f"""
-        transform(loads, (load, i) -> CASE
-            WHEN array_max(slice(loads, i + 1, {rows})) = load THEN slice(closes, i + 1, {rows})
-            ELSE slice(filter(closes, (close, j) -> j >= i AND loads[j] <= load), 1, {rows})
-        END)"""
-    bars = histories.selectExpr("symbol", f"inline(arrays_zip(history, {windows})) AS (bar, window)")
-    measured = bars.select("symbol", "bar.*", "window").withColumns(trailing_measures(F.col("window")))
-    return measured.drop("window")
+    incoming = materialise(keyed.dropna(subset=FACT_KEY).select(*FACT_KEY, *BAR_VALUES))
+    stored = facts.read_near(incoming).select("stock_price_id", *incoming.columns)
+    settled_id = F.coalesce("stock_price_id", ids_above(facts.last_issued("stock_price_id")))
+    changes = materialise(changed_rows(stored, incoming, FACT_KEY, BAR_VALUES).withColumn("stock_price_id", settled_id))
+
+    is_stale = F.bool_or("is_new").over(stock_history().rowsBetween(1 - MOVING_AVERAGE_ROWS, 0))
+    facts.upsert(checkpoint(measured_among(changes, facts.read()).withColumn("stale", is_stale).where("stale")))
+    return changes.select(*FACT_KEY, "action")

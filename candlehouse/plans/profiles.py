@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from candlehouse.layouts import COMPANY_ATTRIBUTES, Layout
-from candlehouse.operators.changes import merge_rows
+from candlehouse.operators.changes import changed_rows
 from candlehouse.operators.dedupe import first_per_key, last_per_key
 from candlehouse.operators.lookup import lookup
 from candlehouse.operators.ordering import number_rows, number_within, over_long_sequences
@@ -17,7 +17,7 @@ from candlehouse.plans.screening import (
     screen_listings,
     screen_overviews,
 )
-from candlehouse.runtime import checkpoint, together
+from candlehouse.runtime import checkpoint, materialise, together
 from candlehouse.sources.feeds import union_feeds
 from candlehouse.sources.stores import Staging
 from candlehouse.sources.table import Table, conform
@@ -48,7 +48,7 @@ def stage_profiles(
     the other provider has no accepted one, go to the quarantine. New keys also avoid those of `copies`, the
     dimensions that the companies will be copied into.
     """
-    screened = _screen_both(overviews, listings)
+    screened = materialise(_screen_both(overviews, listings))
     accepted = screened.where("reason IS NULL").drop("raw_json")
     profiles = checkpoint(_blend(first_per_key(accepted, ["feed", "request_symbol"], ["response_id"])))
 
@@ -74,8 +74,7 @@ def upsert_profiles(overviews: DataFrame, listings: DataFrame, companies: Table)
     recency = ["fetched_at", "response_id"]
     accepted = _screen_both(overviews, listings).where("reason IS NULL").drop("raw_json")
     profiles = last_per_key(_blend(last_per_key(accepted, ["feed", "request_symbol"], recency)), ["symbol"], recency)
-    merged = merge_rows(companies.read(), profiles, ["symbol"], COMPANY_ATTRIBUTES)
-    changes = checkpoint(merged.where("action != 'kept'"))
+    changes = checkpoint(changed_rows(companies.read(), profiles, ["symbol"], COMPANY_ATTRIBUTES))
     unknown = changes.where("action = 'inserted'").drop("ingestion_timestamp")
     inserted = conform(with_stock_ids(unknown, "response_id", companies), companies.layout)
     updated = conform(changes.where("action = 'updated'"), companies.layout)

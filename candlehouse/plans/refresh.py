@@ -4,8 +4,12 @@ Every write is all or nothing and skips what is already stored. So the way to re
 is to run the refresh again; it needs nothing but what is on storage.
 """
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from candlehouse.plans.backlog import load_from_landing
 from candlehouse.plans.landing import replace_landing, stage_bars
 from candlehouse.plans.payloads import stage_payloads
 from candlehouse.plans.profiles import stage_profiles
@@ -18,9 +22,14 @@ from candlehouse.sources.stores import Staging, Warehouse, create_stores
 def refresh(
     spark: SparkSession, feeds_folder: str, staging_folder: str, warehouse_folder: str, feed_format: str = "json"
 ) -> dict[str, DataFrame]:
-    """Run one whole refresh, and return the rows that each of its steps wrote, by step name."""
-    feeds = read_feeds(spark, feeds_folder, feed_format)
-    return dict(refresh_steps(feeds, Staging(spark, staging_folder), Warehouse(spark, warehouse_folder)))
+    """Run one whole refresh, and return the rows that each of its steps wrote, by step name.
+
+    The last entry, 'quarantine', has the `step`, `item` and `reason` of all that this run alone has turned away.
+    """
+    staging, warehouse = Staging(spark, staging_folder), Warehouse(spark, warehouse_folder)
+    earlier = _quarantined(staging, warehouse)
+    written = dict(refresh_steps(read_feeds(spark, feeds_folder, feed_format), staging, warehouse))
+    return {**written, "quarantine": _quarantined(staging, warehouse).join(earlier, earlier.columns, "left_anti")}
 
 
 def refresh_steps(feeds: Feeds, staging: Staging, warehouse: Warehouse) -> Steps:
@@ -32,8 +41,28 @@ def refresh_steps(feeds: Feeds, staging: Staging, warehouse: Warehouse) -> Steps
         lambda: (stage_payloads(feeds.series, staging), stage_bars(staging)),
     )
     yield from [("profiles", profiles), ("payloads", payloads), ("bars", bars)]
+    yield from loading_steps(staging, warehouse)
+
+
+def loading_steps(staging: Staging, warehouse: Warehouse) -> Steps:
+    """The last three steps. The landing table holds all staged bars, but only the due ones meet the stored facts."""
     companies = staging.companies.read()
-    replace_landing(staging.bars.read(), companies, staging.calendar.read(), staging.landing)
-    landing = staging.landing.read()
+    landing = replace_landing(staging.bars.read(), companies, staging.calendar.read(), staging.landing)
     yield "landing", landing
-    yield from publish_steps(landing, companies, warehouse)
+    yield from publish_steps(landing, companies, warehouse, load=partial(load_from_landing, staging))
+
+
+def _quarantined(staging: Staging, warehouse: Warehouse) -> DataFrame:
+    """A snapshot of the quarantines that a refresh writes to. An `item` is a row's key, as JSON."""
+    steps = {
+        staging.rejected_responses: F.col("feed"),
+        staging.rejected_payloads: F.lit("series"),
+        staging.rejected_bars: F.lit("enrich"),
+        warehouse.rejected_companies: F.lit("load_companies"),
+        warehouse.quarantined_bars: F.lit("load_facts"),
+    }
+    items = (
+        table.read().select(step.alias("step"), F.to_json(F.struct(*table.layout.key)).alias("item"), "reason")
+        for table, step in steps.items()
+    )
+    return reduce(DataFrame.union, items)

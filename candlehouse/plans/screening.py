@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlehouse.functions.checks import first_broken, too_long
-from candlehouse.functions.json_text import evaluated_once, is_json, typed_member
+from candlehouse.functions.json_text import evaluated_once, is_json, parse_json, typed_member
 from candlehouse.runtime import checkpoint, together
 from candlehouse.sources.feeds import Feeds, union_feeds
 from candlehouse.sources.table import Table
@@ -35,16 +35,16 @@ def is_readable() -> Column:
 def screen_overviews(responses: DataFrame) -> DataFrame:
     """Add `symbol`, the overview attributes and `reason`."""
     members = {name: F.col("body")[name.capitalize()] for name in OVERVIEW_ATTRIBUTES}
-    parsed = _with_body(responses, F.from_json("raw_json", _OVERVIEW_BODY))
+    parsed = _with_body(responses, parse_json("raw_json", _OVERVIEW_BODY))
     unpacked = parsed.withColumns({"symbol": typed_member(F.col("body.Symbol"), "string"), **members})
     return _with_reason(unpacked, no_symbol=F.isnull("symbol"), too_long=too_long(*OVERVIEW_ATTRIBUTES))
 
 
 def screen_listings(responses: DataFrame) -> DataFrame:
     """Add the listing attributes of the body's first element, and `reason`."""
-    first_element = F.get(F.from_json("raw_json", "array<string>"), 0)
+    first_element = F.get(parse_json("raw_json", "array<string>"), 0)
     first_object = F.when(F.col("raw_json").rlike(_ARRAY_STARTING_WITH_OBJECT), first_element)
-    unpacked = _with_body(responses, F.from_json(first_object, _LISTING_ELEMENT)).withColumns(
+    unpacked = _with_body(responses, parse_json(first_object, _LISTING_ELEMENT)).withColumns(
         {"ipo_date": F.col("body.ipoDate"), "is_active": typed_member(F.col("body.isActivelyTrading"), "boolean")}
     )
     return _with_reason(unpacked, no_listing=F.isnull("body"), too_long=too_long("ipo_date"))

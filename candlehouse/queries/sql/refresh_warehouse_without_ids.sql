@@ -1,12 +1,5 @@
-WITH taken AS (
-    SELECT stock_id FROM dim_profile_data UNION ALL SELECT stock_id FROM warehouse_profile_data
-), staged AS (
-    SELECT symbol, stock_id FROM dim_profile_data
-    UNION ALL
-    SELECT symbol, (SELECT coalesce(max(stock_id), 0) FROM taken) + row_number() OVER (ORDER BY response_id)
-    FROM {{first_profiles}} ANTI JOIN dim_profile_data USING (symbol)
-)
-SELECT *
-FROM {{refreshed_bars}} JOIN staged USING (symbol) ANTI JOIN fact_stock_prices_daily USING (stock_id, date_id)
-WHERE stock_id IN (SELECT stock_id FROM warehouse_profile_data)
-   OR symbol NOT IN (SELECT symbol FROM warehouse_profile_data)
+SELECT * EXCLUDE (in_warehouse)
+FROM {{refreshed_bars}}
+JOIN {{refreshed_companies}} USING (symbol)
+ANTI JOIN fact_stock_prices_daily USING (stock_id, date_id)
+WHERE in_warehouse

@@ -6,9 +6,9 @@ from candlehouse import layouts
 from candlehouse.functions.dates import build_calendar
 from candlehouse.layouts import BAR_ARCHIVE, BAR_KEY, BAR_VALUES, COMPANY_ATTRIBUTES, FACT_KEY, FACTS, MEASURES
 from candlehouse.operators.changes import mark_new
-from candlehouse.plans import archive, maintenance
+from candlehouse.plans import archive, maintenance, replay
 from candlehouse.queries.scratch import Scratch
-from candlehouse.runtime import run_folder, spread
+from candlehouse.runtime import materialise, run_folder, spread
 from candlehouse.sources.stores import Warehouse
 from candlehouse.sources.table import Table, read_table, read_tables
 
@@ -47,13 +47,13 @@ def merge_restated_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconstruct the moving average and return that each bar got from what was known on the day it was loaded."""
-    return archive.replay_loads(read_table(spark, data_dir, BAR_ARCHIVE))
+    return replay.replay_loads(read_table(spark, data_dir, BAR_ARCHIVE))
 
 
 def rebuild_fact_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the fact table with all eight measures computed afresh over each stock's full history."""
-    target = Table(spark, run_folder(spark, "rebuild-measures"), FACTS)
-    rebuilt = maintenance.rebuild_measures(read_table(spark, data_dir, FACTS), target)
+    rebuilt = materialise(maintenance.with_fresh_measures(read_table(spark, data_dir, FACTS)))
+    Table(spark, run_folder(spark, "rebuild-measures"), FACTS).replace(rebuilt)
     return rebuilt.select(*FACT_KEY, "stock_price_id", *BAR_VALUES, "prev_close", *MEASURES)
 
 

@@ -1,12 +1,16 @@
 """Relational databases as a source and a sink, through Spark's JDBC connector."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
+from dataclasses import dataclass, field, replace
 from typing import Self
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from candlehouse.runtime import is_local
+from candlehouse.sources.relations import Relation, definition
 
 SETTING_PREFIX = "spark.candlehouse.jdbc."
 _REPLACE_ATTEMPTS = 3
@@ -16,13 +20,14 @@ _REPLACE_ATTEMPTS = 3
 class Database:
     """A database address with its JDBC properties, such as `user`, `password` and `driver`.
 
-    At most `connections` tasks talk to the database at once.
+    At most `connections` tasks talk to the database at once. `prefix` is put before every table name.
     """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     rows_per_round_trip: int = 10_000
+    prefix: str = ""
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> Self:
@@ -37,23 +42,43 @@ class Database:
         return cls(settings.pop("url"), settings)
 
     @classmethod
-    def for_trial(cls, spark: SparkSession) -> Self:
-        """The configured database or, in a local session without one, an in-memory one that only its process sees.
+    @contextmanager
+    def for_trial(cls, spark: SparkSession, *tables: str) -> Iterator[Self]:
+        """Give a database with a new prefix, so that it starts empty, and drop these tables of it afterwards.
 
-        That one is Derby, which ships with Spark and needs no server. It stores Spark's strings as CLOBs, which it
-        cannot compare, so filters stay in Spark.
+        It is the configured database or, in a local session without one, an in-memory one that only its process
+        sees. That one is Derby, which ships with Spark and needs no server. It stores Spark's strings as CLOBs, which
+        it cannot compare, so filters stay in Spark.
         """
+        trial = f"trial_{uuid.uuid4().hex[:16]}_"
         if spark.conf.get(f"{SETTING_PREFIX}url", None) or not is_local(spark):
-            return cls.from_settings(spark)
-        # Derby would otherwise leave a log file in the working directory.
-        spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-        return cls("jdbc:derby:memory:candlehouse;create=true", {"pushDownPredicate": "false"})
+            database = replace(cls.from_settings(spark), prefix=trial)
+        else:
+            # Derby would otherwise leave a log file in the working directory.
+            spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+            database = cls(f"jdbc:derby:memory:{trial};create=true", {"pushDownPredicate": "false"}, prefix=trial)
+        try:
+            yield database
+        finally:
+            with database._connection(spark) as connection:
+                for table in reversed(tables):
+                    if _has_table(connection, trial + table):
+                        connection.createStatement().execute(f"DROP TABLE {trial}{table}")
+
+    def create(self, spark: SparkSession, *relations: Relation) -> None:
+        """Create, with their keys, those of the tables that are missing. Name parents before their children."""
+        with self._connection(spark) as connection:
+            for relation in relations:
+                if not _has_table(connection, self.prefix + relation.name):
+                    statement = definition(relation, self.prefix, derby=self.url.startswith("jdbc:derby:"))
+                    connection.createStatement().execute(statement)
 
     def read(self, spark: SparkSession, table: str, split_by: str) -> DataFrame:
         """Read `table` in parallel ranges of the integer column `split_by`; each row falls in exactly one."""
-        lowest, highest = self._ask(spark, f'SELECT min("{split_by}") AS low, max("{split_by}") AS high FROM {table}')
+        lowest, highest = self._ask(spark, f'min("{split_by}") AS low, max("{split_by}") AS high', table)
         reader = spark.read.format("jdbc").options(**self._options(), fetchsize=self.rows_per_round_trip)
-        return reader.load(dbtable=table, partitionColumn=split_by, lowerBound=lowest or 0, upperBound=highest or 0)
+        ranges = {"partitionColumn": split_by, "lowerBound": lowest or 0, "upperBound": highest or 0}
+        return reader.load(dbtable=self.prefix + table, **ranges)
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Replace the rows of `table`. An existing table is emptied, not dropped, so its constraints stay.
@@ -64,21 +89,35 @@ class Database:
         expected = rows.count()
         for _ in range(_REPLACE_ATTEMPTS):
             self._write(table, rows, "overwrite")
-            (written,) = self._ask(rows.sparkSession, f"SELECT count(*) AS written FROM {table}")
+            (written,) = self._ask(rows.sparkSession, "count(*) AS written", table)
             if written == expected:
                 return
         raise RuntimeError(f"{table} holds {written} rows instead of {expected}.")
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Add `rows` to `table`, creating it if need be. Only a unique key there rules out doubles from retries."""
+        """Add `rows` to `table`. With the keys that `create` gives it, a task that would double rows fails the job."""
         self._write(table, rows, "append")
 
-    def _ask(self, spark: SparkSession, aggregate: str) -> Row:
-        return spark.read.format("jdbc").options(**self._options()).load(dbtable=f"({aggregate}) answer").first()
+    def _ask(self, spark: SparkSession, aggregates: str, table: str) -> Row:
+        question = f"(SELECT {aggregates} FROM {self.prefix}{table}) answer"
+        return spark.read.format("jdbc").options(**self._options()).load(dbtable=question).first()
 
     def _write(self, table: str, rows: DataFrame, mode: str) -> None:
         writer = rows.write.format("jdbc").options(**self._options(), batchsize=self.rows_per_round_trip)
-        writer.save(mode=mode, dbtable=table, truncate=True)
+        writer.save(mode=mode, dbtable=self.prefix + table, truncate=True)
+
+    def _connection(self, spark: SparkSession) -> closing[JavaObject]:
+        """A connection for the statements that Spark's connector cannot send, opened the way that it opens its own."""
+        settings = spark._jvm.PythonUtils.toScalaMap({"url": self.url, "dbtable": "unused", **self.properties})
+        options = getattr(spark._jvm, "org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions")(settings)
+        dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+        return closing(dialect.createConnectionFactory(options).apply(-1))
 
     def _options(self) -> dict[str, str | int]:
         return {"url": self.url, "numPartitions": self.connections, "preferTimestampNTZ": "true", **self.properties}
+
+
+def _has_table(connection: JavaObject, name: str) -> bool:
+    catalog = connection.getMetaData()
+    stored_name = name.upper() if catalog.storesUpperCaseIdentifiers() else name
+    return catalog.getTables(None, connection.getSchema(), stored_name, None).next()

@@ -19,8 +19,10 @@ class Staging:
         self.calendar = Table(spark, root, layouts.CALENDAR)
         self.companies = Table(spark, root, layouts.STAGED_COMPANIES)
         self.payloads = Table(spark, root, layouts.PAYLOADS)
+        self.seen_bodies = Table(spark, root, layouts.SEEN_BODIES)
         self.bars = Table(spark, root, layouts.STAGED_BARS)
-        self.landing = Table(spark, root, layouts.LANDING)
+        self.parsed_payloads = Table(spark, root, layouts.PARSED_PAYLOADS)
+        self.landing = Table(spark, root, layouts.TRACED_LANDING)
         self.rejected_responses = Table(spark, root, layouts.REJECTED_RESPONSES)
         self.rejected_payloads = Table(spark, root, layouts.REJECTED_PAYLOADS)
         self.rejected_bars = Table(spark, root, layouts.REJECTED_BARS)
@@ -35,6 +37,8 @@ class Warehouse:
         self.calendar = Table(spark, root, layouts.CALENDAR)
         self.companies = Table(spark, root, layouts.COMPANIES)
         self.facts = Table(spark, root, layouts.FACTS)
+        self.offered_years = Table(spark, root, layouts.OFFERED_YEARS)
+        self.quarantined_bars = Table(spark, root, layouts.QUARANTINED_BARS)
         self.rejected_companies = Table(spark, root, layouts.REJECTED_COMPANIES)
         self.rejected_landing = Table(spark, root, layouts.REJECTED_LANDING)
         self.rejected_archive_bars = Table(spark, root, layouts.REJECTED_ARCHIVE_BARS)
@@ -47,6 +51,7 @@ def count_rejects(staging: Staging, warehouse: Warehouse) -> DataFrame:
         staging.rejected_payloads,
         staging.rejected_bars,
         warehouse.rejected_companies,
+        warehouse.quarantined_bars,
         warehouse.rejected_landing,
         warehouse.rejected_archive_bars,
     )

@@ -30,10 +30,17 @@ class Inbox:
         return reader.load(f"{self.root}/{layout.name}", recursiveFileLookup=True)
 
 
-def drain(stream: DataFrame, progress_folder: str, handle: Callable[[DataFrame], object], mode: str = "append") -> None:
-    """Pass each batch that `progress_folder` doesn't record as done to `handle`, and stop when none is left."""
-    writer = stream.writeStream.outputMode(mode).foreachBatch(lambda batch, _: handle(batch))
-    writer.trigger(availableNow=True).start(checkpointLocation=progress_folder).awaitTermination()
+def drain(stream: DataFrame, progress_folder: str, handle: Callable[[DataFrame], object]) -> int:
+    """Pass each batch that `progress_folder` doesn't record as done to `handle`, and return how many there were."""
+    handled = []
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        handle(batch)
+        handled.append(batch_id)
+
+    writer = stream.writeStream.foreachBatch(run).trigger(availableNow=True)
+    writer.start(checkpointLocation=progress_folder).awaitTermination()
+    return len(handled)
 
 
 def replay(

@@ -2,52 +2,33 @@
 
 from pyspark.sql import DataFrame
 
-from candlehouse.layouts import BAR_KEY, SERIES_RESPONSES
-from candlehouse.operators.changes import mark_new
-from candlehouse.operators.dedupe import first_per_key
-from candlehouse.plans.landing import enrich_bars, unloadable_reason, unparsed_payloads, winning_bars
+from candlehouse.layouts import SERIES_RESPONSES
+from candlehouse.plans.backlog import load_from_staged_bars
+from candlehouse.plans.landing import stage_bars
 from candlehouse.plans.payloads import stage_payloads
-from candlehouse.plans.publish import calendar_days_in, insert_facts
-from candlehouse.runtime import checkpoint, together
 from candlehouse.sources.stores import Staging, Warehouse
 from candlehouse.streaming.inbox import Inbox, drain
 
 
 def stage_arrivals(inbox: Inbox, staging: Staging, progress_folder: str) -> None:
-    """Stage the new payloads. The staging table itself is the memory of what was seen, so nothing ever expires."""
+    """Stage the new payloads. The staging store itself is the memory of what was seen, so nothing ever expires."""
     drain(inbox.stream(SERIES_RESPONSES), progress_folder, lambda responses: stage_payloads(responses, staging))
 
 
 def load_arrivals(inbox: Inbox, staging: Staging, warehouse: Warehouse, progress_folder: str) -> None:
-    """Stage each batch of responses and insert the facts that follow from it."""
+    """Stage each batch of responses and insert the facts that follow from it.
 
-    def handle(responses: DataFrame) -> None:
-        stage_payloads(responses, staging)
-        load_staged_payloads(staging, warehouse)
-
-    drain(inbox.stream(SERIES_RESPONSES), progress_folder, handle)
-    # Payloads that were staged before the first run are loaded even if no response has arrived yet.
-    if not staging.bars.exists():
-        load_staged_payloads(staging, warehouse)
+    Bars that another job has staged but not loaded, or whose company has arrived since, are loaded along with them,
+    and also if no response is new.
+    """
 
+    def load_what_is_staged() -> None:
+        stage_bars(staging)
+        load_from_staged_bars(staging, warehouse)
 
-def load_staged_payloads(staging: Staging, warehouse: Warehouse) -> None:
-    """Insert as facts the bars that payloads have brought since the last call.
+    def handle(responses: DataFrame) -> None:
+        stage_payloads(responses, staging)
+        load_what_is_staged()
 
-    The table of staged bars supplies the earlier history of their symbols. It also records the progress, and is
-    therefore written last: a failure before that repeats the work and doubles nothing.
-    """
-    offered, unusable = winning_bars(unparsed_payloads(staging))
-    known = staging.bars.read().join(offered.select("symbol").distinct(), "symbol", "left_semi")
-    # One shuffle by symbol serves both the merge, where a known bar beats an offered one, and the windows.
-    histories = first_per_key(mark_new(known, offered).repartition("symbol"), BAR_KEY, ["is_new"])
-    enriched = enrich_bars(histories, warehouse.companies.read(), warehouse.calendar.read())
-    fresh = checkpoint(enriched.where("is_new").withColumn("reason", unloadable_reason()))
-    loadable = fresh.where("reason IS NULL")
-    rejected = unusable.unionByName(fresh.where("reason IS NOT NULL").select(unusable.columns))
-    together(
-        staging.spark,
-        lambda: insert_facts(loadable, warehouse.facts, calendar_days_in(loadable)),
-        lambda: staging.rejected_bars.insert_missing(rejected),
-    )
-    staging.bars.append(fresh)
+    if not drain(inbox.stream(SERIES_RESPONSES), progress_folder, handle):
+        load_what_is_staged()

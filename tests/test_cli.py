@@ -7,12 +7,23 @@ import pytest
 from candlehouse import layouts
 from candlehouse.cli import main
 from candlehouse.functions.dates import build_calendar
+from candlehouse.plans.maintenance import rebuild_measures
 from candlehouse.queries.catalog import all_queries
 from candlehouse.sources.database import SETTING_PREFIX
 from candlehouse.sources.feeds import capture_feed
 from candlehouse.sources.table import read_table
 from candlehouse.streaming.monitors import FAILURE_BURSTS
-from tests.support import archived_bar, frame, history, response, series_body, session_settings, tuples, write_tables
+from tests.support import (
+    archived_bar,
+    frame,
+    history,
+    response,
+    series_body,
+    session_settings,
+    tuples,
+    with_ids,
+    write_tables,
+)
 
 
 def test_a_warehouse_is_built_kept_current_and_queried(spark, tmp_path, staging, warehouse, capsys):
@@ -33,6 +44,8 @@ def test_a_warehouse_is_built_kept_current_and_queried(spark, tmp_path, staging,
     main(["backfill", archive, warehouse.root])
     main(["merge", archive, warehouse.root])
     main(["update", "failure_bursts", feeds, warehouse.root])
+    main(["compact", warehouse.root, "failed_requests"])
+    main(["retry", staging.root, warehouse.root])
     main(["rejects", staging.root, warehouse.root])
     main(["compact", warehouse.root, layouts.FACTS.name])
     main(["stale", warehouse.root])
@@ -48,11 +61,13 @@ def test_a_warehouse_is_built_kept_current_and_queried(spark, tmp_path, staging,
 
 def test_a_warehouse_goes_out_to_a_database_and_comes_back(spark, tmp_path, warehouse):
     warehouse.calendar.create(build_calendar(spark))
-    warehouse.facts.create(frame(spark, layouts.FACTS, history(1, [1.5, None])))
+    warehouse.companies.create(frame(spark, layouts.COMPANIES, [{"stock_id": 1, "symbol": "AAA"}]))
+    rebuild_measures(frame(spark, layouts.FACTS, with_ids(history(1, [1.5, None]))), warehouse.facts)
     copy = str(tmp_path / "copy")
     with session_settings(spark, {f"{SETTING_PREFIX}url": "jdbc:derby:memory:dashboards;create=true"}):
         main(["publish", warehouse.root])
         main(["import-table", copy, layouts.FACTS.name])
+        main(["enrich-database", copy])
     assert tuples(read_table(spark, copy, layouts.FACTS)) == tuples(warehouse.facts.read())
 
 

@@ -1,5 +1,6 @@
 """The JDBC source and sink, on an in-memory database inside the session's own JVM."""
 
+import json
 import uuid
 
 import pytest
@@ -7,9 +8,18 @@ from py4j.protocol import Py4JJavaError
 
 from candlehouse import layouts
 from candlehouse.functions.dates import build_calendar
-from candlehouse.plans.exchange import import_table, publish_star_schema
+from candlehouse.plans.exchange import (
+    STAGING_RELATIONS,
+    enrich_in_database,
+    fetch,
+    import_table,
+    insert,
+    publish_star_schema,
+)
+from candlehouse.sources import relations
 from candlehouse.sources.database import SETTING_PREFIX, Database
-from tests.support import frame, history, session_settings, tuples
+from candlehouse.sources.table import Table
+from tests.support import frame, history, series_body, session_settings, tuples, with_ids
 
 
 @pytest.fixture
@@ -50,19 +60,70 @@ def test_parallel_ranges_return_each_row_once(spark, database):
     assert tuples(read_back) == tuples(rows)
 
 
-def test_publishing_inserts_only_what_the_database_lacks(spark, database, staging, warehouse):
-    def publish():
-        return [rows.count() for rows in publish_star_schema(warehouse, database).values()]
-
+@pytest.fixture
+def stocked(spark, warehouse):
+    """A warehouse with two made-up companies whose symbols differ only by a space."""
+    companies = [{"stock_id": 1, "symbol": "Äa "}, {"stock_id": 2**40, "symbol": "Äa", "name": "\U0001f4c8" * 255}]
     warehouse.calendar.create(build_calendar(spark))
-    warehouse.companies.create(frame(spark, layouts.COMPANIES, [{"stock_id": 1, "symbol": "Äa "}]))
-    warehouse.facts.create(frame(spark, layouts.FACTS, history(1, [1.0, None])))
-    assert publish() == [7670, 1, 2]
-    warehouse.facts.insert_missing(frame(spark, layouts.FACTS, history(1, [9.0, 9.0, 3.0])))
-    assert publish() == [0, 0, 1]
-
-    import_table(database, "dim_profile_data", staging.companies)
-    assert tuples(staging.companies.read()) == tuples(warehouse.companies.read())
+    warehouse.companies.create(frame(spark, layouts.COMPANIES, companies))
+    warehouse.facts.create(frame(spark, layouts.FACTS, with_ids(history(1, [1.0, None]), first_id=2**50)))
+    return warehouse
+
+
+def test_publishing_and_importing_add_only_what_is_missing(spark, tmp_path, database, staging, stocked):
+    copy = Table(spark, str(tmp_path / "copy"), layouts.FACTS)
+
+    def publish_and_import():
+        published = [rows.count() for rows in publish_star_schema(stocked, database).values()]
+        return [*published, import_table(database, relations.FACTS.name, copy).count()]
+
+    assert publish_and_import() == [7670, 2, 2, 2]
+    stocked.facts.insert_missing(frame(spark, layouts.FACTS, with_ids(history(1, [9.0, 9.0, 3.0]), first_id=2**51)))
+    assert publish_and_import() == [0, 0, 1, 1]
+    assert tuples(copy.read(), "stock_price_id", "moving_avg") == [(2**50, 1), (2**50 + 10, 1), (2**51 + 20, 2)]
+
+    import_table(database, relations.COMPANIES.name, staging.companies)
+    assert tuples(staging.companies.read()) == tuples(stocked.companies.read())
+
+
+def test_an_import_never_reuses_an_id_of_the_store(spark, tmp_path, database, staging, stocked):
+    publish_star_schema(stocked, database)
+    facts = Table(spark, str(tmp_path / "copy"), layouts.FACTS)
+    facts.create(frame(spark, layouts.FACTS, with_ids(history(7, [5.0]), first_id=2**50)))
+    imported = import_table(database, relations.FACTS.name, facts)
+    assert tuples(imported, "stock_price_id") == [(2**50 + 1,), (2**50 + 11,)]
+    staging.companies.create(frame(spark, layouts.STAGED_COMPANIES, [{"stock_id": 1, "symbol": "OTHER"}]))
+    with pytest.raises(ValueError, match="another symbol"):
+        import_table(database, relations.COMPANIES.name, staging.companies)
+
+
+def test_the_published_tables_enforce_their_keys(spark, database, stocked):
+    publish_star_schema(stocked, database)
+    sound = {"stock_price_id": 1, "stock_id": 1, "date_id": 20250101}
+    faults = [{"stock_price_id": 2**50}, {"date_id": 20240101}, {"stock_id": 5}, {"date_id": 1}, {"stock_id": None}]
+    for fault in faults:
+        with pytest.raises(Py4JJavaError, match="duplicate key|foreign key|NULL value"):
+            insert(database, relations.FACTS, frame(spark, layouts.FACTS, [sound | fault]))
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        insert(database, relations.COMPANIES, frame(spark, layouts.COMPANIES, [{"stock_id": 3, "symbol": "Äa"}]))
+    insert(database, relations.FACTS, frame(spark, layouts.FACTS, [sound]))
+    assert fetch(spark, database, relations.FACTS).count() == 3
+
+
+def test_enrichment_takes_in_later_rows_and_quarantines_bars_without_keys(spark, database, staging):
+    def stage_and_enrich(number, symbol, closes):
+        payload = {"id": number, "data_hash": str(number), "raw_json": json.dumps(series_body(symbol, closes))}
+        insert(database, relations.PAYLOADS, frame(spark, layouts.PAYLOADS, [payload]))
+        enrich_in_database(database, staging.rejected_bars)
+        return tuples(fetch(spark, database, relations.LANDING), "date_id", "moving_avg")
+
+    database.create(spark, *STAGING_RELATIONS)
+    insert(database, relations.DAYS, build_calendar(spark))
+    assert stage_and_enrich(1, "AAA", {"2009-12-31": 10, "2025-04-02": 50, "n/a": 1}) == []
+    insert(database, relations.COMPANIES, frame(spark, layouts.COMPANIES, [{"stock_id": 1, "symbol": "AAA"}]))
+    assert stage_and_enrich(2, "AAA ", {"2025-04-01": 30}) == [(20250402, 30)]
+    assert stage_and_enrich(3, "AAA", {"2025-04-01": 60}) == [(20250401, 35), (20250402, 40)]
+    assert tuples(staging.rejected_bars.read(), "reason") == [("bad_date",), ("no_calendar_day",), ("no_company",)]
 
 
 def test_the_address_and_credentials_come_from_settings_and_are_never_shown(spark):

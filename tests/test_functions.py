@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from candlehouse import layouts
 from candlehouse.functions.dates import build_calendar, key_date
 from candlehouse.functions.decimals import to_decimal
-from candlehouse.functions.json_text import canonical_json, is_json
+from candlehouse.functions.json_text import is_json, json_spellings
 from candlehouse.functions.measures import with_measures
 from candlehouse.functions.text import read_date, read_price, read_volume
 from candlehouse.operators.histories import stock_history
@@ -22,7 +22,7 @@ from tests.support import frame, history, session_settings, tuples
 
 # Deliberately broken text, made up for these tests.
 MALFORMED = ["{'a': 1}", '{"a": NaN}', '"\\q"', '"a\tb"', "[1,]", "01", "\ufeff{}"]
-NOT_JSON = [None, "", " ", "{} x", "{}{}", "1,2", "1] x", *MALFORMED]
+NOT_JSON = [None, "", " ", "{} x", "{}{}", "1,2", "1] x", '1, "a": 2', '1], "a": [2', "1}", *MALFORMED]
 
 JSON_VALUES = st.recursive(
     st.none() | st.booleans() | st.integers() | st.text(),
@@ -42,6 +42,10 @@ def apply(spark, expression, values, arrow_type=pa.string()):
     return [result for (result,) in rows.select(expression(F.col("value"))).collect()]
 
 
+def canonical_json(body):
+    return json_spellings(body).canonical
+
+
 @pytest.mark.parametrize("ansi", ["true", "false"])
 @pytest.mark.parametrize(
     ("reader", "readable", "unreadable"),
@@ -79,6 +83,20 @@ def test_the_two_json_validators_agree(spark, bodies):
     assert apply(spark, is_json, bodies) == [text is not None for text in apply(spark, canonical_json, bodies)]
 
 
+def test_long_strings_long_numbers_and_deep_nesting_are_json(spark):
+    bodies = [f'["{"x" * 21_000_000}"]', "7" * 5000, f"[0.{'7' * 1200}]", '{"a": [' * 600 + "]}" * 600]
+    assert apply(spark, is_json, bodies) == [True] * 4
+    assert apply(spark, lambda body: canonical_json(body).isNotNull(), bodies) == [True] * 4
+
+
+def test_the_exact_spelling_keeps_the_digits_of_fractions(spark):
+    bodies = ['{"a":1.50,"b":"1.50","a":[1e3,0.00001]}', '{"a":1}']
+    assert list(map(tuple, apply(spark, json_spellings, bodies))) == [
+        ('{"a": [1000.0, 1e-05], "b": "1.50"}', '{"a": [1e3, 0.00001], "b": "1.50"}'),
+        ('{"a": 1}', None),
+    ]
+
+
 def test_canonical_text_ignores_spacing_and_escapes_but_not_member_order(spark):
     spellings = {
         ' {\n"b" :1,"a":[ 1,2 ]}\n': '{"b": 1, "a": [1, 2]}',

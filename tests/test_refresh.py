@@ -3,12 +3,13 @@
 import pytest
 
 from candlehouse import layouts
+from candlehouse.plans.backlog import retry_quarantined
 from candlehouse.plans.landing import unparsed_payloads
-from candlehouse.plans.refresh import refresh_steps
+from candlehouse.plans.refresh import refresh, refresh_steps
 from candlehouse.sources.feeds import Feeds
 from candlehouse.sources.stores import Staging, Warehouse
 from candlehouse.sources.table import Table
-from tests.support import frame, response, series_body, tuples
+from tests.support import frame, response, series_body, tuples, unreadable, write_tables
 
 FIRST_DAY_SERIES = [
     response(1, series_body("AAA", {"2009-12-31": 80, "2025-04-28": 100, "2025-04-30": 120, "n/a": 1})),
@@ -41,7 +42,7 @@ def test_a_rerun_changes_nothing_and_a_later_day_only_inserts(spark, staging, wa
     run(spark, FIRST_DAY_SERIES, staging, warehouse)
     assert measures(warehouse) == FIRST_DAY_FACTS
     assert tuples(staging.rejected_bars.read(), "date_text", "reason") == [("n/a", "bad_date")]
-    assert tuples(warehouse.rejected_landing.read(), "close_price", "reason") == [(5, "null_stock"), (80, "null_date")]
+    assert tuples(warehouse.quarantined_bars.read(), "close_price", "reason") == [(5, "null_stock"), (80, "null_date")]
     assert unparsed_payloads(staging).isEmpty()
 
     after_first = contents(staging, warehouse)
@@ -73,3 +74,40 @@ def test_nothing_is_loaded_from_an_empty_landing_table(spark, staging, warehouse
     assert staging.companies.read().count() == staging.payloads.read().count() == 1
     assert warehouse.companies.read().isEmpty()
     assert warehouse.calendar.read().count() == staging.calendar.read().count() == 7670
+
+
+def test_a_later_refresh_meets_only_the_facts_of_its_new_bars(spark, staging, warehouse):
+    run(spark, [response(1, series_body("AAA", {"2015-06-01": 10, "2025-04-28": 20}))], staging, warehouse)
+    run(spark, [response(2, series_body("AAA", {"2025-04-29": 30}))], staging, warehouse)
+    with unreadable(warehouse.facts, 2015):
+        run(spark, [response(3, series_body("AAA", {"2025-04-30": 60}))], staging, warehouse)
+    assert measures(warehouse)[2:] == [(20250429, 30, 20, 50), (20250430, 60, 30, 100)]
+
+
+def test_quarantined_bars_are_loaded_once_their_company_arrives(spark, staging, warehouse, failing_writes):
+    run(spark, FIRST_DAY_SERIES, staging, warehouse)
+    staging.companies.append(frame(spark, layouts.STAGED_COMPANIES, [{"stock_id": 9, "symbol": "UNKNOWN"}]))
+    with failing_writes(warehouse.quarantined_bars), pytest.raises(OSError, match="storage is down"):
+        retry_quarantined(staging, warehouse)
+    facts = tuples(warehouse.facts.read())
+
+    retried = tuples(retry_quarantined(staging, warehouse), "symbol", "outcome", "stock_id", "stock_price_id")
+    assert retried == [("AAA", "null_date", None, None), ("UNKNOWN", "loaded", 9, facts[-1][0])]
+    assert tuples(retry_quarantined(staging, warehouse), "symbol", "outcome") == [("AAA", "null_date")]
+    assert tuples(warehouse.facts.read()) == facts
+    assert len(facts) == 3
+
+
+def test_a_refresh_reports_only_what_it_has_quarantined_itself(spark, tmp_path, staging, warehouse):
+    def quarantined(series):
+        folder = write_tables(tmp_path, {layouts.SERIES_RESPONSES.name: series})
+        return tuples(refresh(spark, folder, staging.root, warehouse.root, "parquet")["quarantine"], "step", "reason")
+
+    assert quarantined(FIRST_DAY_SERIES[1:]) == [("load_facts", "null_stock"), ("series", "not_json")]
+    overlapping = [response(number, series_body("AAA", {"n/a": number // 2})) for number in (4, 5, 6)]
+    nameless = response(7, series_body(None, {"n/a": 1}))
+    assert quarantined([*FIRST_DAY_SERIES[1:], *overlapping, nameless]) == [
+        ("enrich", "bad_date"),
+        ("enrich", "bad_date"),
+        ("enrich", "no_symbol"),
+    ]

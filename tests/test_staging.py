@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from candlehouse import layouts
+from candlehouse.plans import payloads
 from candlehouse.plans.payloads import stage_payloads
 from candlehouse.plans.profiles import stage_profiles, upsert_profiles
 from candlehouse.plans.screening import screen_overviews
@@ -90,7 +91,7 @@ def test_payloads_are_staged_once_under_rising_ids(spark, staging, last_response
     )
     first_ids = tuples(stage_payloads(captured, staging), "id", "response_id", "data_hash")
     assert [row[1:] for row in first_ids] == [(-3, content_hash(body)), (last_response_id, content_hash(reordered))]
-    assert first_ids[0][0] > 50
+    assert [row[0] for row in first_ids] == [51, 52]
     assert stage_payloads(captured, staging).isEmpty()
     assert tuples(staging.payloads.read(), "id", "response_id", "data_hash")[1:] == first_ids
     assert tuples(staging.rejected_payloads.read(), "response_id", "raw_json") == [(6, "<html>"), (7, None)]
@@ -113,11 +114,30 @@ def test_streamed_payloads_match_a_brute_force_run(spark, awkward_dir):
     assert tuples(stream_stage_payloads(spark, awkward_dir)) == sorted(expected)
 
 
-def test_unquoted_volumes_follow_the_same_rules_as_quoted_ones(spark):
-    volumes = {"a": "7", "b": "12345678.9", "c": "1e3", "d": "null"}
-    entries = ", ".join(f'"{name}": {{"5. volume": {volume}}}' for name, volume in volumes.items())
-    bars = flatten_series(frame(spark, layouts.PAYLOADS, [{"raw_json": f'{{"{SERIES}": {{{entries}}}}}'}]))
-    assert tuples(bars, "date_text", "trade_volume") == [("a", 7), ("b", 12345678), ("c", None), ("d", None)]
+def test_unquoted_volumes_follow_the_same_rules_as_quoted_ones_before_and_after_staging(spark, staging):
+    volumes = {"7": 7, "12345678.9": 12345678, "1e3": None, "null": None, "0.00001": 0}
+    volumes["12345678901234567.5"] = 12345678901234567
+    entries = ", ".join(f'"{text}": {{"5. volume": 1, "5. volume": {text}}}' for text in volumes)
+    body = f'{{"{SERIES}": {{{entries}}}}}'
+    staged = stage_payloads(responses(spark, response(1, body)), staging)
+    for stored in (frame(spark, layouts.PAYLOADS, [{"raw_json": body}]), staged):
+        assert tuples(flatten_series(stored), "date_text", "trade_volume") == sorted(volumes.items())
+
+
+def test_a_body_that_comes_again_byte_for_byte_is_parsed_once(spark, staging, monkeypatch):
+    parsed, parse = [], payloads._with_content_hash
+    monkeypatch.setattr(payloads, "_with_content_hash", lambda bodies: parsed.append(bodies.count()) or parse(bodies))
+    first = [response(1, "[1]"), response(2, "[1]"), response(3, "[ 1 ]"), response(4, "<html>"), response(5, "<html>")]
+    stage_payloads(responses(spark, *first, *first), staging)
+    stage_payloads(responses(spark, *first, response(6, "[ 1 ]"), response(7, "[2]")), staging)
+    assert parsed == [3, 1]
+    assert tuples(staging.payloads.read(), "id", "response_id") == [(1, 1), (2, 7)]
+    assert tuples(staging.rejected_payloads.read(), "response_id") == [(4,), (5,)]
+
+
+def test_an_overview_with_a_huge_member_is_accepted(spark):
+    body = f'{{"Description": "{"x" * 21_000_000}", "Shares": {"7" * 1200}, "Symbol": "AAA"}}'
+    assert tuples(screen_overviews(responses(spark, response(1, body))), "symbol", "reason") == [("AAA", None)]
 
 
 def test_filters_do_not_make_spark_parse_a_body_again(spark, awkward_dir):

@@ -2,12 +2,15 @@
 
 from datetime import date
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from candlehouse import layouts
 from candlehouse.analytics import performance, risk, trends
 from candlehouse.functions.dates import build_calendar
-from candlehouse.plans import archive, maintenance, publish
+from candlehouse.plans import archive, maintenance, publish, replay
 from candlehouse.sources.table import Table
 from tests.support import NOON, archived_bar, frame, history, physical_plan, tuples
 
@@ -43,6 +46,40 @@ def test_backfill_numbers_in_archive_order_and_runs_only_once(bars, stocked):
     assert tuples(rejected, "bar_id", "reason") == [(3, "no_company"), (4, "no_calendar_day")]
 
 
+def test_backfilled_facts_are_measured_and_stored_ones_stay(bars, stocked):
+    stored = tuples(stocked.facts.read())
+    added = archive.backfill(bars, stocked)
+    assert tuples(added, "close_price", "moving_avg", "daily_return", "is_bullish_day") == [
+        (1, 1, None, False),
+        (2, 1.5, 100, False),
+    ]
+    assert tuples(stocked.facts.read())[:10] == stored
+
+
+def test_a_correction_windows_only_its_own_stock(spark):
+    facts = frame(spark, layouts.FACTS, history(1, [1.0, 2.0, 3.0]) + history(2, [5.0] * 9))
+    measured = maintenance.measured_among(frame(spark, layouts.FACTS, history(1, [4.0])), facts)
+    assert tuples(measured, "close_price", "moving_avg", "is_new") == [(2, 3, False), (3, 3, False), (4, 4, True)]
+
+
+@settings(deadline=None, database=None, derandomize=True)
+@given(st.lists(st.lists(st.integers(0, 9), min_size=1, max_size=70), min_size=1, max_size=4))
+def test_the_search_for_predecessors_matches_a_plain_scan(histories):
+    loads = np.concatenate(histories)
+    lengths = list(map(len, histories))
+    starts = np.repeat(np.cumsum(lengths) - lengths, lengths)
+    found = np.column_stack(replay.nearest_not_above(loads, starts, 3)).tolist()
+    for position, start in enumerate(starts):
+        known = [earlier for earlier in reversed(range(start, position)) if loads[earlier] <= loads[position]]
+        assert found[position] == [*known, -1, -1, -1][:3]
+
+
+def test_a_very_long_history_loaded_in_reverse_is_searched_quickly():
+    loads = np.append(0, np.arange(500_000, 0, -1))
+    nearest, second = replay.nearest_not_above(loads, np.zeros_like(loads), 2)
+    assert (set(nearest[1:]), set(second)) == ({0}, {-1})
+
+
 def test_a_merge_leaves_the_measures_that_a_rebuild_would(spark, tmp_path, bars, stocked):
     changes = archive.merge_restatements(bars, stocked)
     assert tuples(changes) == [(1, 20241201, "inserted"), (1, 20241202, "inserted"), (1, 20241231, "updated")]
@@ -78,7 +115,7 @@ def test_a_company_whose_symbol_is_taken_is_quarantined_once(spark, stocked):
     assert publish.load_companies(staged, stocked).first().ingestion_timestamp != NOON
     assert publish.load_companies(staged, stocked).isEmpty()
     assert tuples(stocked.companies.read(), "stock_id", "symbol") == [(1, "AAA"), (3, "aaa")]
-    assert tuples(stocked.rejected_companies.read(), "stock_id", "reason") == [(2, "symbol_taken")]
+    assert tuples(stocked.rejected_companies.read(), "stock_id", "reason") == [(2, "symbol_clash")]
 
 
 def test_the_export_takes_precision_and_scale(spark, tmp_path):
