@@ -16,6 +16,7 @@ from candlehouse.runtime import run_folder
 from candlehouse.sources.table import Table, read_table, read_tables
 from candlehouse.streaming import boards, ingest, monitors, profiles
 from candlehouse.streaming.inbox import Inbox, in_any_order, in_id_order, replay
+from candlehouse.streaming.ledgers import LEDGER_VERSION
 
 DELIVERIES = 3
 
@@ -67,7 +68,7 @@ def stream_monthly_sector_totals(spark: SparkSession, data_dir: str) -> DataFram
     companies = read_table(spark, data_dir, layouts.COMPANIES)
     for inbox in _shuffled_replay(spark, data_dir, folder, "bar_id", BAR_ARCHIVE):
         boards.update_sector_totals(inbox, companies, folder)
-    return Table(spark, folder, boards.SECTOR_TOTALS).read()
+    return boards.sector_totals(spark, folder)
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +76,7 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "stream-feed-health")
     for inbox in _shuffled_replay(spark, data_dir, folder, "response_id", SERIES_RESPONSES):
         monitors.update_feed_health(inbox, folder)
-    return Table(spark, folder, monitors.FEED_HEALTH).read()
+    return Table(spark, folder, monitors.FEED_HEALTH).read().drop(LEDGER_VERSION)
 
 
 def stream_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

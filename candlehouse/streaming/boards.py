@@ -1,19 +1,21 @@
 """Live dashboard tables over the stream of bars. Only the first copy of a bar counts, whenever it arrives."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlehouse.functions.dates import in_calendar
 from candlehouse.functions.measures import MOVING_AVERAGE_ROWS, is_bearish, is_bullish, trailing_measures
 from candlehouse.layouts import BAR_ARCHIVE, BAR_KEY, BY_TRADE_YEAR, Layout
-from candlehouse.operators.changes import mark_new
 from candlehouse.operators.dedupe import first_per_key
 from candlehouse.plans.archive import DELIVERY_ORDER, first_copies
-from candlehouse.runtime import checkpoint, together
+from candlehouse.runtime import materialise
 from candlehouse.sources.table import Table
 from candlehouse.streaming.inbox import Inbox, drain
+from candlehouse.streaming.ledgers import LEDGER_VERSION, roll_up
 
 _REMEMBERED_BAR = "struct<trade_date date, ingestion_timestamp timestamp_ntz, bar_id bigint, close_price double>"
+_COUNTED = {"sector": "string", "open_price": "double", "close_price": "double", "trade_volume": "bigint"}
+_COUNTED_COPY = f"struct<{', '.join(f'{name} {sql_type}' for name, sql_type in _COUNTED.items())}>"
 
 LATEST_MEASURES = Layout(
     "latest_measures",
@@ -27,17 +29,18 @@ LATEST_MEASURES = Layout(
     },
     ("symbol",),
 )
-COUNTED_BARS = Layout("counted_bars", {**BAR_ARCHIVE.columns, "sector": "string"}, ("bar_id",), BY_TRADE_YEAR)
+COUNTED_BARS = Layout(
+    "counted_bars", {**BAR_ARCHIVE.columns, "sector": "string", "displaced": _COUNTED_COPY}, ("bar_id",), BY_TRADE_YEAR
+)
 SECTOR_TOTALS = Layout(
     "monthly_sector_totals",
     {
         "sector": "string",
         "month_start": "date",
-        "bars": "bigint",
-        "bullish_bars": "bigint",
-        "bearish_bars": "bigint",
-        "total_volume": "bigint",
+        **dict.fromkeys(("bars", "bullish_bars", "bearish_bars", "total_volume", "bars_with_volume"), "bigint"),
+        LEDGER_VERSION: "string",
     },
+    ("sector", "month_start"),
 )
 
 
@@ -65,27 +68,39 @@ def update_latest_measures(inbox: Inbox, folder: str) -> None:
 def update_sector_totals(inbox: Inbox, companies: DataFrame, folder: str) -> None:
     """Update the table in `folder` of bar counts and volume per sector and month.
 
-    A ledger keeps each copy that was the first of its bar when it arrived. An earlier copy can still come later
-    and displace it, so each batch totals afresh the months that it touches.
+    A ledger keeps each copy that was the first of its bar when it arrived. An earlier copy can still come later,
+    and its entry then notes the copy that it displaces. A batch meets only the entries of its own bars, and the totals
+    gain its first copies and lose the displaced ones.
     """
     ledger, totals = Table(inbox.spark, folder, COUNTED_BARS), Table(inbox.spark, folder, SECTOR_TOTALS)
 
     def handle(bars: DataFrame) -> None:
-        month_start = F.trunc("trade_date", "month").alias("month_start")
-        months = [month for (month,) in bars.select(month_start).distinct().collect()]
-        counted = ledger.read({month.year for month in months}).where(month_start.isin(months))
-        arrived = first_copies(bars).join(companies.select("symbol", "sector"), "symbol")
-        firsts = checkpoint(first_per_key(mark_new(counted, arrived), BAR_KEY, [*DELIVERY_ORDER, "is_new"]))
-        renewed = firsts.groupBy("sector", month_start).agg(
-            F.count("*").alias("bars"),
-            F.count_if(is_bullish()).alias("bullish_bars"),
-            F.count_if(is_bearish()).alias("bearish_bars"),
-            F.sum("trade_volume").alias("total_volume"),
-        )
-        together(
-            inbox.spark,
-            lambda: ledger.append(firsts.where("is_new")),
-            lambda: totals.replace(totals.read().where(~F.col("month_start").isin(months)).unionByName(renewed)),
-        )
+        arrived = materialise(first_copies(bars).join(companies.select("symbol", "sector"), "symbol"))
+        delivery = F.struct(*DELIVERY_ORDER)
+        counted = first_per_key(ledger.read_near(arrived, BAR_KEY), BAR_KEY, DELIVERY_ORDER)
+        rivals = counted.select(*BAR_KEY, delivery.alias("rival"), F.struct(*_COUNTED).alias("displaced"))
+        is_first = F.isnull("rival") | (delivery < F.col("rival"))
+        ledger.append(arrived.join(rivals, list(BAR_KEY), "left").where(is_first))
+        roll_up(ledger, totals, _sector_amounts)
 
     drain(inbox.stream(BAR_ARCHIVE).where(in_calendar("trade_date")), f"{totals.path}.progress", handle)
+
+
+def sector_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the totals in `folder` without their bookkeeping. `total_volume` is null where no bar has a volume."""
+    totals = Table(spark, folder, SECTOR_TOTALS).read().where("bars > 0")
+    known_volume = F.expr("if(bars_with_volume > 0, total_volume, NULL)")
+    return totals.withColumn("total_volume", known_volume).drop("bars_with_volume", LEDGER_VERSION)
+
+
+def _sector_amounts(entries: DataFrame) -> DataFrame:
+    gained = entries.selectExpr("trade_date", *_COUNTED, "1 AS sign")
+    lost = entries.where("displaced IS NOT NULL").selectExpr("trade_date", "displaced.*", "-1 AS sign")
+    counts = {"bullish_bars": is_bullish(), "bearish_bars": is_bearish(), "bars_with_volume": ~F.isnull("trade_volume")}
+    return gained.union(lost).select(
+        "sector",
+        F.trunc("trade_date", "month").alias("month_start"),
+        F.col("sign").alias("bars"),
+        F.expr("sign * trade_volume AS total_volume"),
+        *((F.col("sign") * holds.cast("int")).alias(name) for name, holds in counts.items()),
+    )

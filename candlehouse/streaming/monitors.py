@@ -1,8 +1,9 @@
 """Watching the feeds for failures as their responses arrive."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlehouse.functions.dates import epoch_second, from_epoch_second
@@ -11,18 +12,29 @@ from candlehouse.layouts import BY_FETCH_DAY, FEED_LAYOUTS, SERIES_RESPONSES, La
 from candlehouse.operators.lookup import lookup
 from candlehouse.plans.screening import has_bad_status
 from candlehouse.plans.series import outline_series
-from candlehouse.runtime import checkpoint, together
+from candlehouse.runtime import checkpoint, materialise, together
 from candlehouse.sources.feeds import union_feeds
 from candlehouse.sources.table import Table
 from candlehouse.streaming.inbox import Inbox, drain
+from candlehouse.streaming.ledgers import LEDGER_VERSION, roll_up
 
 BURST_GAP_SECONDS = 600
 _GAP = f"INTERVAL {BURST_GAP_SECONDS} SECONDS"
 _BODY_CLASSES = ("with_bars", "without_bars", "not_json")
 
+CLASSIFIED_RESPONSES = Layout(
+    "classified_responses",
+    {"response_id": "bigint", "fetched_at": "timestamp_ntz", "body_class": "string", "bad_status": "boolean"},
+    ("response_id",),
+    BY_FETCH_DAY,
+)
 FEED_HEALTH = Layout(
     "feed_health",
-    {"hour_start": "timestamp_ntz", **dict.fromkeys(("responses", *_BODY_CLASSES, "bad_status"), "bigint")},
+    {
+        "hour_start": "timestamp_ntz",
+        **dict.fromkeys(("responses", *_BODY_CLASSES, "bad_status"), "bigint"),
+        LEDGER_VERSION: "string",
+    },
     ("hour_start",),
 )
 FAILED_REQUESTS = Layout(
@@ -44,39 +56,44 @@ FAILURE_BURSTS = Layout(
 )
 
 
-def update_feed_health(inbox: Inbox, folder: str, lateness: str | None = None) -> None:
+class _Stretch(NamedTuple):
+    feed: str
+    since: datetime
+    until: datetime
+
+
+def update_feed_health(inbox: Inbox, folder: str) -> None:
     """Update the table in `folder` that classifies the price feed's responses hour by hour.
 
-    By default a response counts however late it comes, and Spark's state store keeps one id per response. A
-    `lateness` such as '30 days' bounds that state, at the price of ignoring responses that are later still.
+    A response counts once, however late it comes. The ids that were seen are kept in a ledger by day and not in
+    Spark's state store, so a batch touches only its own days and executors hold nothing between batches.
     """
-    health = Table(inbox.spark, folder, FEED_HEALTH)
-    responses = inbox.stream(SERIES_RESPONSES).withColumn("is_json", is_json(F.col("raw_json")))
+    ledger, health = Table(inbox.spark, folder, CLASSIFIED_RESPONSES), Table(inbox.spark, folder, FEED_HEALTH)
+
+    def amounts(entries: DataFrame) -> DataFrame:
+        return entries.select(
+            from_epoch_second(F.floor(epoch_second("fetched_at") / 3600) * 3600).alias("hour_start"),
+            F.lit(1).alias("responses"),
+            *((F.col("body_class") == name).cast("int").alias(name) for name in _BODY_CLASSES),
+            F.col("bad_status").cast("int"),
+        )
+
+    def handle(batch: DataFrame) -> None:
+        arrived = materialise(batch)
+        ledger.insert_missing(arrived, ledger.partitions_of(arrived))
+        roll_up(ledger, health, amounts)
+
+    responses = outline_series(inbox.stream(SERIES_RESPONSES).withColumn("is_json", is_json(F.col("raw_json"))))
     body_class = F.expr("if(is_json, if(size(entry_names) > 0, 'with_bars', 'without_bars'), 'not_json')")
-    classified = outline_series(responses).select(
-        "response_id",
-        # Watermarks need a zoned timestamp. Counting from the epoch keeps the session's zone out of it.
-        F.timestamp_seconds(F.floor(epoch_second("fetched_at") / 3600) * 3600).alias("hour"),
-        body_class.alias("body_class"),
-        has_bad_status().alias("bad_status"),
-    )
-    if lateness:
-        classified = classified.withWatermark("hour", lateness)
-    distinct = classified.dropDuplicates(["response_id", "hour"])
-    hours = distinct.groupBy("hour").agg(
-        F.count("*").alias("responses"),
-        *(F.count_if(F.col("body_class") == name).alias(name) for name in _BODY_CLASSES),
-        F.count_if("bad_status").alias("bad_status"),
-    )
-    counts = hours.withColumn("hour_start", from_epoch_second(F.unix_seconds("hour")))
-    drain(counts, f"{health.path}.progress", lambda changed: health.upsert(checkpoint(changed)), mode="update")
+    classified = responses.withColumns({"body_class": body_class, "bad_status": has_bad_status()})
+    drain(classified.select(*CLASSIFIED_RESPONSES.columns), f"{health.path}.progress", handle)
 
 
 def update_failure_bursts(inbox: Inbox, folder: str) -> None:
     """Update the table in `folder` of each feed's outages.
 
     A late failure can extend a burst or unite two, and Spark's session windows never take back what they emitted.
-    So failures are kept by day, and each batch regroups the stretch of time that its failures can affect.
+    So failures are kept by day, and each batch regroups the stretches of time that its failures can affect.
     """
     ledger, bursts = Table(inbox.spark, folder, FAILED_REQUESTS), Table(inbox.spark, folder, FAILURE_BURSTS)
 
@@ -117,19 +134,27 @@ def group_into_bursts(failures: DataFrame) -> DataFrame:
     )
 
 
-def _affected_stretches(failures: DataFrame, bursts: DataFrame) -> list[Row]:
-    """One row per feed with the time `since` and `until` that covers its new failures and the bursts within reach."""
-    spans = failures.groupBy("feed").agg(F.min("fetched_at").alias("since"), F.max("fetched_at").alias("until"))
+def _affected_stretches(failures: DataFrame, bursts: DataFrame) -> list[_Stretch]:
+    """The stretches that cover each feed's new failures and the bursts within reach. A quiet day separates two."""
+    extent = (F.min("fetched_at").alias("since"), F.max("fetched_at").alias("until"))
+    spans = failures.groupBy("feed", F.to_date("fetched_at").alias("day")).agg(*extent)
     in_reach = F.expr(f"burst_feed = feed AND started_at <= until + {_GAP} AND ended_at >= since - {_GAP}")
-    reached = spans.join(bursts.withColumnRenamed("feed", "burst_feed"), in_reach, "left").groupBy("feed")
-    return reached.agg(F.expr("min(least(since, started_at))"), F.expr("max(greatest(until, ended_at))")).collect()
+    reached = spans.join(bursts.withColumnRenamed("feed", "burst_feed"), in_reach, "left").groupBy("feed", "day")
+    widened = reached.agg(F.expr("min(least(since, started_at))"), F.expr("max(greatest(until, ended_at))"))
+    stretches: list[_Stretch] = []
+    for feed, since, until in sorted(widened.drop("day").collect()):
+        if stretches and stretches[-1].feed == feed and since - stretches[-1].until < timedelta(days=1):
+            stretches[-1] = stretches[-1]._replace(until=max(until, stretches[-1].until))
+        else:
+            stretches.append(_Stretch(feed, since, until))
+    return stretches
 
 
 def _days_from_to(first: date, last: date) -> list[date]:
     return [first + timedelta(days) for days in range((last - first).days + 1)]
 
 
-def _within(stretches: list[Row], moment: str) -> Column:
+def _within(stretches: list[_Stretch], moment: str) -> Column:
     """Whether a row's timestamp column `moment` lies in the stretch of its feed."""
     conditions = (
         f"feed = '{feed}' AND {moment} BETWEEN TIMESTAMP_NTZ '{since}' AND TIMESTAMP_NTZ '{until}'"

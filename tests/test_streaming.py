@@ -2,6 +2,7 @@
 
 import uuid
 from datetime import date, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,8 +11,10 @@ from pyspark.errors import StreamingQueryException
 from candlehouse import layouts
 from candlehouse.functions.dates import build_calendar
 from candlehouse.layouts import BAR_ARCHIVE, LISTING_RESPONSES, OVERVIEW_RESPONSES, SERIES_RESPONSES
+from candlehouse.plans.refresh import refresh_steps
 from candlehouse.queries.catalog import sql_text
 from candlehouse.queries.streams import incremental_refresh
+from candlehouse.sources.feeds import Feeds
 from candlehouse.sources.table import Table
 from candlehouse.streaming import boards, ingest, monitors, profiles
 from candlehouse.streaming.inbox import Inbox
@@ -25,6 +28,7 @@ from tests.support import (
     run_sql,
     series_body,
     tuples,
+    unreadable,
 )
 
 HOUR = 3600
@@ -66,7 +70,7 @@ def test_facts_keep_the_measures_of_their_batch_despite_a_failure(
     assert warehouse.facts.read().count() == 1
 
     deliver(SERIES_RESPONSES, response(1, series_body("AAA", {"2025-04-01": 10, "2025-04-03": 30, "2009-01-01": 20})))
-    with failing_writes(staging.bars), pytest.raises(StreamingQueryException):
+    with failing_writes(warehouse.offered_years), pytest.raises(StreamingQueryException):
         ingest.load_arrivals(inbox, staging, warehouse, folder)
     deliver(SERIES_RESPONSES, response(2, series_body("AAA", {"2025-04-02": 60, "2025-04-03": 99, "2025-04-04": 5})))
     ingest.load_arrivals(inbox, staging, warehouse, folder)
@@ -79,7 +83,55 @@ def test_facts_keep_the_measures_of_their_batch_despite_a_failure(
         (20250404, 5, 25),
     ]
     assert facts.select("stock_price_id").distinct().count() == 5
-    assert tuples(staging.rejected_bars.read(), "date_text", "reason") == [("2009-01-01", "no_calendar_day")]
+    assert tuples(warehouse.quarantined_bars.read(), "trade_date", "reason") == [(date(2009, 1, 1), "null_date")]
+
+
+def test_bars_that_a_stopped_refresh_has_staged_are_loaded(spark, inbox, deliver, folder, staging, warehouse):
+    first = response(1, series_body("AAA", {"2025-04-01": 10, "2025-04-02": 20}))
+    captured = (response(1, {"Symbol": "AAA"}), response(1, [{}]), first)
+    steps = refresh_steps(Feeds(*(frame(spark, SERIES_RESPONSES, [row]) for row in captured)), staging, warehouse)
+    assert "companies" in (step for step, _ in steps)
+    deliver(SERIES_RESPONSES, first, response(2, series_body("AAA", {"2025-04-03": 30})))
+    ingest.load_arrivals(inbox, staging, warehouse, folder)
+    assert tuples(warehouse.facts.read(), "close_price", "moving_avg") == [(10, 10), (20, 15), (30, 20)]
+
+
+def test_bars_wait_for_a_company_that_arrives_late(spark, inbox, deliver, folder, staging, warehouse, companies):
+    warehouse.calendar.create(build_calendar(spark))
+    deliver(SERIES_RESPONSES, response(1, series_body("AAA", {"2009-04-01": 10, "2020-04-02": 20, "2025-04-02": 30})))
+    ingest.load_arrivals(inbox, staging, warehouse, folder)
+    assert tuples(warehouse.quarantined_bars.read(), "reason") == [("null_stock",)] * 3
+    warehouse.companies.create(companies)
+    ingest.load_arrivals(inbox, staging, warehouse, folder)
+    assert tuples(warehouse.facts.read(), "close_price", "moving_avg") == [(20, 15), (30, 20)]
+    assert tuples(warehouse.quarantined_bars.read(), "close_price", "reason") == [(10, "null_date")]
+
+
+def test_a_batch_reads_only_the_years_that_hold_its_predecessors(
+    spark, inbox, deliver, folder, staging, warehouse, companies
+):
+    def days(year, closes):
+        return {f"{year}-03-{day:02}": close for day, close in enumerate(closes, 10)}
+
+    warehouse.calendar.create(build_calendar(spark))
+    warehouse.companies.create(companies)
+    busy = {**days(2011, [900] * 9), **days(2024, [900] * 9), **days(2025, [7] * 6)}
+    sparse = {**days(2011, [900]), **days(2015, [900, 900, 14, 14, 14]), **days(2020, [14] * 2), **days(2025, [14] * 9)}
+    deliver(SERIES_RESPONSES, response(1, series_body("AAA", busy)), response(2, series_body("BBB", sparse)))
+    ingest.load_arrivals(inbox, staging, warehouse, folder)
+    highest_id = warehouse.facts.highest("stock_price_id")
+
+    late = series_body("BBB", {"2025-03-09": 10})
+    deliver(SERIES_RESPONSES, response(3, series_body("AAA", {"2025-04-01": 14})), response(4, late))
+    with unreadable(staging.bars, 2011, 2024):
+        ingest.load_arrivals(inbox, staging, warehouse, folder)
+    added = warehouse.facts.read().where(f"stock_price_id > {highest_id}")
+    assert tuples(added, "stock_id", "moving_avg") == [(1, 8), (2, 140)]
+
+    facts = tuples(warehouse.facts.read())
+    staging.bars.compact()
+    ingest.load_arrivals(inbox, staging, warehouse, folder)
+    assert tuples(warehouse.facts.read()) == facts
 
 
 def test_batch_boundaries_matter_only_where_a_bar_comes_late(spark, awkward_dir):
@@ -135,14 +187,38 @@ def test_an_earlier_copy_displaces_a_counted_one_despite_a_failure(
     assert Table(spark, folder, boards.COUNTED_BARS).read().count() == 3
 
 
-@pytest.mark.parametrize(("lateness", "at_noon"), [(None, 2), ("2 hours", 1)])
-def test_feed_health_counts_late_responses_unless_told_otherwise(spark, inbox, deliver, folder, lateness, at_noon):
+def test_totals_follow_displaced_volumes_and_survive_a_compaction(spark, inbox, deliver, folder, companies):
+    def update(*bars):
+        deliver(BAR_ARCHIVE, *bars)
+        boards.update_sector_totals(inbox, companies, folder)
+        return tuples(boards.sector_totals(spark, folder), "month_start", "bars", "total_volume")
+
+    ledger, old, new = Table(spark, folder, boards.COUNTED_BARS), date(2020, 3, 1), date(2025, 4, 1)
+    update({**archived_bar(1, old, 101), "trade_volume": 3}, {**archived_bar(2, new, 101), "trade_volume": 5})
+    with unreadable(ledger, old.year):
+        assert update(archived_bar(3, new, 99, minutes=-1)) == [(old, 1, 3), (new, 1, None)]
+    ledger.compact()
+    assert update({**archived_bar(4, new, 99, symbol="BBB"), "trade_volume": 0}) == [(old, 1, 3), (new, 2, 0)]
+
+
+def test_feed_health_counts_late_responses_once_without_a_state_store(spark, inbox, deliver, folder, failing_writes):
+    health = Table(spark, folder, monitors.FEED_HEALTH)
     deliver(SERIES_RESPONSES, response(1, {}), response(2, None, seconds=10 * HOUR))
-    monitors.update_feed_health(inbox, folder, lateness)
+    monitors.update_feed_health(inbox, folder)
     deliver(SERIES_RESPONSES, response(1, {}), response(3, {}, seconds=HOUR - 1))
-    monitors.update_feed_health(inbox, folder, lateness)
-    health = Table(spark, folder, monitors.FEED_HEALTH).read()
-    assert tuples(health, "hour_start", "responses") == [(NOON, at_noon), (NOON + timedelta(hours=10), 1)]
+    with failing_writes(health), pytest.raises(StreamingQueryException):
+        monitors.update_feed_health(inbox, folder)
+    monitors.update_feed_health(inbox, folder)
+    assert tuples(health.read(), "hour_start", "responses") == [(NOON, 2), (NOON + timedelta(hours=10), 1)]
+    assert not Path(f"{health.path}.progress", "state").exists()
+
+
+def test_failures_far_apart_regroup_separate_stretches(spark, folder):
+    failures = [response(days, None, status=None, seconds=24 * HOUR * days - days) for days in (0, 1, 300)]
+    batch = frame(spark, SERIES_RESPONSES, failures).selectExpr("'series' AS feed", "*")
+    stretches = monitors._affected_stretches(batch, Table(spark, folder, monitors.FAILURE_BURSTS).read())
+    times = [failure["fetched_at"] for failure in failures]
+    assert stretches == [("series", times[0], times[1]), ("series", times[2], times[2])]
 
 
 def test_a_late_failure_unites_two_bursts_across_midnight(spark, inbox, deliver, folder, failing_writes):
