@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlehouse.functions.checks import bar_findings, first_broken
-from candlehouse.layouts import BAR_KEY, BAR_VALUES, Layout
+from candlehouse.layouts import BAR_KEY, BAR_VALUES, REJECTED_ARCHIVE_BARS, Layout
 from candlehouse.operators.lookup import lookup
 from candlehouse.operators.ordering import number_rows
-from candlehouse.plans.archive import DELIVERY_ORDER
-from candlehouse.runtime import checkpoint
+from candlehouse.plans.archive import DELIVERY_ORDER, unusable_copies
+from candlehouse.runtime import materialise, together
 from candlehouse.sources.table import Table
 
 # The traits of a bar, all on logarithmic scales, each with the least spread that it is ever assumed to have.
@@ -26,26 +26,35 @@ _SECTOR_WEIGHT_DAYS = 20
 
 NORMAL_BARS = Layout(
     "normal_bars",
-    {"stock_id": "bigint", **{f"{trait}_{part}": "double" for trait in _TRAITS for part in ("centre", "spread")}},
-    ("stock_id",),
+    {"symbol": "string", **{f"{trait}_{part}": "double" for trait in _TRAITS for part in ("centre", "spread")}},
+    ("symbol",),
 )
 
 
 def anomalous_bars(archive: DataFrame, companies: DataFrame, folder: str, min_score: float = 6.0) -> DataFrame:
-    """The review queue: the known companies' bars that are impossible or score at least `min_score`.
+    """The review queue: the bars that are impossible or score at least `min_score`.
 
-    Of each bar, the copies that a load can pick are judged: the first, and the latest if it differs. `score` is the
-    largest distance of any trait from the stock's normal, in robust standard deviations. `reason` names the broken
-    rule, or else that trait. Impossible bars rank first, then higher scores. What was learned is written to the
-    table `normal_bars` in `folder`.
+    Every distinct version of a bar is judged, under the `bar_id` of its first delivery. `score` is the largest
+    distance of any trait from the symbol's normal, in robust standard deviations. `reason` names the broken rule, or
+    else that trait. Impossible bars rank first, then higher scores. An unknown symbol has a null `stock_id`.
+
+    What was learned is written to the table `normal_bars` in `folder`, and the rows without a symbol or a day, which
+    belong to no history, to `rejected_archive_bars`.
     """
-    bars = checkpoint(_described_bars(archive, companies).withColumn("broken_rule", first_broken(bar_findings())))
-    normal = Table(archive.sparkSession, folder, NORMAL_BARS).replace(_learn_normal(bars.where("broken_rule IS NULL")))
+    spark = archive.sparkSession
+    versions, _ = together(
+        spark,
+        lambda: materialise(_distinct_versions(archive)),
+        lambda: Table(spark, folder, REJECTED_ARCHIVE_BARS).replace(unusable_copies(archive)),
+    )
+    days = materialise(_days_in_context(versions, companies))
+    normal = Table(spark, folder, NORMAL_BARS).replace(_learn_normal(_with_traits(days.where("broken_rule IS NULL"))))
+    context = days.select(*BAR_KEY, "stock_id", "close_before", "close_after").join(normal, "symbol", "left")
     distances = (
         F.expr(f"struct(abs({trait} - {trait}_centre) / {trait}_spread AS score, '{trait}' AS trait)")
         for trait in _TRAITS
     )
-    scored = bars.join(normal, "stock_id", "left").withColumn("worst", F.greatest(*distances))
+    scored = _with_traits(lookup(versions, context, BAR_KEY, "bar_id")).withColumn("worst", F.greatest(*distances))
     suspects = scored.where(f"broken_rule IS NOT NULL OR worst.score >= {min_score}").selectExpr(
         "stock_id",
         *BAR_KEY,
@@ -55,33 +64,40 @@ def anomalous_bars(archive: DataFrame, companies: DataFrame, folder: str, min_sc
         "coalesce(broken_rule, worst.trait) AS reason",
         "broken_rule IS NOT NULL AS is_impossible",
     )
-    ranked = number_rows(suspects, [F.desc("is_impossible"), F.desc("score"), "bar_id"], "review_rank")
+    ranked = number_rows(materialise(suspects), [F.desc("is_impossible"), F.desc("score"), "bar_id"], "review_rank")
     return ranked.select("review_rank", *suspects.columns)
 
 
-def _described_bars(archive: DataFrame, companies: DataFrame) -> DataFrame:
-    """The one or two loadable copies of each bar, with their traits."""
-    copy = F.struct(*DELIVERY_ORDER, F.struct(*BAR_VALUES).alias("bar"))
-    days = archive.dropna(subset=BAR_KEY).groupBy(*BAR_KEY).agg(F.min(copy).alias("first"), F.max(copy).alias("latest"))
-    neighbour = "(if(latest.bar.close_price > 0, latest.bar.close_price, NULL)) IGNORE NULLS"
+def _distinct_versions(archive: DataFrame) -> DataFrame:
+    delivery = F.struct(*DELIVERY_ORDER)
+    copies = archive.dropna(subset=BAR_KEY).groupBy(*BAR_KEY, *BAR_VALUES)
+    versions = copies.agg(F.min_by("bar_id", delivery).alias("bar_id"), F.max(delivery).alias("last_delivery"))
+    return versions.withColumn("broken_rule", first_broken(bar_findings()))
+
+
+def _days_in_context(versions: DataFrame, companies: DataFrame) -> DataFrame:
+    """One version to stand for each day, the latest possible one if there is any, with the neighbouring closes."""
+    standing = F.max_by(F.struct(*BAR_VALUES, "broken_rule"), F.struct(F.isnull("broken_rule"), "last_delivery"))
+    days = versions.groupBy(*BAR_KEY).agg(standing.alias("bar"))
+    neighbour = "(if(bar.close_price > 0, bar.close_price, NULL)) IGNORE NULLS"
     history = "OVER (PARTITION BY symbol ORDER BY trade_date)"
-    in_context = days.join(companies.select("symbol", "stock_id", "sector"), "symbol").selectExpr(
-        "*", f"lag{neighbour} {history} AS close_before", f"lead{neighbour} {history} AS close_after"
-    )
-    copies = in_context.selectExpr("*", "inline(if(first.bar = latest.bar, array(first), array(first, latest)))")
-    return copies.select("*", "bar.*").selectExpr(
+    return days.join(companies, "symbol", "left").selectExpr(
+        *BAR_KEY,
         "stock_id",
         "coalesce(upper(trim(sector)), '') AS sector",
-        *BAR_KEY,
-        "bar_id",
-        *BAR_VALUES,
-        *(f"{expression} AS {trait}" for trait, (expression, _) in _TRAITS.items()),
+        "bar.*",
+        f"lag{neighbour} {history} AS close_before",
+        f"lead{neighbour} {history} AS close_after",
     )
 
 
+def _with_traits(bars: DataFrame) -> DataFrame:
+    return bars.withColumns({trait: F.expr(expression) for trait, (expression, _) in _TRAITS.items()})
+
+
 def _learn_normal(days: DataFrame) -> DataFrame:
     """Each stock's median and robust spread of every trait, which the very outliers sought cannot distort."""
-    quartiles = days.groupBy("stock_id", "sector").agg(
+    quartiles = days.groupBy("symbol", "sector").agg(
         F.count("*").alias("days"), *(F.percentile_approx(trait, [0.25, 0.5, 0.75]).alias(trait) for trait in _TRAITS)
     )
     own_spreads = (f"({trait}[2] - {trait}[0]) / {_NORMAL_IQR} AS {trait}_own" for trait in _TRAITS)
@@ -94,8 +110,8 @@ def _learn_normal(days: DataFrame) -> DataFrame:
         blend = f"(days * {trait}_own + {_SECTOR_WEIGHT_DAYS} * {trait}_typical) / (days + {_SECTOR_WEIGHT_DAYS})"
         return F.expr(f"greatest({blend}, {least_spread}) AS {trait}_spread")
 
-    return lookup(stocks, sectors, ["sector"], "stock_id").select(
-        "stock_id",
+    return lookup(stocks, sectors, ["sector"], "symbol").select(
+        "symbol",
         *(F.expr(f"{trait}[1] AS {trait}_centre") for trait in _TRAITS),
         *(spread(trait, least_spread) for trait, (_, least_spread) in _TRAITS.items()),
     )

@@ -1,8 +1,9 @@
 """Volatility clustering: a GARCH(1,1) model for every stock, and its forecast.
 
 The variance of a day's return is omega + alpha * (the last return)^2 + beta * (the last variance). Omega is tied to
-the stock's sample variance, and alpha and beta maximise the Gaussian likelihood. See Bollerslev, "Generalized
-Autoregressive Conditional Heteroskedasticity" (1986).
+the stock's mean squared return. Alpha and beta maximise the Gaussian likelihood times a wide prior around the values
+that daily share returns usually show. So a short history stays near those, and a long one speaks for itself. See
+Bollerslev, "Generalized Autoregressive Conditional Heteroskedasticity" (1986).
 """
 
 import numpy as np
@@ -15,13 +16,13 @@ from candlehouse.functions.measures import prev_close
 from candlehouse.layouts import FACT_KEY
 from candlehouse.operators.histories import map_histories, stock_history
 
-MIN_RETURNS = 30
-
 # The search runs over the logits of the persistence, alpha + beta, and of alpha's share in it, so that every point
 # is a stationary model. A coarse grid finds the right hill; shrinking steps around the best point climb it.
 _COARSE_GRID = np.array([(persistence, share) for persistence in range(-2, 6) for share in range(-5, 3, 2)], float)
 _NEIGHBOURS = np.array([(persistence, share) for persistence in (0, -1, 1) for share in (0, -1, 1)], float)
 _STEPS = (1.0, 0.5, 0.5, 0.25, 0.25, 0.1, 0.05)
+# The prior is normal in those logits, centred at an alpha of about 0.09 and a beta of about 0.83.
+_USUAL, _USUAL_SPREAD = np.array([2.5, -2.2]), 1.5
 
 _FIT_SCHEMA = (
     "stock_id bigint, last_date_id int, observations bigint, variance double, "
@@ -34,18 +35,18 @@ def conditional_volatility(facts: DataFrame, horizon_days: int = 10) -> DataFram
 
     Volatilities are standard deviations in percent: of the next day, of the horizon's last day, of the whole
     horizon's return, and of a day in the long run. `likelihood_gain` is the log-likelihood won over a constant
-    variance. A stock with too few returns, or with no movement, keeps the constant model.
+    variance. A stock without any return gets a row of nulls.
     """
     log_return = 100 * F.ln(F.expr("close_price * split_factor") / prev_close(stock_history()))
     returns = split_factors(facts).select(*FACT_KEY, log_return.alias("return_pct")).dropna()
     fits = map_histories(returns, _fit_stocks, _FIT_SCHEMA).withColumn("persistence", F.expr("alpha + beta"))
     variance_on_day = "variance * (1 + (next_ratio - 1) * pow(persistence, day - 1))"
     path = f"transform(sequence(1, {horizon_days}), day -> {variance_on_day})"
-    return fits.withColumn("path", F.expr(path)).selectExpr(
+    stocks = facts.select("stock_id").distinct().join(fits, "stock_id", "left")
+    return stocks.withColumn("path", F.expr(path)).selectExpr(
         "stock_id",
         "last_date_id",
-        "observations",
-        "if(persistence > 0, 'garch', 'constant') AS model",
+        "coalesce(observations, 0) AS observations",
         "variance * (1 - persistence) AS omega",
         "alpha",
         "beta",
@@ -60,20 +61,16 @@ def conditional_volatility(facts: DataFrame, horizon_days: int = 10) -> DataFram
 
 def _fit_stocks(returns: pd.DataFrame) -> pd.DataFrame:
     """Fit all stocks of a frame at once. `next_ratio` is the next day's variance over the long-run `variance`."""
-    deviations = returns["return_pct"] - returns.groupby("stock_id")["return_pct"].transform("mean")
-    days = returns.assign(shock=deviations**2, step=returns.groupby("stock_id").cumcount())
+    days = returns.assign(shock=returns["return_pct"] ** 2, step=returns.groupby("stock_id").cumcount())
     fits = days.groupby("stock_id").agg(
         last_date_id=("date_id", "max"), observations=("shock", "size"), variance=("shock", "mean")
     )
-    fits = fits.assign(alpha=0.0, beta=0.0, likelihood_gain=0.0, next_ratio=1.0)
-    fittable = fits[(fits["observations"] >= MIN_RETURNS) & (fits["variance"] > 0)]
-    if len(fittable):
-        longest_first = fittable.sort_values("observations", ascending=False, kind="stable")
-        ranks = longest_first[["variance"]].assign(rank=range(len(longest_first)))
-        by_step = days.join(ranks, on="stock_id", how="inner").sort_values(["step", "rank"])
-        step_starts = np.flatnonzero(np.diff(by_step["step"])) + 1
-        shocks = np.split((by_step["shock"] / by_step["variance"]).to_numpy()[:, None], step_starts)
-        fits.loc[longest_first.index, ["alpha", "beta", "likelihood_gain", "next_ratio"]] = _search(shocks)
+    fits = fits.sort_values("observations", ascending=False, kind="stable")
+    by_step = days.join(fits[["variance"]].assign(rank=range(len(fits))), on="stock_id").sort_values(["step", "rank"])
+    # A stock that never moves has, on every day, exactly its usual shock.
+    shocks = (by_step["shock"] / by_step["variance"]).fillna(1).to_numpy()[:, None]
+    step_starts = np.flatnonzero(np.diff(by_step["step"])) + 1
+    fits[["alpha", "beta", "likelihood_gain", "next_ratio"]] = _search(np.split(shocks, step_starts))
     return fits.reset_index()
 
 
@@ -84,7 +81,8 @@ def _search(shocks: list[np.ndarray]) -> np.ndarray:
     for offsets in (_COARSE_GRID, *(step * _NEIGHBOURS for step in _STEPS)):
         candidates = centres[:, None] + offsets
         results = _evaluate(shocks, candidates)
-        best = results[..., 2].argmax(axis=1)
+        log_prior = -(((candidates - _USUAL) / _USUAL_SPREAD) ** 2).sum(axis=-1) / 2
+        best = (results[..., 2] + log_prior).argmax(axis=1)
         centres = candidates[stocks, best]
     return results[stocks, best]
 

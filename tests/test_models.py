@@ -152,16 +152,17 @@ def test_garch_recovers_simulated_parameters_despite_a_split(spark):
         variance = 0.05 + 0.10 * move**2 + 0.85 * variance
         closes.append(closes[-1] * math.exp(move / 100) / (4 if day == 2000 else 1))
     stocks = history(1, closes, date(2011, 1, 1)) + history(2, [5.0] * 50) + history(3, [5.0, 5.1, None, 4.9])
-    stocks += history(4, closes[:300])
+    stocks += history(4, closes[:300]) + history(5, [5.0]) + history(6, [None])
     facts = frame(spark, layouts.FACTS, stocks).withColumn("open_price", F.col("close_price"))
-    simulated, flat, short, _ = garch.conditional_volatility(facts).orderBy("stock_id").collect()
+    simulated, flat, short, _, *without_returns = garch.conditional_volatility(facts).orderBy("stock_id").collect()
 
     assert (simulated.alpha, simulated.beta) == (pytest.approx(0.10, abs=0.03), pytest.approx(0.85, abs=0.04))
     assert simulated.next_day_volatility_pct == pytest.approx(math.sqrt(variance), rel=0.1)
     ten_day_variance = sum(1 + (variance - 1) * 0.95**day for day in range(10))
     assert simulated.horizon_volatility_pct**2 == pytest.approx(ten_day_variance, rel=0.15)
-    assert (flat.model, flat.horizon_volatility_pct) == ("constant", 0)
-    assert (short.model, short.observations) == ("constant", 2)
+    assert flat.horizon_volatility_pct == 0
+    assert (short.observations, short.alpha, short.beta) == pytest.approx((2, flat.alpha, flat.beta), abs=0.02)
+    assert [(row.observations, row.horizon_volatility_pct) for row in without_returns] == [(0, None), (0, None)]
 
 
 def test_planted_faults_lead_the_review_queue_and_a_split_does_not(spark, tmp_path):
@@ -175,10 +176,17 @@ def test_planted_faults_lead_the_review_queue_and_a_split_does_not(spark, tmp_pa
     bars[20]["high_price"] = None
     bars[50].update({price: bars[50][price] * 10 for price in layouts.PRICES})
     bars.append({**bars[150], "bar_id": 999, "trade_volume": 50_000})
+    bars.append({**bars[150], "bar_id": 1000})
+    bars += [{**bar, "bar_id": 2000 + bar["bar_id"], "symbol": "UNKNOWN"} for bar in bars[60:99]]
+    bars[-9]["trade_volume"] = 9000
+    bars += [{**bars[0], "bar_id": 3000, "symbol": None}, {**bars[0], "bar_id": 3001, "trade_date": None}]
     companies = frame(spark, layouts.COMPANIES, [{"stock_id": 1, "symbol": "AAA"}])
     queue = anomalies.anomalous_bars(frame(spark, layouts.BAR_ARCHIVE, bars + bars), companies, str(tmp_path))
-    assert tuples(queue, "review_rank", "bar_id", "reason") == [
-        (1, 20, "missing_value"),
-        (2, 50, "price_level"),
-        (3, 999, "volume"),
+    assert tuples(queue, "review_rank", "bar_id", "stock_id", "reason") == [
+        (1, 20, 1, "missing_value"),
+        (2, 50, 1, "price_level"),
+        (3, 999, 1, "volume"),
+        (4, 2090, None, "volume"),
     ]
+    quarantine = read_table(spark, str(tmp_path), layouts.REJECTED_ARCHIVE_BARS)
+    assert tuples(quarantine, "bar_id", "reason") == [(3000, "no_symbol"), (3001, "no_date")]
