@@ -4,14 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlehouse.analytics import comovement, market, performance, risk, star, trends
 from candlehouse.functions.dates import build_calendar
+from candlehouse.functions.measures import with_measures
 from candlehouse.layouts import COMPANIES, FACTS, MEASURES
+from candlehouse.operators.histories import stock_history
 from candlehouse.runtime import spread
-from candlehouse.sources.table import read_table
+from candlehouse.sources.table import absent_columns, read_table
 
 
 def star_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bars with their company and calendar attributes. SQL finds them, stored measures included, as `star_view`."""
-    view = star.star_view(_facts(spark, data_dir), _companies(spark, data_dir), build_calendar(spark))
+    """The bars with their company and calendar attributes. SQL finds them, with their measures, as `star_view`."""
+    facts = _facts(spark, data_dir)
+    if absent_columns(spark, data_dir, FACTS) & MEASURES.keys():
+        facts = with_measures(facts, stock_history())
+    view = star.star_view(facts, _companies(spark, data_dir), build_calendar(spark))
     view.createOrReplaceTempView("star_view")
     return spark.table("star_view").drop(*MEASURES)
 

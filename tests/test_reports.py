@@ -104,3 +104,8 @@ def test_single_stock_reports_shuffle_once_and_read_only_what_they_need(spark, a
     plan = physical_plan(query(spark, awkward_dir))
     assert plan.count("Exchange") == 1
     assert "stock_price_id" not in plan
+
+
+def test_the_sql_view_computes_the_measures_that_an_export_lacks(spark, awkward_dir):
+    assert "Window" not in physical_plan(dashboards.star_view(spark, awkward_dir))
+    assert spark.sql("SELECT count(is_bullish_day) = count(*) AND count(moving_avg) > 0 FROM star_view").first()[0]
