@@ -14,6 +14,7 @@ from candlehouse.llm.groups import connected_nodes, group_documents
 from candlehouse.llm.scratch import Stage, broadcast_if_small, saved, staging
 from candlehouse.llm.tiles import link_within_groups, shared_counts
 from candlehouse.llm.words import odd_factors, shingle_hashes
+from candlehouse.operators.lookup import lookup
 
 _VALUE = np.dtype(">u4")
 # A pair goes on to the exact check unless its signatures fall this many standard deviations short of the threshold.
@@ -58,30 +59,30 @@ class MinHash:
         node = document_key()["text_hash"].alias("node")
         with staging(documents.sparkSession) as stage:
             signed = stage(documents.select(document_key(), node, self.signature().alias("item")))
-            suspects = self._suspects(signed.drop("key").dropDuplicates(["node"]), stage)
-            texts = documents.select(node, whole_text().alias("item")).join(broadcast_if_small(suspects), "node")
+            suspects = broadcast_if_small(self._suspects(signed.dropDuplicates(["node"]), stage))
+            texts = documents.select(document_key(), whole_text().alias("item")).join(suspects, "key").drop("key")
             links = link_within_groups(texts.dropDuplicates(["node"]), self._similar_texts, stage)
             groups = group_documents(signed.drop("item"), links, stage)
             return saved(groups.select("key.doc_id", F.col("first.doc_id").alias("class_id")))
 
     def _suspects(self, distinct: DataFrame, keep: Stage) -> DataFrame:
-        """Gather nodes into groups whose texts must be compared. A node is in one group at most."""
+        """Gather nodes into groups whose texts must be compared. A node is in one group at most, with one `key`."""
         with staging(distinct.sparkSession) as stage:
             distinct = stage(distinct)
-            members = self._shared_buckets(distinct).join(distinct, "node")
+            members = self._shared_buckets(distinct, stage).join(distinct.drop("key"), "node")
             stars = connected_nodes(stage(link_within_groups(members, self._similar_signatures, stage)))
             ends = stars.select(F.col("parent").alias("group"), F.explode(F.array("node", "parent")).alias("node"))
-            return keep(ends.distinct())
+            return keep(ends.distinct().join(distinct.drop("item"), "node"))
 
-    def _shared_buckets(self, distinct: DataFrame) -> DataFrame:
+    def _shared_buckets(self, distinct: DataFrame, stage: Stage) -> DataFrame:
         """The members of each band's buckets of two or more. Buckets with the same members count once."""
         size = self.band_rows * _VALUE.itemsize
         starts = range(1, self.permutations // self.band_rows * size, size)
         bands = F.array(*(F.xxhash64(F.lit(start), F.substring("item", start, size)) for start in starts))
         banded = distinct.select("node", F.explode(bands).alias("group"))
         buckets = banded.groupBy("group").agg(F.count("*").alias("size"), F.bit_xor("node").alias("members"))
-        shared = buckets.where("size > 1").groupBy("members").agg(F.min("group").alias("group"))
-        return banded.join(shared, "group", "left_semi")
+        shared = stage(buckets.where("size > 1").groupBy("members").agg(F.min("group").alias("group")))
+        return lookup(banded, shared, ["group"], "node").dropna(subset="members").drop("members")
 
     def _signatures(self, texts: pa.Array) -> pa.Array:
         """Each permutation is x -> a x + b modulo 2^64; its upper half is a universal hash (multiply-add-shift)."""

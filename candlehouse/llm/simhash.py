@@ -23,6 +23,7 @@ from candlehouse.llm.documents import document_key
 from candlehouse.llm.groups import first_of_each_group, group_documents
 from candlehouse.llm.scratch import Stage, saved, staging
 from candlehouse.llm.words import shingle_spans, spaced_words
+from candlehouse.operators.lookup import lookup
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -90,7 +91,8 @@ def link_fingerprints(distinct: DataFrame, max_distance: int, stage: Stage) -> D
         return _bucket_keys(prints.to_numpy(), max_distance).to_lists()
 
     keyed = distinct.select("node", F.explode(buckets("node")).alias("bucket"))
-    shared = stage(keyed.join(keyed.groupBy("bucket").count().where("count > 1"), "bucket"))
+    sizes = stage(keyed.groupBy("bucket").count().where("count > 1"))
+    shared = stage(lookup(keyed, sizes, ["bucket"], "node").dropna(subset="count"))
     paired = shared.where(F.col("count") <= LARGEST_PAIRED_BUCKET)
     left, right = (paired.select("bucket", F.col("node").alias(side)) for side in ("left", "right"))
     close = (F.col("left") < F.col("right")) & (F.bit_count(F.col("left").bitwiseXOR(F.col("right"))) <= max_distance)

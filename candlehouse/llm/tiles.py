@@ -36,10 +36,11 @@ def link_within_groups(members: DataFrame, similar: Similarity, stage: Stage) ->
     members = stage(members.withColumn("load", load))
     large = stage(members.groupBy("group").agg(F.ceil(F.sum("load")).alias("blocks")).where("blocks > 1"))
     large = broadcast_if_small(large)
-    first = stage(_compare(_tiles_with_block_zero(members, large), similar))
-    core = first.join(large, "group").groupBy("group", "node").agg(F.bool_or("in_core").alias("in_core"))
-    sides = stage(members.join(large, "group", "left_semi").join(core, ["group", "node"]))
-    links = first.union(_compare(_tiles_outside_core(sides), similar))
+    links = stage(_compare(_tiles_with_block_zero(members, large), similar))
+    if not large.isEmpty():
+        core = links.join(large, "group").groupBy("group", "node").agg(F.bool_or("in_core").alias("in_core"))
+        sides = stage(members.join(large, "group", "left_semi").join(core, ["group", "node"]))
+        links = links.union(_compare(_tiles_outside_core(sides, stage), similar))
     return links.where("lowest != node").select(F.col("lowest").alias("left"), F.col("node").alias("right"))
 
 
@@ -67,14 +68,14 @@ def _tiles_with_block_zero(members: DataFrame, large: DataFrame) -> DataFrame:
     return dealt.withColumn("tile", F.explode(tiles))
 
 
-def _tiles_outside_core(sides: DataFrame) -> DataFrame:
+def _tiles_outside_core(sides: DataFrame, stage: Stage) -> DataFrame:
     """Deal members anew, into `outside` blocks followed by `inside` ones, and pair all but two inside blocks."""
     sizes = sides.groupBy("group").agg(
         F.expr("ceil(sum(if(in_core, 0, load))) AS outside"), F.expr("ceil(sum(if(in_core, load, 0))) AS inside")
     )
     block = F.when(F.col("in_core"), F.col("outside") + _block("inside")).otherwise(_block("outside"))
     return (
-        sides.join(sizes.where("outside > 0"), "group")
+        sides.join(broadcast_if_small(stage(sizes.where("outside > 0"))), "group")
         .withColumn("block", block)
         .withColumn("partner", F.explode(F.expr("sequence(0, outside + if(in_core, 0, inside) - 1)")))
         .withColumn("tile", F.expr("shiftleft(least(block, partner), 32) + greatest(block, partner)"))
