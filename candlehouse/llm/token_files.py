@@ -29,8 +29,8 @@ from candlehouse.llm.storage import is_complete, list_files, new_file, new_folde
 from candlehouse.llm.subwords import ENCODING_SLICE_BYTES, SubwordEncoder
 
 _MAGIC = b"SVBTOK01"
-_FILE_HEADER = struct.Struct("<8sI")
-_BLOCK_HEADER = struct.Struct("<QQQI")
+_FILE_HEADER = "<8sI"
+_BLOCK_HEADER = "<QQQI"
 _ENTRY = np.dtype([("doc_id", "<i8"), ("no_id", "?"), ("length", "<u4")])
 
 
@@ -84,21 +84,21 @@ def write_blocks(stream: BinaryIO, blocks: Iterable[Block], tokens: np.ndarray)
     """Write one file. `tokens` lists all ids that occur, most frequent first."""
     ranks = np.zeros(tokens.max() + 1, np.uint32)
     ranks[tokens] = np.arange(len(tokens))
-    stream.write(_FILE_HEADER.pack(_MAGIC, len(tokens)) + tokens.astype("<u4").tobytes())
+    stream.write(struct.pack(_FILE_HEADER, _MAGIC, len(tokens)) + tokens.astype("<u4").tobytes())
     for start, doc_ids, ids in blocks:
         entries = np.rec.fromarrays([doc_ids.fill_null(0), doc_ids.is_null(), ids.lengths], _ENTRY)
         body = b"".join(part.tobytes() for part in (entries, *varbyte.encode(ranks.take(ids.values))))
-        stream.write(_BLOCK_HEADER.pack(start, len(entries), len(body), zlib.crc32(body)) + body)
+        stream.write(struct.pack(_BLOCK_HEADER, start, len(entries), len(body), zlib.crc32(body)) + body)
 
 
 def read_blocks(stream: BinaryIO) -> Iterator[Block]:
     """Read one file block by block. A training loader can call this without Spark."""
-    magic, ranks = _FILE_HEADER.unpack(stream.read(_FILE_HEADER.size))
+    magic, ranks = struct.unpack(_FILE_HEADER, stream.read(struct.calcsize(_FILE_HEADER)))
     if magic != _MAGIC:
         raise ValueError("This is not a token file.")
     tokens = np.frombuffer(stream.read(4 * ranks), "<u4")
-    while header := stream.read(_BLOCK_HEADER.size):
-        start, documents, size, checksum = _BLOCK_HEADER.unpack(header)
+    while header := stream.read(struct.calcsize(_BLOCK_HEADER)):
+        start, documents, size, checksum = struct.unpack(_BLOCK_HEADER, header)
         body = stream.read(size)
         if zlib.crc32(body) != checksum:
             raise ValueError(f"The block at token {start} is damaged.")
