@@ -84,7 +84,7 @@ def test_an_empty_benchmark_contaminates_nothing(spark):
 
 def test_all_verbatim_passages_in_the_sample_corpus_are_found(spark, sample_dir, sample_documents):
     def windows(text, size):
-        return set(shingles(re.findall(r"[^\W_]+", text.casefold()), size))
+        return set(shingles(re.findall(r"[^\W_]+", (text or "").casefold()), size))
 
     def sharing(size):
         items = pq.read_table(f"{sample_dir}/benchmark.parquet")["text"].to_pylist()
