@@ -82,8 +82,9 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows (`conv_id`, `turn`, `role`, `text`) as records with the columns:
 
-    - `conv_id` and `part`. Each run of `turns_per_record` turn numbers is a part of its own, and is cut further if
-      repeated numbers overfill it. So no record grows without bound, and a long conversation is spread over tasks.
+    - `conv_id`, the `part` number from 0, and the conversation's number of `parts`. Each run of `turns_per_record`
+      turn numbers is a part of its own, and is cut further if repeated numbers overfill it. So no record grows without
+      bound, and a long conversation is spread over tasks.
     - `text`, the rendered turns. The texts of a conversation's parts, in order of `part`, make up its whole text.
     - `loss_spans`: the `start`, from 0, and `length` in code points of each content of `trained_role`.
     - `escaped_turns`, the number of turns that needed escaping.
@@ -94,7 +95,7 @@ def format_conversations(
     """
     gathered = (
         _rendered(_in_parts(turns, turns_per_record), template)
-        .groupBy("conv_id", "run", "overflow")
+        .groupBy("run", "part", "parts")
         .agg(
             F.sort_array(F.collect_list(F.struct("place", "source", "header", "content"))).alias("turns"),
             F.count_if(F.col("level") > Escaping.NONE.value).alias("escaped_turns"),
@@ -104,8 +105,9 @@ def format_conversations(
     mismatch = F.format_string("Conversation %s does not parse back to its turns.", "conv_id")
     identical = template.parse(F.col("text")) == F.col("turns.source")
     return gathered.withColumn("text", F.array_join(pieces, "")).select(
-        "conv_id",
-        F.struct("run", "overflow").alias("part"),
+        "run.conv_id",
+        "part",
+        "parts",
         F.when(identical, F.col("text")).otherwise(F.raise_error(mismatch)).alias("text"),
         _loss_spans(template, trained_role).alias("loss_spans"),
         "escaped_turns",
@@ -113,14 +115,16 @@ def format_conversations(
 
 
 def _in_parts(turns: DataFrame, size: int) -> DataFrame:
-    filled = turns.select(
-        "conv_id",
-        "turn",
-        F.coalesce(F.expr(f"turn div {size}"), F.lit(2**63 - 1)).alias("run"),
-        *(F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")),
-    )
-    place = F.row_number().over(Window.partitionBy("conv_id", "run").orderBy("turn", "role", "text")) - 1
-    return filled.withColumn("place", place).withColumn("overflow", F.expr(f"place div {size}"))
+    """Add each turn's `part` and its `place`. Parts are counted on narrow rows, so texts are shuffled once."""
+    number = F.coalesce(F.expr(f"turn div {size}"), F.lit(2**63 - 1)).alias("number")
+    fields = (F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text"))
+    filled = turns.select(F.struct("conv_id", number).alias("run"), "turn", *fields)
+    conversation, own_parts = Window.partitionBy("run.conv_id"), F.ceil(F.col("count") / size)
+    runs = filled.groupBy("run").count().withColumn("parts", F.sum(own_parts).over(conversation))
+    runs = runs.withColumn("first_part", F.sum(own_parts).over(conversation.orderBy("run.number")) - own_parts)
+    place = F.row_number().over(Window.partitionBy("run").orderBy("turn", "role", "text")) - 1
+    placed = filled.join(runs, "run").withColumn("place", place)
+    return placed.withColumn("part", F.expr(f"first_part + place div {size}"))
 
 
 def _rendered(turns: DataFrame, template: ChatTemplate) -> DataFrame:

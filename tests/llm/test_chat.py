@@ -82,6 +82,7 @@ def test_an_endless_conversation_is_cut_into_bounded_parts_in_order(spark):
     records = format_conversations(turns_frame(spark, rows), turns_per_record=8).orderBy("part").collect()
     parts = [parse(record.text) for record in records]
     assert max(map(len, parts)) == 8
+    assert [(record.part, record.parts) for record in records] == [(part, len(parts)) for part in range(len(parts))]
     assert [turn for part in parts for turn in part] == [row[2:] for row in rows]
 
 
