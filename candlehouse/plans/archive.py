@@ -61,7 +61,7 @@ def backfill(archive: DataFrame, warehouse: Warehouse) -> DataFrame:
         keyed = materialise(with_warehouse_keys(first_copies(archive), companies, calendar).dropna(subset=FACT_KEY))
         missing = keyed.join(facts.read_near(keyed), list(FACT_KEY), "left_anti")
         numbered = number_rows(missing, ["bar_id"], "stock_price_id", start=facts.last_issued("stock_price_id") + 1)
-        return facts.append(measured_among(numbered, facts.read()).where("is_new"))
+        return facts.append(facts.clustered(measured_among(numbered, facts.read()).where("is_new")))
 
     def quarantine() -> None:
         keyed = with_warehouse_keys(archive, companies, calendar, copy_id="bar_id")
@@ -87,5 +87,6 @@ def merge_restatements(archive: DataFrame, warehouse: Warehouse) -> DataFrame:
     changes = materialise(changed_rows(stored, incoming, FACT_KEY, BAR_VALUES).withColumn("stock_price_id", settled_id))
 
     is_stale = F.bool_or("is_new").over(stock_history().rowsBetween(1 - MOVING_AVERAGE_ROWS, 0))
-    facts.upsert(checkpoint(measured_among(changes, facts.read()).withColumn("stale", is_stale).where("stale")))
+    renewed = measured_among(changes, facts.read()).withColumn("stale", is_stale).where("stale")
+    facts.upsert(checkpoint(facts.clustered(renewed)))
     return changes.select(*FACT_KEY, "action")

@@ -62,13 +62,16 @@ class _Backlog:
             staging.spark, offered.agg(F.max("version"), F.max("payload_id")).first, self._released_symbols
         )
         fresh, self._is_fresh = staging.bars.appended_since(version), F.col("payload_id") > payload_id
-        if fresh is None:
+        self._all_are_due = fresh is None
+        if self._all_are_due:
             offered, fresh, self._is_fresh = offered.limit(0), staging.bars.read(), F.lit(True)
         self._years = _years_with_bars(offered, fresh)
         self.has_bars = version != self._version or self._released is not None
 
     def with_predecessors(self) -> DataFrame:
         """The staged bars of those symbols and years that hold a due bar, or one of the six before it, however old."""
+        if self._all_are_due:
+            return self._staged.read()
         self._years = materialise(self._years)
         in_time = Window.partitionBy("symbol").orderBy("year")
         counted = self._flag_released(self._years).withColumn("bars_so_far", F.sum(F.size("first_days")).over(in_time))

@@ -107,6 +107,13 @@ class Table:
         key = list(self.layout.key)
         return rows.join(self.read(partitions).select(key), key, "left_anti")
 
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Bring `rows` together by partition, so that not every task writes a tiny file into every one."""
+        if self.layout.partitioning is None:
+            return rows
+        labelled = rows.withColumn("_partition", F.expr(self.layout.partitioning.expression))
+        return labelled.hint("rebalance", "_partition").drop("_partition")
+
     def create(self, rows: DataFrame | None = None) -> None:
         """Write the table's first rows, if any, unless it exists already."""
         if not self.exists():
@@ -118,7 +125,7 @@ class Table:
 
     def insert_missing(self, rows: DataFrame, partitions: Collection | None = None) -> DataFrame:
         """Add one row for each key that the table lacks, and return them. Rows that share a key must be copies."""
-        return self.append(self.missing(rows.dropDuplicates(list(self.layout.key)), partitions))
+        return self.append(self.clustered(self.missing(rows.dropDuplicates(list(self.layout.key)), partitions)))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as written."""

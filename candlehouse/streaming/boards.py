@@ -80,7 +80,7 @@ def update_sector_totals(inbox: Inbox, companies: DataFrame, folder: str) -> Non
         counted = first_per_key(ledger.read_near(arrived, BAR_KEY), BAR_KEY, DELIVERY_ORDER)
         rivals = counted.select(*BAR_KEY, delivery.alias("rival"), F.struct(*_COUNTED).alias("displaced"))
         is_first = F.isnull("rival") | (delivery < F.col("rival"))
-        ledger.append(arrived.join(rivals, list(BAR_KEY), "left").where(is_first))
+        ledger.append(ledger.clustered(arrived.join(rivals, list(BAR_KEY), "left").where(is_first)))
         roll_up(ledger, totals, _sector_amounts)
 
     drain(inbox.stream(BAR_ARCHIVE).where(in_calendar("trade_date")), f"{totals.path}.progress", handle)
