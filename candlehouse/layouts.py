@@ -100,7 +100,7 @@ PAYLOADS = Layout(
 STAGED_COMPANIES = Layout("dim_profile_data", _COMPANY, ("symbol",), defaults=_COMPANY_DEFAULTS)
 # The SHA-256 of every valid body exactly as it was received, so that a repeat need not even be parsed.
 SEEN_BODIES = Layout("seen_bodies", {"body_hash": "string"}, ("body_hash",))
-STAGED_BARS = Layout("staged_bars", _STAGED_BAR, BAR_KEY, BY_TRADE_YEAR)
+STAGED_BARS = Layout("staged_daily_bars", _STAGED_BAR, BAR_KEY, BY_TRADE_YEAR)
 # One row: the version of the payloads that the staged bars come from, and its highest id.
 PARSED_PAYLOADS = Layout("parsed_payloads", {"version": "string", "id": "bigint"})
 LANDING = Layout("landing_stock_prices", _FACT, ("stock_price_id",))
@@ -142,4 +142,4 @@ REJECTED_BARS = Layout("rejected_bars", {**_STAGED_BAR, **_REASON}, ("payload_id
 REJECTED_ARCHIVE_BARS = Layout("rejected_archive_bars", {**_ARCHIVED_BAR, **_REASON}, ("bar_id",))
 REJECTED_COMPANIES = Layout("rejected_companies", {**_COMPANY, **_REASON}, ("stock_id",))
 REJECTED_LANDING = Layout("rejected_landing_rows", {**_FACT, **_REASON}, ("stock_price_id",))
-QUARANTINED_BARS = Layout("quarantined_bars", {**_BAR, **MEASURES, **_REASON}, BAR_KEY)
+QUARANTINED_BARS = Layout("quarantined_bars", {**_BAR, **MEASURES, **_REASON}, BAR_KEY, BY_TRADE_YEAR)

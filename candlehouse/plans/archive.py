@@ -13,7 +13,7 @@ from candlehouse.operators.ordering import number_rows
 from candlehouse.plans.landing import unloadable_reason, with_warehouse_keys
 from candlehouse.plans.maintenance import measured_among
 from candlehouse.plans.profiles import with_stock_ids
-from candlehouse.runtime import checkpoint, materialise, together
+from candlehouse.runtime import materialise, together
 from candlehouse.sources.stores import Warehouse
 from candlehouse.sources.table import Table
 
@@ -88,5 +88,5 @@ def merge_restatements(archive: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     is_stale = F.bool_or("is_new").over(stock_history().rowsBetween(1 - MOVING_AVERAGE_ROWS, 0))
     renewed = measured_among(changes, facts.read()).withColumn("stale", is_stale).where("stale")
-    facts.upsert(checkpoint(facts.clustered(renewed)))
+    facts.upsert(materialise(facts.clustered(renewed)))
     return changes.select(*FACT_KEY, "action")

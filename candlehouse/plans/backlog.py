@@ -90,7 +90,7 @@ class _Backlog:
         added, _ = together(
             facts.spark,
             lambda: insert_facts(loadable, facts, calendar_days_in(loadable)),
-            lambda: quarantine.append(quarantine.missing(rejected)),
+            lambda: quarantine.append_new(rejected),
         )
         if self._released is not None:
             waiting = quarantine.read().join(self._released, "symbol", "left_anti")

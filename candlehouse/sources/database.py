@@ -2,11 +2,12 @@
 
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager
+from contextlib import ExitStack, closing, contextmanager, suppress
 from dataclasses import dataclass, field, replace
 from typing import Self
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from candlehouse.runtime import is_local
@@ -51,19 +52,17 @@ class Database:
         it cannot compare, so filters stay in Spark.
         """
         trial = f"trial_{uuid.uuid4().hex[:16]}_"
-        if spark.conf.get(f"{SETTING_PREFIX}url", None) or not is_local(spark):
-            database = replace(cls.from_settings(spark), prefix=trial)
-        else:
-            # Derby would otherwise leave a log file in the working directory.
-            spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-            database = cls(f"jdbc:derby:memory:{trial};create=true", {"pushDownPredicate": "false"}, prefix=trial)
-        try:
+        with ExitStack() as afterwards:
+            if spark.conf.get(f"{SETTING_PREFIX}url", None) or not is_local(spark):
+                database = replace(cls.from_settings(spark), prefix=trial)
+            else:
+                # Derby would otherwise leave a log file in the working directory.
+                spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+                database = cls(f"jdbc:derby:memory:{trial};create=true", {"pushDownPredicate": "false"}, prefix=trial)
+                afterwards.callback(_free_memory, spark, trial)
+            for table in tables:
+                afterwards.callback(database._drop, spark, table)
             yield database
-        finally:
-            with database._connection(spark) as connection:
-                for table in reversed(tables):
-                    if _has_table(connection, trial + table):
-                        connection.createStatement().execute(f"DROP TABLE {trial}{table}")
 
     def create(self, spark: SparkSession, *relations: Relation) -> None:
         """Create, with their keys, those of the tables that are missing. Name parents before their children."""
@@ -98,6 +97,11 @@ class Database:
         """Add `rows` to `table`. With the keys that `create` gives it, a task that would double rows fails the job."""
         self._write(table, rows, "append")
 
+    def _drop(self, spark: SparkSession, table: str) -> None:
+        with self._connection(spark) as connection:
+            if _has_table(connection, self.prefix + table):
+                connection.createStatement().execute(f"DROP TABLE {self.prefix}{table}")
+
     def _ask(self, spark: SparkSession, aggregates: str, table: str) -> Row:
         question = f"(SELECT {aggregates} FROM {self.prefix}{table}) answer"
         return spark.read.format("jdbc").options(**self._options()).load(dbtable=question).first()
@@ -121,3 +125,9 @@ def _has_table(connection: JavaObject, name: str) -> bool:
     catalog = connection.getMetaData()
     stored_name = name.upper() if catalog.storesUpperCaseIdentifiers() else name
     return catalog.getTables(None, connection.getSchema(), stored_name, None).next()
+
+
+def _free_memory(spark: SparkSession, derby_database: str) -> None:
+    # Derby confirms a drop by raising an exception.
+    with suppress(Py4JJavaError):
+        spark._jvm.java.sql.DriverManager.getConnection(f"jdbc:derby:memory:{derby_database};drop=true")

@@ -127,6 +127,10 @@ class Table:
         """Add one row for each key that the table lacks, and return them. Rows that share a key must be copies."""
         return self.append(self.clustered(self.missing(rows.dropDuplicates(list(self.layout.key)), partitions)))
 
+    def append_new(self, rows: DataFrame) -> DataFrame:
+        """Like `insert_missing`, for distinct rows of any partitions. Checkpoint `rows`: they are read repeatedly."""
+        return self.append(self.clustered(rows.join(self.read_near(rows), list(self.layout.key), "left_anti")))
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as written."""
         return self._write(rows, _REPLACE)

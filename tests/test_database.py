@@ -126,6 +126,16 @@ def test_enrichment_takes_in_later_rows_and_quarantines_bars_without_keys(spark,
     assert tuples(staging.rejected_bars.read(), "reason") == [("bad_date",), ("no_calendar_day",), ("no_company",)]
 
 
+def test_a_trial_leaves_the_configured_database_as_it_was(spark, database):
+    database.replace("numbers", spark.range(3))
+    with session_settings(spark, {f"{SETTING_PREFIX}url": database.url}):
+        with Database.for_trial(spark, "numbers", "never_made") as trial:
+            trial.replace("numbers", spark.range(1))
+    assert database.read(spark, "numbers", "id").count() == 3
+    with pytest.raises(Exception, match="does not exist"):
+        trial.read(spark, "numbers", "id")
+
+
 def test_the_address_and_credentials_come_from_settings_and_are_never_shown(spark):
     # This address and password are made up for the test; nothing connects to them.
     settings = {"url": "jdbc:postgresql://db.invalid/prices", "user": "loader", "password": "not-a-real-password"}

@@ -98,6 +98,14 @@ def test_quarantined_bars_are_loaded_once_their_company_arrives(spark, staging,
     assert len(facts) == 3
 
 
+def test_the_next_refresh_loads_waiting_bars_with_their_present_measures(spark, staging, warehouse):
+    run(spark, FIRST_DAY_SERIES, staging, warehouse)
+    staging.companies.append(frame(spark, layouts.STAGED_COMPANIES, [{"stock_id": 9, "symbol": "UNKNOWN"}]))
+    inserted = run(spark, [response(4, series_body("UNKNOWN", {"2024-04-25": 3}))], staging, warehouse)["facts"]
+    assert tuples(inserted, "stock_id", "close_price", "moving_avg") == [(9, 3, 3), (9, 5, 4)]
+    assert tuples(warehouse.quarantined_bars.read(), "symbol", "reason") == [("AAA", "null_date")]
+
+
 def test_a_refresh_reports_only_what_it_has_quarantined_itself(spark, tmp_path, staging, warehouse):
     def quarantined(series):
         folder = write_tables(tmp_path, {layouts.SERIES_RESPONSES.name: series})

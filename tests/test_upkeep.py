@@ -60,6 +60,7 @@ def test_a_correction_windows_only_its_own_stock(spark):
     facts = frame(spark, layouts.FACTS, history(1, [1.0, 2.0, 3.0]) + history(2, [5.0] * 9))
     measured = maintenance.measured_among(frame(spark, layouts.FACTS, history(1, [4.0])), facts)
     assert tuples(measured, "close_price", "moving_avg", "is_new") == [(2, 3, False), (3, 3, False), (4, 4, True)]
+    assert "SortMergeJoin" not in physical_plan(measured)
 
 
 @settings(deadline=None, database=None, derandomize=True)
