@@ -19,8 +19,8 @@ from candlehouse.llm.batches import Ragged
 from candlehouse.llm.groups import lowest_linked
 from candlehouse.llm.scratch import Stage, broadcast_if_small
 
-BLOCK_MEMBERS = 1024
-BLOCK_BYTES = 2 << 20
+BLOCK_MEMBERS = 256
+BLOCK_BYTES = 1 << 20
 
 _COLUMNS_PER_PRODUCT = 2048
 
