@@ -25,7 +25,7 @@ class ModelShape:
     width: int = 8
     window: int = 16
     stride: int = 12
-    classes: int = 64
+    classes: int = 32
 
     def __post_init__(self):
         if not 0 < self.stride <= self.window:
