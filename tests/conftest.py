@@ -3,8 +3,13 @@
 import os
 from contextlib import contextmanager
 
+import pyarrow as pa
 import pytest
+from pyspark.accumulators import AddingAccumulatorParam
+from pyspark.sql import functions as F
 
+from candlehouse.functions.json_text import json_spellings
+from candlehouse.plans import payloads
 from candlehouse.runtime import build_session
 from candlehouse.sources.stores import Staging, Warehouse
 from candlehouse.sources.table import Table
@@ -64,6 +69,19 @@ def failing_writes(monkeypatch):
     return failing
 
 
+@pytest.fixture
+def parsed_batch_bytes(spark, monkeypatch):
+    """An accumulator that lists the size of each batch of bodies that staging hands to Python."""
+    sizes = spark.sparkContext.accumulator((), AddingAccumulatorParam(()))
+
+    def record(bodies: pa.Array) -> pa.Array:
+        sizes.add((bodies.nbytes,))
+        return bodies
+
+    monkeypatch.setattr(payloads, "json_spellings", lambda body: json_spellings(F.arrow_udf(record, "string")(body)))
+    return sizes
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     if "TEST_DATA_DIR" not in os.environ:

@@ -67,6 +67,13 @@ def series_body(symbol: str | None, closes: Mapping[str, float]) -> dict:
     return {"Meta Data": {"2. Symbol": symbol}, SERIES: {day: {**bar, "4. close": str(closes[day])} for day in closes}}
 
 
+def bulky_responses(count: int, padding: int = 200_000) -> list[dict]:
+    """Series responses with one bar each, on consecutive days. Made-up filler brings each body to `padding` bytes."""
+    days = (str(date(2024, 1, 1) + timedelta(number)) for number in range(count))
+    bodies = ({**series_body("AAA", {day: 100}), "Filler": "x" * padding} for day in days)
+    return [response(number, body) for number, body in enumerate(bodies, 1)]
+
+
 def archived_bar(bar_id: int, day: date | None, close: float, symbol: str = "AAA", minutes: int = 0) -> dict:
     """An archived copy of a bar that opens at 100, ingested `minutes` after noon."""
     return {

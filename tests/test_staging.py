@@ -15,7 +15,7 @@ from candlehouse.plans.series import flatten_series
 from candlehouse.queries.ingestion import stage_price_payloads
 from candlehouse.queries.streams import stream_stage_payloads
 from candlehouse.sources.table import read_table
-from tests.support import SERIES, frame, physical_plan, response, series_body, tuples
+from tests.support import SERIES, bulky_responses, frame, physical_plan, response, series_body, tuples
 
 
 def responses(spark, *rows):
@@ -146,3 +146,10 @@ def test_filters_do_not_make_spark_parse_a_body_again(spark, awkward_dir):
     for parsed in (bars, overviews):
         filtered = parsed.where("symbol != 'AAA'").dropna()
         assert physical_plan(filtered).count("from_json") == physical_plan(parsed).count("from_json") > 0
+
+
+def test_bodies_reach_python_whole_and_in_small_batches(spark, staging, parsed_batch_bytes):
+    rows = [*bulky_responses(60), response(61, ["x" * 1_500_000])]
+    staged = stage_payloads(responses(spark, *rows), staging)
+    assert tuples(staged, "response_id", "raw_json") == [(row["response_id"], row["raw_json"]) for row in rows]
+    assert 1_500_000 < max(parsed_batch_bytes.value) < 3_000_000
