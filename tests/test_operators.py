@@ -1,6 +1,7 @@
 """The skew-proof operators, against the plain single-task versions that they stand in for."""
 
 import random
+import tracemalloc
 from datetime import date
 
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from candlehouse import layouts
 from candlehouse.analytics.comovement import comovement_clusters, correlated_peers
 from candlehouse.operators.components import lowest_connected
+from candlehouse.operators.correlation import BLOCK_STOCKS, _rate_tile
 from candlehouse.operators.histories import whole_histories
 from candlehouse.operators.lookup import lookup
 from candlehouse.operators.ordering import number_rows, number_within, over_long_sequences, rank_within
@@ -33,6 +35,23 @@ def largest_task_share(rows):
     return max(sizes) / sum(sizes)
 
 
+def full_tile(history_days):
+    """Two full blocks of made-up stocks with random returns, listed at random times within 4,000 days."""
+    rng, ids = np.random.default_rng(3), np.arange(2 * BLOCK_STOCKS)
+    first_days = rng.integers(4000 - history_days, size=len(ids))
+    days = [np.arange(first, first + history_days, dtype=np.int32) for first in first_days]
+    stocks = pd.DataFrame({"stock_id": ids, "days": days, "returns": list(rng.normal(size=(len(ids), history_days)))})
+    return stocks.assign(block=ids // BLOCK_STOCKS, row_block=0, column_block=1)
+
+
+def rated_with_peak_bytes(stocks):
+    tracemalloc.start()
+    try:
+        return _rate_tile(stocks, min_shared_days=60), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def test_number_rows_counts_up_without_gaps(planned_as_large, skewed):
     numbered = number_rows(skewed, [F.desc("score"), "id"], "number", start=-4)
     plain = skewed.withColumn("number", F.row_number().over(Window.orderBy(F.desc("score"), "id")) - 5)
@@ -100,6 +119,25 @@ def test_a_stock_that_is_constant_on_the_shared_days_is_no_peer(spark):
     assert tuples(correlated_peers(facts, companies), "stock_id", "peer_id") == [(2, 3), (3, 2)]
 
 
+def test_a_full_tile_of_short_histories_takes_no_memory_for_the_other_days():
+    stocks = full_tile(history_days=200)
+    tile, peak = rated_with_peak_bytes(stocks)
+    assert peak < 50_000_000
+    returns = [pd.Series(values, days) for days, values in zip(stocks["days"], stocks["returns"])]
+    for row in (0, BLOCK_STOCKS // 2, BLOCK_STOCKS - 1):
+        expected = [returns[row].corr(other, min_periods=60) for other in returns[BLOCK_STOCKS:]]
+        np.testing.assert_allclose(tile.correlation[row], expected, rtol=0, atol=1e-12)
+
+
+def test_a_full_tile_of_long_histories_serves_both_directions_in_little_memory():
+    tile, peak = rated_with_peak_bytes(full_tile(history_days=3900))
+    assert peak < 100_000_000
+    forth, back = tile.both_ways()
+    assert [*forth.row_ids, *back.row_ids] == list(range(2 * BLOCK_STOCKS))
+    assert np.array_equal(forth.correlation, back.correlation.T)
+    assert np.shares_memory(forth.correlation, back.correlation)
+
+
 def test_whole_histories_never_split_a_stock():
     rows = pd.DataFrame({"stock_id": [1] * 7 + [2] + [3] * 4 + [4] * 9 + [5]})
     batches = (rows.iloc[start : start + 3] for start in range(0, len(rows), 3))

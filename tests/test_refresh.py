@@ -6,10 +6,11 @@ from candlehouse import layouts
 from candlehouse.plans.backlog import retry_quarantined
 from candlehouse.plans.landing import unparsed_payloads
 from candlehouse.plans.refresh import refresh, refresh_steps
+from candlehouse.runtime import BATCH_BYTES_SETTING
 from candlehouse.sources.feeds import Feeds
 from candlehouse.sources.stores import Staging, Warehouse
 from candlehouse.sources.table import Table
-from tests.support import frame, response, series_body, tuples, unreadable, write_tables
+from tests.support import bulky_responses, frame, response, series_body, tuples, unreadable, write_tables
 
 FIRST_DAY_SERIES = [
     response(1, series_body("AAA", {"2009-12-31": 80, "2025-04-28": 100, "2025-04-30": 120, "n/a": 1})),
@@ -119,3 +120,18 @@ def test_a_refresh_reports_only_what_it_has_quarantined_itself(spark, tmp_path,
         ("enrich", "bad_date"),
         ("enrich", "no_symbol"),
     ]
+
+
+def test_a_first_refresh_parses_in_small_batches_and_keeps_the_session(spark, staging, warehouse, parsed_batch_bytes):
+    own_setting = spark.conf.get(BATCH_BYTES_SETTING)
+    assert run(spark, bulky_responses(60), staging, warehouse)["facts"].count() == 60
+    assert max(parsed_batch_bytes.value) < 1_500_000
+    assert spark.conf.get(BATCH_BYTES_SETTING) == own_setting
+
+
+def test_a_later_refresh_parses_only_new_bodies_in_small_batches(spark, staging, warehouse, parsed_batch_bytes):
+    series = bulky_responses(60)
+    run(spark, series[:5], staging, warehouse)
+    assert run(spark, series, staging, warehouse)["facts"].count() == 55
+    assert max(parsed_batch_bytes.value) < 1_500_000
+    assert sum(parsed_batch_bytes.value) == pytest.approx(sum(len(row["raw_json"]) for row in series), rel=0.01)

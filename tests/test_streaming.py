@@ -23,6 +23,7 @@ from tests.support import (
     archived_bar,
     arrow_table,
     assert_same_rows,
+    bulky_responses,
     frame,
     response,
     run_sql,
@@ -237,3 +238,14 @@ def test_a_late_failure_unites_two_bursts_across_midnight(spark, inbox, deliver,
     deliver(SERIES_RESPONSES, response(6, {}))
     monitors.update_failure_bursts(inbox, folder)
     assert tuples(bursts.read(), "feed", "failures") == [("listing", 1), ("series", 1), ("series", 4)]
+
+
+def test_a_large_delivery_is_parsed_in_small_batches(
+    spark, inbox, deliver, folder, staging, warehouse, companies, parsed_batch_bytes
+):
+    warehouse.calendar.create(build_calendar(spark))
+    warehouse.companies.create(companies)
+    deliver(SERIES_RESPONSES, *bulky_responses(60))
+    ingest.load_arrivals(inbox, staging, warehouse, folder)
+    assert warehouse.facts.read().count() == 60
+    assert max(parsed_batch_bytes.value) < 1_500_000
