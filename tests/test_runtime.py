@@ -1,11 +1,20 @@
 """Scratch space and concurrent actions."""
 
 import time
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
 
-from candlehouse.runtime import CHECKPOINT_SETTING, run_folder, shared_folder, spread, together
+from candlehouse.runtime import (
+    BATCH_BYTES_SETTING,
+    CHECKPOINT_SETTING,
+    arrow_batches_of,
+    run_folder,
+    shared_folder,
+    spread,
+    together,
+)
 
 
 def test_each_run_gets_a_new_folder_in_the_configured_one(spark):
@@ -32,3 +41,12 @@ def test_only_a_scan_with_too_few_splits_is_spread(spark):
     wide = spark.range(100, numPartitions=2 * spark.sparkContext.defaultParallelism)
     assert spread(wide) is wide
     assert spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_batches_stay_small_until_the_last_of_overlapping_jobs_ends(spark):
+    own_setting = spark.conf.get(BATCH_BYTES_SETTING)
+    with ExitStack() as later_job:
+        with arrow_batches_of(spark, "1m"):
+            later_job.enter_context(arrow_batches_of(spark, "1m"))
+        assert spark.conf.get(BATCH_BYTES_SETTING) == "1m"
+    assert spark.conf.get(BATCH_BYTES_SETTING) == own_setting
